@@ -84,3 +84,63 @@ def append_new(df: DataFrame, spark: SparkSession, name: str, keys: list[str], p
 
 def lit_null(dtype: str):
     return F.lit(None).cast(dtype)
+
+
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _versions(spark: SparkSession, name: str) -> list[int]:
+    jpath, fs = _fs(spark, table_path(spark, name))
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        leaf = status.getPath().getName()
+        if leaf.startswith("v=") and leaf[2:].isdigit():
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(leaf[2:]))
+    return sorted(found)
+
+
+def read_latest(spark: SparkSession, name: str, schema=None) -> DataFrame | None:
+    """The newest committed version of versioned table ``name``, or None."""
+    versions = _versions(spark, name)
+    if not versions:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{table_path(spark, name)}/v={versions[-1]}")
+
+
+def write_version(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` as the next version of table ``name`` and return it as stored.
+
+    Versions are never overwritten, so a job may read the current version while
+    writing the next one; a failed write leaves no ``_SUCCESS`` marker and is
+    ignored by readers.
+    """
+    versions = _versions(spark, name)
+    path = f"{table_path(spark, name)}/v={(versions[-1] + 1) if versions else 1}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def upsert(
+    new: DataFrame, spark: SparkSession, name: str, keys: list[str], base: DataFrame | None = None
+) -> DataFrame:
+    """Merge ``new`` into versioned table ``name`` by ``keys``: rows of ``new``
+    replace stored rows with the same key; the result is the next version.
+    ``base`` seeds the table when it has no version yet."""
+    current = read_latest(spark, name, new.schema)
+    if current is None:
+        current = base
+    merged = new if current is None else current.join(new.select(*keys), keys, "left_anti").unionByName(new)
+    return write_version(merged, spark, name)
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows;
+    otherwise leave the join strategy to the optimizer (shuffle join with
+    adaptive skew splitting)."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

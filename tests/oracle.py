@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, int):
         return ("f", round(float(v), 6))
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
