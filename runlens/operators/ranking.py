@@ -69,3 +69,72 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     followed by one shuffle on the group keys."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int")).filter(F.col(name) <= k)
+
+
+def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """Add ``name`` = 1-based position of each row inside its ``by`` group under
+    ``order`` (which must be total within a group), without putting a whole
+    group into one task.
+
+    Rows are range-partitioned and sorted by (by, order) and stored in the
+    checkpoint folder; a group may span many partitions, so each (group,
+    partition) slice gets the count of the group's rows in earlier partitions
+    as its offset.  The offsets table has one row per slice.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = [F.col(k) for k in by]
+    sorted_df = (
+        df.orderBy(*keys, *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    slices = sorted_df.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    w = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    # One offsets row per (group, partition) slice; without groups that is one
+    # row per partition, a size bounded by the partition count.
+    joined = sorted_df.join(F.broadcast(offsets) if not by else offsets, [*by, "_pid"])
+    return joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
+        "_pid", "_mid", "_first", "_off"
+    )
+
+
+def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float], by: list[str] | None = None) -> DataFrame:
+    """Exact percentiles of ``value`` per ``by`` group, linearly interpolated
+    between the values at 1-based positions floor and ceil of 1 + p (n - 1).
+
+    Distributed: values are ranked with ``rank_within`` (a range-partitioned
+    sort), then only the few rows at the needed positions are joined back, so
+    no group's values are ever gathered in one task.  Returns one row per group
+    with ``n`` and one column per entry of ``probs``; NULL where n = 0.
+    """
+    by = by or []
+    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = rank_within(vals, by, [F.asc("_v")], "_r")
+    counts = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    picks = []
+    for name, p in probs.items():
+        pos = F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
+        picks.append(
+            counts.select(
+                *by,
+                F.lit(name).alias("_name"),
+                F.floor(pos).cast("long").alias("_lo"),
+                F.ceil(pos).cast("long").alias("_hi"),
+                (pos - F.floor(pos)).alias("_frac"),
+            )
+        )
+    wanted = picks[0]
+    for extra in picks[1:]:
+        wanted = wanted.unionByName(extra)
+    lo = ranked.select(*by, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = ranked.select(*by, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
+    vals_at = wanted.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"]).select(
+        *by, "_name", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_p")
+    )
+    pivoted = vals_at.groupBy(*by).pivot("_name", list(probs)).agg(F.first("_p"))
+    if by:
+        return counts.join(pivoted, by, "left")
+    # Without groups both sides are single-row aggregates, matched on a constant.
+    return counts.withColumn("_k", F.lit(1)).join(pivoted.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")

@@ -392,3 +392,155 @@ def search_executions(
     return top_k(joined, order, limit, offset=offset).select(
         "rank", "tenant_id", "id", "workflow_id", "workflow_name", "status", "started_at", "stopped_at", "duration_ms"
     )
+
+
+# ------------------------------------------------------- distributions
+
+
+def finished_durations(ex: DataFrame, *extra: str) -> DataFrame:
+    """Unique runs with both start and stop, with ``d`` = duration in ms."""
+    runs = distinct_runs(ex.select(*RUN_KEY, "started_at", "stopped_at", *extra))
+    return runs.filter(F.col("started_at").isNotNull() & F.col("stopped_at").isNotNull()).withColumn(
+        "d", duration_micros() / F.lit(1000.0)
+    )
+
+
+def duration_percentiles(ex: DataFrame) -> DataFrame:
+    """Exact median, 95th and 99th percentile and mean of finished-run durations
+    (all NULL without finished runs), computed with a distributed sort."""
+    from runlens.operators.ranking import exact_percentiles
+
+    d = finished_durations(ex)
+    pct = exact_percentiles(d, "d", {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99})
+    mean = d.agg(F.sum(duration_micros()).alias("_sum_us"), F.count(F.lit(1)).alias("_n"))
+    joined = pct.withColumn("_k", F.lit(1)).join(mean.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return joined.select(
+        F.col("n").alias("runs"),
+        "p50_ms",
+        "p95_ms",
+        "p99_ms",
+        F.when(F.col("_n") > 0, F.col("_sum_us") / (F.col("_n") * F.lit(1000.0))).alias("avg_ms"),
+    )
+
+
+def approx_duration_percentiles(ex: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per workflow: approximate p50, p95 and p99 of finished-run durations.
+
+    ``percentile_approx`` keeps a bounded sketch per workflow (rank error at most
+    n / accuracy) and merges sketches after a map-side partial step, so a
+    workflow with a large share of runs costs no more memory than any other.
+    """
+    d = finished_durations(ex, "workflow_id").filter(F.col("workflow_id").isNotNull())
+    agg = d.groupBy("workflow_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.percentile_approx("d", [0.5, 0.95, 0.99], accuracy).alias("_p"),
+    )
+    return agg.select(
+        "workflow_id", "runs", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms")
+    )
+
+
+def daily_active_workflows(ex: DataFrame) -> DataFrame:
+    """Per UTC day: runs and distinct workflows that ran.
+
+    The distinct count is computed as a two-level aggregate over (day,
+    workflow) pairs, a table of at most days x workflows rows, so it is exact
+    at the cost of one small extra shuffle.
+    """
+    runs = distinct_runs(ex.select(*RUN_KEY, "workflow_id", "started_at").filter(F.col("started_at").isNotNull()))
+    per_pair = runs.groupBy(F.to_date("started_at").alias("day"), "workflow_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_pair.groupBy("day").agg(
+        F.sum("_n").cast("long").alias("runs"),
+        F.count("workflow_id").alias("active_workflows"),
+    )
+
+
+def period_comparison(ex: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """The last ``days`` days against the ``days`` before: runs, success rate,
+    median duration and failures, with the change between them."""
+    from runlens.operators.ranking import exact_percentiles
+
+    as_of = _ts(as_of)
+    span = F.make_dt_interval(F.lit(days))
+    runs = distinct_runs(ex.select(*RUN_KEY, "status", "started_at", "stopped_at")).filter(
+        (F.col("started_at") >= as_of - span - span) & (F.col("started_at") < as_of)
+    )
+    runs = runs.withColumn("period", F.when(F.col("started_at") >= as_of - span, "current").otherwise("previous"))
+    counts = runs.groupBy("period").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(is_status("status", "success")).alias("_ok"),
+        F.count_if(is_failed("status")).alias("failures"),
+    )
+    finished = runs.filter(F.col("stopped_at").isNotNull()).withColumn("d", duration_micros() / F.lit(1000.0))
+    med = exact_percentiles(finished, "d", {"median_duration_ms": 0.5}, by=["period"])
+    periods = counts.sparkSession.createDataFrame([("current",), ("previous",)], "period string")
+    per = periods.join(counts, "period", "left").join(med.drop("n"), "period", "left").select(
+        "period",
+        F.coalesce(F.col("runs"), F.lit(0).cast("long")).cast("double").alias("runs"),
+        F.when(F.col("runs") > 0, F.col("_ok") * F.lit(100.0) / F.col("runs")).alias("success_rate"),
+        F.col("median_duration_ms").cast("double").alias("median_duration_ms"),
+        F.coalesce(F.col("failures"), F.lit(0).cast("long")).cast("double").alias("failures"),
+    )
+    long = per.unpivot("period", ["runs", "success_rate", "median_duration_ms", "failures"], "metric", "value")
+    wide = long.groupBy("metric").pivot("period", ["current", "previous"]).agg(F.first("value"))
+    cur, prev = F.col("current"), F.col("previous")
+    change = F.when(
+        F.col("metric") == "runs", F.when(prev != 0, (cur - prev) * F.lit(100.0) / prev)
+    ).otherwise(cur - prev)
+    return wide.select("metric", cur.alias("current"), prev.alias("previous"), change.alias("change"))
+
+
+def daily_series(ex: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Daily runs for the ``days`` dates before ``as_of`` (empty days as 0),
+    min-max scaled, with the peak day (earliest on ties) marked."""
+    as_of = _ts(as_of)
+    last = F.date_sub(F.to_date(as_of), 1)
+    spark = ex.sparkSession
+    calendar = spark.range(1).select(
+        F.explode(F.sequence(F.date_sub(last, days - 1), last)).alias("day")
+    )
+    runs = distinct_runs(ex.select(*RUN_KEY, "started_at")).filter(
+        (F.col("started_at") >= as_of - F.make_dt_interval(F.lit(days))) & (F.col("started_at") < as_of)
+    )
+    per_day = runs.groupBy(F.to_date("started_at").alias("day")).agg(F.count(F.lit(1)).alias("runs"))
+    filled = calendar.join(per_day, "day", "left").withColumn("runs", F.coalesce(F.col("runs"), F.lit(0).cast("long")))
+    from pyspark.sql import Window
+
+    whole = Window.partitionBy(F.lit(1))  # the calendar has exactly ``days`` rows
+    lo, hi = F.min("runs").over(whole), F.max("runs").over(whole)
+    peak = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.desc("runs"), F.asc("day")))
+    return filled.select(
+        "day",
+        "runs",
+        F.when(hi > lo, (F.col("runs") - lo) / (hi - lo)).otherwise(F.lit(0.0)).alias("scaled"),
+        (peak == 1).alias("is_peak"),
+    )
+
+
+def overview(wf: DataFrame, ex: DataFrame, as_of, k: int = 10) -> DataFrame:
+    """One record: workflow counts, run KPIs, and the busiest and most failing
+    workflows as rank-ordered arrays (each at most ``k`` entries)."""
+    counts = workflow_counts(wf, overall=False).agg(
+        F.coalesce(F.sum("total_workflows"), F.lit(0)).cast("long").alias("total_workflows"),
+        F.coalesce(F.sum("active_workflows"), F.lit(0)).cast("long").alias("active_workflows"),
+        F.coalesce(F.sum("inactive_workflows"), F.lit(0)).cast("long").alias("inactive_workflows"),
+    )
+    kpis = execution_kpis(ex, as_of)
+
+    def as_array(top: DataFrame, count_col: str, name: str) -> DataFrame:
+        entry = F.struct(
+            F.col("rank").alias("rank"), "workflow_id", "workflow_name", F.col(count_col).alias("count")
+        )
+        return top.agg(F.sort_array(F.collect_list(entry)).alias(name))
+
+    busiest = as_array(top_workflows(wf, ex, k), "execution_count", "top_workflows")
+    failing = as_array(top_failed_workflows(wf, ex, k), "failure_count", "top_failed_workflows")
+    # All four inputs are single-row aggregates, matched on a constant key.
+    one = F.lit(1).alias("_k")
+    return (
+        counts.select("*", one)
+        .join(kpis.select("*", one), "_k")
+        .join(busiest.select("*", one), "_k")
+        .join(failing.select("*", one), "_k")
+        .drop("_k")
+    )

@@ -347,3 +347,98 @@ j AS (SELECT r.tenant_id, r.id, r.workflow_id, w.name AS workflow_name, r.status
 SELECT (row_number() OVER (ORDER BY started_at DESC NULLS FIRST, tenant_id, id DESC))::INTEGER AS rank, *
 FROM j ORDER BY rank LIMIT 50
 """
+
+
+# ------------------------------------------------------ overview and spread
+
+
+def dashboard_overview(spark: SparkSession, source: str) -> DataFrame:
+    """One overview record (workflow counts, KPIs, top-10 lists); the record is
+    stored and also exported as a JSON document."""
+    from runlens.session import table_path
+
+    t = open_tables(spark, source)
+    stored = write_snapshot(R.overview(t.workflows, t.executions, AS_OF), spark, "dashboard_overview")
+    stored.coalesce(1).write.mode("overwrite").json(table_path(spark, "dashboard_overview_json"))
+    return stored
+
+
+def duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Exact p50, p95, p99 and mean duration of finished runs."""
+    return R.duration_percentiles(open_tables(spark, source).executions)
+
+
+_FINISHED_SQL = (
+    "fin AS (SELECT (epoch_us(stopped_at) - epoch_us(started_at)) / 1000.0::DOUBLE AS d, * FROM "
+    "(SELECT DISTINCT tenant_id, id, workflow_id, status, started_at, stopped_at FROM executions) "
+    "WHERE started_at IS NOT NULL AND stopped_at IS NOT NULL)"
+)
+
+DURATION_PERCENTILES_SQL = f"""
+WITH {_FINISHED_SQL}
+SELECT count(*) AS runs, quantile_cont(d, 0.5) AS p50_ms, quantile_cont(d, 0.95) AS p95_ms,
+       quantile_cont(d, 0.99) AS p99_ms, avg(d) AS avg_ms
+FROM fin
+"""
+
+
+def approx_duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate per-workflow p50, p95 and p99 of finished-run durations."""
+    return R.approx_duration_percentiles(open_tables(spark, source).executions)
+
+
+def approx_daily_active_workflows(spark: SparkSession, source: str) -> DataFrame:
+    """Runs and distinct workflows per UTC day."""
+    return R.daily_active_workflows(open_tables(spark, source).executions)
+
+
+APPROX_DAILY_ACTIVE_WORKFLOWS_SQL = """
+SELECT started_at::DATE AS day, count(*) AS runs, count(DISTINCT workflow_id) AS active_workflows
+FROM (SELECT DISTINCT tenant_id, id, workflow_id, started_at FROM executions WHERE started_at IS NOT NULL)
+GROUP BY 1
+"""
+
+
+def period_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """The last seven days against the seven before."""
+    return R.period_comparison(open_tables(spark, source).executions, AS_OF, days=7)
+
+
+PERIOD_COMPARISON_SQL = f"""
+WITH r AS (SELECT DISTINCT tenant_id, id, status, started_at, stopped_at FROM executions
+           WHERE started_at >= {AS_OF_SQL} - INTERVAL 14 DAY AND started_at < {AS_OF_SQL}),
+p AS (SELECT CASE WHEN started_at >= {AS_OF_SQL} - INTERVAL 7 DAY THEN 'current' ELSE 'previous' END AS period, * FROM r),
+s AS (SELECT period, count(*)::DOUBLE AS runs,
+        CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE status = 'success') * 100.0::DOUBLE / count(*) END AS success_rate,
+        quantile_cont((epoch_us(stopped_at) - epoch_us(started_at)) / 1000.0::DOUBLE, 0.5) FILTER (WHERE stopped_at IS NOT NULL) AS median_duration_ms,
+        count(*) FILTER (WHERE lower(status) IN ('error', 'failed'))::DOUBLE AS failures
+      FROM p GROUP BY period),
+c AS (SELECT * FROM (SELECT 'current' AS period UNION ALL SELECT 'previous') LEFT JOIN s USING (period)),
+m AS (SELECT 'runs' AS metric,
+        (SELECT coalesce(runs, 0) FROM c WHERE period = 'current') AS current,
+        (SELECT coalesce(runs, 0) FROM c WHERE period = 'previous') AS previous
+      UNION ALL SELECT 'success_rate', (SELECT success_rate FROM c WHERE period = 'current'), (SELECT success_rate FROM c WHERE period = 'previous')
+      UNION ALL SELECT 'median_duration_ms', (SELECT median_duration_ms FROM c WHERE period = 'current'), (SELECT median_duration_ms FROM c WHERE period = 'previous')
+      UNION ALL SELECT 'failures', (SELECT coalesce(failures, 0) FROM c WHERE period = 'current'), (SELECT coalesce(failures, 0) FROM c WHERE period = 'previous'))
+SELECT metric, current, previous,
+  CASE WHEN metric = 'runs' THEN CASE WHEN previous <> 0 THEN (current - previous) * 100.0::DOUBLE / previous END
+       ELSE current - previous END AS change
+FROM m
+"""
+
+
+def daily_series(spark: SparkSession, source: str) -> DataFrame:
+    """Daily runs over the last seven days, filled, scaled, with the peak marked."""
+    return R.daily_series(open_tables(spark, source).executions, AS_OF, days=7)
+
+
+DAILY_SERIES_SQL = f"""
+WITH cal AS (SELECT unnest(generate_series(DATE '2026-02-22', DATE '2026-02-28', INTERVAL 1 DAY))::DATE AS day),
+r AS (SELECT started_at::DATE AS day, count(*) AS n FROM (SELECT DISTINCT tenant_id, id, started_at FROM executions)
+      WHERE started_at >= {AS_OF_SQL} - INTERVAL 7 DAY AND started_at < {AS_OF_SQL} GROUP BY 1),
+f AS (SELECT cal.day, coalesce(r.n, 0) AS runs FROM cal LEFT JOIN r USING (day))
+SELECT day, runs,
+  CASE WHEN max(runs) OVER () > min(runs) OVER () THEN (runs - min(runs) OVER ())::DOUBLE / (max(runs) OVER () - min(runs) OVER ()) ELSE 0.0 END AS scaled,
+  row_number() OVER (ORDER BY runs DESC, day) = 1 AS is_peak
+FROM f
+"""
