@@ -276,7 +276,7 @@ def apply_patches(
     cols = []
     for c in target.columns:
         if c in fields:
-            typed = F.col(f"_p_{c}.value").cast(fields[c])
+            typed = F.col(f"_p_{c}.value").try_cast(fields[c])
             cols.append(F.when(F.col(f"_p_{c}.set"), typed).otherwise(F.col(c)).alias(c))
         elif c == "updated_at":
             cols.append(F.coalesce(F.col("_patched_at"), F.col("updated_at")).alias("updated_at"))
