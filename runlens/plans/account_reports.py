@@ -303,3 +303,10 @@ SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY create
   id, user_id, integration_type, label, status, last_error, created_at, updated_at
 FROM integration_credentials
 """
+
+
+def check_secret_envelopes(spark: SparkSession, source: str) -> DataFrame:
+    """Stored credential envelopes that cannot be decrypted, with the reason."""
+    from runlens.operators.secrets import check_secret_envelopes as check
+
+    return check(open_tables(spark, source).integration_credentials)

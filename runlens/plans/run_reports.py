@@ -442,3 +442,18 @@ SELECT day, runs,
   row_number() OVER (ORDER BY runs DESC, day) = 1 AS is_peak
 FROM f
 """
+
+
+def list_workflows(spark: SparkSession, source: str) -> DataFrame:
+    """All workflows ranked by most recent update (NULL updates first)."""
+    from runlens.operators.ranking import global_rank
+
+    wf = open_tables(spark, source).workflows.select("id", "tenant_id", "name", "active", "created_at", "updated_at")
+    ranked = global_rank(wf, [F.desc_nulls_first("updated_at"), F.asc("id")])
+    return ranked.select("rank", "id", "tenant_id", "name", "active", "created_at", "updated_at")
+
+
+LIST_WORKFLOWS_SQL = """
+SELECT row_number() OVER (ORDER BY updated_at DESC NULLS FIRST, id) AS rank, id, tenant_id, name, active, created_at, updated_at
+FROM workflows
+"""

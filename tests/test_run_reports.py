@@ -22,6 +22,7 @@ CASES = {
     "hourly_trend": (P.hourly_trend, P.HOURLY_TREND_SQL),
     "hourly_volume_panel": (P.hourly_volume_panel, P.HOURLY_VOLUME_PANEL_SQL),
     "search_executions": (P.search_executions, P.SEARCH_EXECUTIONS_SQL),
+    "list_workflows": (P.list_workflows, P.LIST_WORKFLOWS_SQL),
 }
 
 
