@@ -38,8 +38,14 @@ def _ts(value) -> Column:
 
 
 def distinct_runs(ex: DataFrame) -> DataFrame:
-    """One row per run: re-delivered copies of ``(tenant_id, id)`` collapse."""
-    return ex.dropDuplicates(RUN_KEY)
+    """One row per run: re-delivered copies of ``(tenant_id, id)`` collapse.
+
+    A re-delivery repeats the whole row, so ``distinct()`` over a projection
+    that holds the key yields one row per key.  It plans as a hash aggregate
+    with a map-side partial step (``dropDuplicates`` on a key subset keeps the
+    other columns with ``first()``, which needs a sort-based aggregate).
+    """
+    return ex.distinct()
 
 
 # ---------------------------------------------------------------- workflows

@@ -206,7 +206,7 @@ def tail_logs(lines: DataFrame, n: int = 500) -> DataFrame:
     shuffle, so a very large file is cut down where it is read.
     """
     n = max(1, min(2000, int(n)))
-    kept = lines.filter(js_trim(F.col("text")) != "").dropDuplicates(["file", "line_no"])
+    kept = lines.filter(js_trim(F.col("text")) != "").distinct()
     w = Window.partitionBy("file").orderBy(F.desc("line_no"))
     last = kept.withColumn("_from_end", F.row_number().over(w)).filter(F.col("_from_end") <= n)
     counts = kept.groupBy("file").agg(F.count(F.lit(1)).alias("_total"))
@@ -375,7 +375,7 @@ def merge_snapshot(stored: DataFrame, new: DataFrame, key: str, take_new: list[s
 def clean_runs(executions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(runs, quarantine): one row per run with duration and start date, and
     the runs without a workflow set aside with reason 'missing_workflow'."""
-    unique = executions.dropDuplicates(["tenant_id", "id"])
+    unique = executions.distinct()
     dur = F.when(
         F.col("started_at").isNotNull() & F.col("stopped_at").isNotNull(),
         (F.unix_micros("stopped_at") - F.unix_micros("started_at")) / F.lit(1000.0),
