@@ -8,6 +8,8 @@ per user.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from runlens.sources.tables import sized_broadcast
 
 PUBLIC_PLAN_CODES = ("STARTER", "TEAM", "BUSINESS")
 REPORT_STATUSES = ("trialing", "active", "past_due", "cancelled")
+# A customer filter of this shape (versions 1-5, RFC variant) names a tenant id.
+CUSTOMER_UUID = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[1-5][0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
 
 
 def plan_catalog(plans: DataFrame, public: bool = False) -> DataFrame:
@@ -105,14 +109,34 @@ def subscription_report(
     users: DataFrame,
     statuses=REPORT_STATUSES,
     plan_code: str | None = None,
+    status: str | None = None,
+    customer: str | None = None,
+    trial_days=None,
+    as_of=None,
 ) -> DataFrame:
     """Admin report of billing rows with tenant, plan and seats, ranked by
     tenant name then billing id.  Suspended rows are hidden by default; seats
-    allowed is the tenant override, else the plan limit (no fallback to one)."""
+    allowed is the tenant override, else the plan limit (no fallback to one).
+
+    Optional filters: ``status`` (compared lower-cased), ``plan_code``
+    (upper-cased), ``customer`` (a UUID-shaped value matches the tenant id,
+    anything else matches name or primary domain case-insensitively, with
+    ``%`` and ``_`` acting as wildcards) and ``trial_days`` (trials ending by
+    ``as_of`` plus the clamped number of days, expired ones included).
+    """
     b = billing.filter(F.col("status").isin(*statuses))
+    if status:
+        b = b.filter(F.lower(F.col("status")) == status.strip().lower())
+    if trial_days is not None:
+        days = clamp_trial_days(trial_days)
+        b = b.filter(
+            (F.col("status") == "trialing")
+            & F.col("trial_ends_at").isNotNull()
+            & (F.col("trial_ends_at") <= _ts(as_of) + F.make_dt_interval(F.lit(days)))
+        )
     p = sized_broadcast(plans.select(F.col("id").alias("plan_id"), F.col("code").alias("plan_code"), "monthly_price_cents", "max_users"))
-    if plan_code is not None:
-        p = p.filter(F.col("plan_code") == plan_code)
+    if plan_code:
+        p = p.filter(F.col("plan_code") == plan_code.strip().upper())
     t = tenants.select(
         F.col("id").alias("customer_id"),
         F.col("name").alias("customer_name"),
@@ -120,6 +144,12 @@ def subscription_report(
         F.col("status").alias("customer_status"),
         "seat_limit",
     )
+    if customer:
+        text = customer.strip()
+        if re.match(CUSTOMER_UUID, text):
+            t = t.filter(F.col("customer_id") == text)
+        else:
+            t = t.filter(F.col("customer_name").ilike(f"%{text}%") | F.col("primary_domain").ilike(f"%{text}%"))
     used = active_users_per_tenant(users, "users_used").withColumnRenamed("tenant_id", "customer_id")
     j = b.join(t, "customer_id").join(p, "plan_id").join(used, "customer_id", "left")
     rows = j.select(

@@ -291,6 +291,52 @@ def change_plans(requests: DataFrame, plans: DataFrame, users: DataFrame, billin
     )
 
 
+def self_service_plan_changes(
+    requests: DataFrame, tenants: DataFrame, plans: DataFrame, users: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Tenant-initiated plan changes: (decisions, tenants).
+
+    ``requests`` has seq, tenant_id, plan_code and requested_at.  The code is
+    trimmed and upper-cased and must name an active plan; the tenant must exist;
+    its active users must not exceed a positive plan limit.  An accepted change
+    puts the plan on the tenant row with the plan's user limit as seat limit
+    and a new one-month period from the request time; the tenant's last
+    accepted change wins.
+    """
+    code = F.upper(js_trim(F.col("plan_code")))
+    p = plans.filter(F.col("is_active") == F.lit(True)).select(
+        F.col("code").alias("_code"), F.col("id").alias("_plan_id"), F.col("max_users").alias("_max_users")
+    )
+    used = active_users_per_tenant(users, "_users")
+    known = tenants.select(F.col("id").alias("tenant_id"), F.lit(True).alias("_known"))
+    j = requests.withColumn("_code", code).join(p, "_code", "left").join(known, "tenant_id", "left").join(used, "tenant_id", "left")
+    reason = _first_reason(
+        (F.col("_plan_id").isNull(), "unknown_plan"),
+        (F.col("_known").isNull(), "unknown_tenant"),
+        ((F.col("_max_users") > 0) & (F.coalesce(F.col("_users"), F.lit(0)) > F.col("_max_users")), "over_limit"),
+    )
+    decisions = j.select(
+        "seq", "tenant_id", F.col("_code").alias("plan_code"), reason.isNull().alias("accepted"), reason.alias("reason"),
+        F.col("_plan_id").alias("plan_id"), F.coalesce(F.col("_max_users"), F.lit(0)).alias("seat_limit"), "requested_at",
+    )
+    last = decisions.filter("accepted").groupBy(F.col("tenant_id").alias("id")).agg(
+        F.max_by(F.struct("plan_id", "seat_limit", "requested_at"), "seq").alias("_new")
+    )
+    start = F.col("_new.requested_at")
+    changed = tenants.join(last, "id", "left").select(
+        *[
+            F.coalesce(F.col("_new.plan_id"), F.col("plan_id")).alias("plan_id") if c == "plan_id"
+            else F.coalesce(F.col("_new.seat_limit"), F.col("seat_limit")).alias("seat_limit") if c == "seat_limit"
+            else F.coalesce(start, F.col("current_period_start")).alias(c) if c == "current_period_start"
+            else F.coalesce(add_months_overflow(start, 1), F.col("current_period_end")).alias(c) if c == "current_period_end"
+            else F.coalesce(start, F.col("updated_at")).alias(c) if c == "updated_at"
+            else F.col(c)
+            for c in tenants.columns
+        ]
+    )
+    return decisions.drop("plan_id", "seat_limit", "requested_at"), changed
+
+
 # ------------------------------------------------------ new subscriptions
 
 

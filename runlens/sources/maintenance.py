@@ -285,6 +285,24 @@ def apply_patches(
     return j.select(*cols)
 
 
+def deactivate_users(users: DataFrame, removed: DataFrame, as_of, soft: bool = True) -> DataFrame:
+    """Remove the users listed in ``removed`` (an ``id`` column): a soft delete
+    sets is_active false and stamps updated_at; a hard delete drops the rows."""
+    gone = removed.select("id").distinct()
+    if not soft:
+        return users.join(gone, "id", "left_anti")
+    flagged = users.join(gone.withColumn("_gone", F.lit(True)), "id", "left")
+    hit = F.coalesce(F.col("_gone"), F.lit(False))
+    return flagged.select(
+        *[
+            F.when(hit, F.lit(False)).otherwise(F.col(c)).alias(c) if c == "is_active"
+            else F.when(hit, _ts(as_of)).otherwise(F.col(c)).alias(c) if c == "updated_at"
+            else F.col(c)
+            for c in users.columns
+        ]
+    )
+
+
 def purge_invites(invites: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """(kept, removed_count): invites that were used or expired at ``as_of`` go."""
     gone = F.col("accepted_at").isNotNull() | (F.col("expires_at") <= _ts(as_of))
