@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.common import bool_true, js_trim
 from runlens.operators.billing import current_subscriptions
-from runlens.operators.ranking import global_rank
+from runlens.operators.ranking import global_rank, rank_within
 
 # Roles the service knows, from least to most privileged.
 KNOWN_ROLES = ("viewer", "member", "cs", "technical", "admin", "owner", "super_admin")
@@ -128,10 +128,14 @@ def user_profiles(
 
 
 def credential_inventory(credentials: DataFrame) -> DataFrame:
-    """Credentials per tenant, newest first, without secrets."""
-    w = Window.partitionBy("customer_id").orderBy(F.desc("created_at"), F.asc("id"))
-    return credentials.select(
-        "customer_id",
-        F.row_number().over(w).cast("int").alias("rank"),
+    """Credentials per tenant, newest first, without secrets.  Ranks come from a
+    distributed sort, so a tenant with a large share of credentials is not
+    ranked in a single task."""
+    rows = credentials.select(
+        "customer_id", "id", "user_id", "integration_type", "label", "status", "last_error", "created_at", "updated_at"
+    )
+    ranked = rank_within(rows, ["customer_id"], [F.desc("created_at"), F.asc("id")], "rank")
+    return ranked.select(
+        "customer_id", F.col("rank").cast("int").alias("rank"),
         "id", "user_id", "integration_type", "label", "status", "last_error", "created_at", "updated_at",
     )

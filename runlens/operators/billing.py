@@ -46,8 +46,10 @@ def current_subscriptions(billing: DataFrame, plans: DataFrame, live_only: bool
     ``live_only`` considers only trialing, active and past_due rows.
     """
     b = billing.filter(is_live("status")) if live_only else billing
-    w = Window.partitionBy("customer_id").orderBy(F.desc("created_at"), F.desc("id"))
-    newest = b.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    # The newest row per tenant is an aggregate (partial per task, so a tenant
+    # with many rows is reduced where it is read), joined back by its id.
+    pick = b.groupBy("customer_id").agg(F.max(F.struct("created_at", "id")).alias("_newest"))
+    newest = b.join(pick.select(F.col("_newest.id").alias("id")), "id", "left_semi")
     p = sized_broadcast(
         plans.select(
             F.col("id").alias("plan_id"),

@@ -94,7 +94,15 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "
     offsets = slices.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     # One offsets row per (group, partition) slice; without groups that is one
     # row per partition, a size bounded by the partition count.
-    joined = sorted_df.join(F.broadcast(offsets) if not by else offsets, [*by, "_pid"])
+    if by:
+        # NULL group keys form a group of their own, so match them null-safely.
+        off = offsets.select(*[F.col(k).alias(f"_o_{k}") for k in by], F.col("_pid").alias("_o_pid"), "_first", "_off")
+        cond = F.col("_pid") == F.col("_o_pid")
+        for k in by:
+            cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
+        joined = sorted_df.join(off, cond).drop(*[f"_o_{k}" for k in by], "_o_pid")
+    else:
+        joined = sorted_df.join(F.broadcast(offsets), ["_pid"])
     return joined.withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long")).drop(
         "_pid", "_mid", "_first", "_off"
     )

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from runlens.functions.common import active_or_null, bool_true, is_live, js_trim
 from runlens.operators.access import PLATFORM_ROLES, effective_role, normalize_role, role_rank
 from runlens.operators.billing import active_users_per_tenant, seat_usage
+from runlens.operators.ranking import rank_within
 from runlens.sources.maintenance import add_months_overflow, uuid_from
 
 
@@ -44,6 +45,14 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return expr
 
 
+def _seat_ranks(decided: DataFrame) -> DataFrame:
+    """(seq, _k): position of each still-valid request among its tenant's valid
+    requests in seq order.  Ranked with a distributed sort, so a tenant with a
+    large share of the requests is not ranked in a single task."""
+    cands = decided.filter(F.col("_pre").isNull()).select("seq", "tenant_id")
+    return rank_within(cands, ["tenant_id"], [F.asc("seq")], "_k").select("seq", "_k")
+
+
 def _retry_flag(requests: DataFrame) -> Column:
     """True for a request whose request_id already appeared at an earlier seq."""
     return F.row_number().over(Window.partitionBy("request_id").orderBy("seq")) > 1
@@ -124,8 +133,7 @@ def admit_users(
     )
     j = j.withColumn("_pre", pre)
     seats = seat_usage(tenants, users, billing, plans).select("tenant_id", "seats_used", "seats_allowed")
-    cand = Window.partitionBy("tenant_id", F.col("_pre").isNull()).orderBy("seq")
-    j = j.join(seats, "tenant_id", "left").withColumn("_k", F.row_number().over(cand))
+    j = j.join(seats, "tenant_id", "left").join(_seat_ranks(j), "seq", "left")
     reason = F.coalesce(
         F.col("_pre"),
         F.when(F.col("seats_used") + F.col("_k") > F.col("seats_allowed"), F.lit("no_seat")),
@@ -232,7 +240,7 @@ def process_invites(
         (F.coalesce(F.col("_exists"), F.lit(False)), "duplicate_email"),
     )
     a = a.withColumn("_pre", pre).withColumnRenamed("_inv_tenant", "tenant_id").join(seats, "tenant_id", "left")
-    a = a.withColumn("_k", F.row_number().over(Window.partitionBy("tenant_id", F.col("_pre").isNull()).orderBy("seq")))
+    a = a.join(_seat_ranks(a), "seq", "left")
     a_reason = F.coalesce(F.col("_pre"), F.when(F.col("seats_used") + F.col("_k") > F.col("seats_allowed"), F.lit("no_seat")))
     accepted = a.select(
         "seq", F.lit("invite_accept").alias("kind"), "tenant_id", F.col("_inv_email").alias("email"), "token",
@@ -356,8 +364,10 @@ def open_subscriptions(requests: DataFrame, tenants: DataFrame, plans: DataFrame
         (F.coalesce(F.col("_live"), F.lit(False)), "already_live"),
     )
     j = j.withColumn("_pre", pre)
-    first = F.row_number().over(Window.partitionBy("tenant_id", F.col("_pre").isNull()).orderBy("seq"))
-    reason = F.coalesce(F.col("_pre"), F.when(first > 1, F.lit("already_live")))
+    # The earliest still-valid request of a tenant opens its subscription.
+    first = j.filter(F.col("_pre").isNull()).groupBy("tenant_id").agg(F.min("seq").alias("_first"))
+    j = j.join(first, "tenant_id", "left")
+    reason = F.coalesce(F.col("_pre"), F.when(F.col("seq") != F.col("_first"), F.lit("already_live")))
     ok = reason.isNull()
     days = _payload("trial_days").try_cast("int")
     trial_end = F.when(days > 0, F.col("requested_at") + F.make_dt_interval(days=days))
