@@ -378,16 +378,48 @@ def tenant_cancel_resume(commands: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
+MERGE_POLICIES = ("overwrite", "keep", "prefer_new", "prefer_old")
+
+
+def merge_with_policies(stored: DataFrame, new: DataFrame, key: str | list[str], policies: dict[str, str]) -> DataFrame:
+    """Insert-or-update ``new`` into ``stored`` by natural ``key``.
+
+    One row per key on either side.  For keys on both sides each column follows
+    its policy: ``overwrite`` takes the new value, ``keep`` the stored one,
+    ``prefer_new`` the new value unless it is NULL, ``prefer_old`` the stored
+    value unless it is NULL.  A full outer join on the key; merging the same
+    export twice gives the same table.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    cols = list(policies)
+    bad = {p for p in policies.values() if p not in MERGE_POLICIES}
+    if bad:
+        raise ValueError(f"unknown merge policies: {sorted(bad)}")
+    s = stored.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_in_old"))
+    n = new.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in cols], F.lit(True).alias("_in_new"))
+    j = s.join(n, keys, "full")
+    in_new, in_old = F.coalesce(F.col("_in_new"), F.lit(False)), F.coalesce(F.col("_in_old"), F.lit(False))
+    out = []
+    for c, policy in policies.items():
+        old, fresh = F.col(f"_s_{c}"), F.col(f"_n_{c}")
+        if policy == "overwrite":
+            value = F.when(in_new, fresh).otherwise(old)
+        elif policy == "keep":
+            value = F.when(in_old, old).otherwise(fresh)
+        elif policy == "prefer_new":
+            value = F.coalesce(fresh, old)
+        else:
+            value = F.coalesce(old, fresh)
+        out.append(value.alias(c))
+    return j.select(*keys, *out)
+
+
 def merge_snapshot(stored: DataFrame, new: DataFrame, key: str, take_new: list[str], prefer_new: list[str]) -> DataFrame:
     """Merge a new export into a stored table by ``key``: one row per key on
     either side; for keys on both, ``take_new`` columns come from the new row
     and ``prefer_new`` columns from the new row when non-NULL, else the stored."""
-    s = stored.select(key, *[F.col(c).alias(f"_s_{c}") for c in take_new + prefer_new])
-    n = new.select(key, *[F.col(c).alias(f"_n_{c}") for c in take_new + prefer_new], F.lit(True).alias("_in_new"))
-    j = s.join(n, key, "full")
-    cols = [F.when(F.col("_in_new"), F.col(f"_n_{c}")).otherwise(F.col(f"_s_{c}")).alias(c) for c in take_new]
-    cols += [F.coalesce(F.col(f"_n_{c}"), F.col(f"_s_{c}")).alias(c) for c in prefer_new]
-    return j.select(key, *cols)
+    policies = {c: "overwrite" for c in take_new} | {c: "prefer_new" for c in prefer_new}
+    return merge_with_policies(stored, new, key, policies)
 
 
 def clean_runs(executions: DataFrame) -> tuple[DataFrame, DataFrame]:

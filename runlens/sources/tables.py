@@ -9,18 +9,80 @@ from runlens.session import table_path
 from runlens.sources.schemas import SCHEMAS
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Scan table ``name`` stored as Parquet under folder ``source``.
-
-    The read uses the declared schema, so filters and column selections made by
-    the caller are pushed into the Parquet scan.
+TENANT_COLUMNS = {
+    "executions": "tenant_id",
+    "workflows": "tenant_id",
+    "tenants": "id",
+    "users": "subscription_id",
+    "billing_subscriptions": "customer_id",
+    "user_invites": "customer_id",
+    "integration_credentials": "customer_id",
+    "activity_events": "customer_id",
+    "activity_logs": "customer_id",
+    "admin_requests": "tenant_id",
+}
+
+
+def read_table(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    tenant_id: str | None = None,
+    fmt: str = "parquet",
+    jdbc: dict | None = None,
+) -> DataFrame:
+    """Scan table ``name``.
+
+    ``fmt='parquet'`` reads ``<source>/<name>.parquet`` under the declared
+    schema, so the caller's filters and column selections reach the scan.
+    ``fmt='jdbc'`` reads the table from the database at URL ``source`` with
+    ``spark.read.jdbc``; ``jdbc`` holds the connection properties and may hold
+    ``column``, ``lowerBound``, ``upperBound`` and ``numPartitions`` for a
+    partitioned read.  Columns missing from the source read as NULL.
+    ``tenant_id`` keeps one tenant's rows.
     """
     schema = SCHEMAS.get(name)
-    path = f"{source.rstrip('/')}/{name}.parquet"
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if fmt == "jdbc":
+        props = dict(jdbc or {})
+        split = {k: props.pop(k) for k in ("column", "lowerBound", "upperBound", "numPartitions") if k in props}
+        df = spark.read.jdbc(source, name, properties=props, **split)
+        df = conform(df, name) if schema is not None else df
+    else:
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    if tenant_id is not None and name in TENANT_COLUMNS:
+        df = df.filter(F.col(TENANT_COLUMNS[name]) == F.lit(tenant_id))
+    return df
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Bring ``df`` to the declared schema of table ``name``: missing columns are
+    added as NULL, present ones are cast to the declared type, extra columns
+    are dropped."""
+    schema = SCHEMAS[name]
+    present = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def write_table(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "append", partition_by=None, options=None) -> None:
+    """Write ``df`` to ``target`` in format ``fmt`` (parquet, json, orc, csv, or
+    jdbc with ``options`` holding url, dbtable and credentials)."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if options:
+        writer = writer.options(**options)
+    if fmt == "jdbc":
+        writer.format("jdbc").save()
+    else:
+        writer.format(fmt).save(target)
 
 
 class Tables:

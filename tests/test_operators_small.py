@@ -116,3 +116,20 @@ def test_self_service_plan_change_and_soft_delete(spark):
     soft = {r.id: r.is_active for r in M.deactivate_users(users.withColumn("updated_at", F.lit(None).cast("timestamp")), removed, ts(2026, 3, 1)).collect()}
     assert soft == {"u1": True, "u2": False, "u3": True, "u4": False}
     assert M.deactivate_users(users, removed, ts(2026, 3, 1), soft=False).count() == 3
+
+
+def test_merge_policies_and_conform(spark):
+    from runlens.sources.tables import conform
+
+    stored = spark.createDataFrame([("a", "x", 1, None, "o1"), ("b", "y", 2, "d", "o2")], "id string, name string, n int, dom string, note string")
+    new = spark.createDataFrame([("b", "Y", None, None, None), ("c", "z", 3, "e", "n3")], "id string, name string, n int, dom string, note string")
+    policies = {"name": "overwrite", "n": "prefer_new", "dom": "prefer_old", "note": "keep"}
+    merged = {r.id: r for r in M.merge_with_policies(stored, new, "id", policies).collect()}
+    assert (merged["a"].name, merged["a"].n, merged["a"].note) == ("x", 1, "o1")
+    assert (merged["b"].name, merged["b"].n, merged["b"].dom, merged["b"].note) == ("Y", 2, "d", "o2")
+    assert (merged["c"].name, merged["c"].n, merged["c"].dom, merged["c"].note) == ("z", 3, "e", "n3")
+    again = {r.id: tuple(r) for r in M.merge_with_policies(M.merge_with_policies(stored, new, "id", policies), new, "id", policies).collect()}
+    assert again == {k: tuple(v) for k, v in merged.items()}
+    partial = spark.createDataFrame([("p1", "7")], "id string, max_users string")
+    row = conform(partial, "plans").collect()[0]
+    assert row.max_users == 7 and row.code is None and len(row) == 14
