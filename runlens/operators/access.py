@@ -91,13 +91,21 @@ def entitlements(users: DataFrame, cs_can_change_plan: bool = False) -> DataFram
     )
 
 
-def user_directory(users: DataFrame, tenants: DataFrame) -> DataFrame:
-    """All users ranked by tenant name (NULLs last), then e-mail, then id."""
+def user_directory(users: DataFrame, tenants: DataFrame, tenant_id: str | None = None) -> DataFrame:
+    """All users ranked by tenant name (NULLs last), then e-mail, then id; or,
+    with ``tenant_id``, that tenant's users oldest first."""
     t = tenants.select(F.col("id").alias("tenant_id"), F.col("name").alias("tenant_name"))
     rows = users.select(
         "id", F.col("subscription_id").alias("tenant_id"), "email", "name", "role", "is_active", "last_login_at", "created_at"
-    ).join(t, "tenant_id", "left")
-    ranked = global_rank(rows, [F.asc_nulls_last("tenant_name"), F.asc("email"), F.asc("id")])
+    )
+    if tenant_id is not None:
+        rows = rows.filter(F.col("tenant_id") == F.lit(tenant_id))
+    rows = rows.join(t, "tenant_id", "left")
+    if tenant_id is not None:
+        order = [F.asc_nulls_last("created_at"), F.asc("id")]
+    else:
+        order = [F.asc_nulls_last("tenant_name"), F.asc("email"), F.asc("id")]
+    ranked = global_rank(rows, order)
     return ranked.select(
         "rank", "id", "tenant_id", "tenant_name", "email", "name", "role", "is_active", "last_login_at", "created_at"
     )

@@ -198,6 +198,21 @@ def repair_tenant_ids(tenants: DataFrame, users: DataFrame) -> tuple[DataFrame,
 # ---------------------------------------------------------------- log tails
 
 
+def read_log_files(spark, path: str) -> DataFrame:
+    """Service log files under ``path`` as (file, line_no, text) rows.
+
+    Each file is read whole and split into numbered lines, so rotated files of
+    bounded size are assumed; a trailing line break does not add an empty line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value")
+    )
+    body = F.regexp_replace("value", r"\r?\n$", "")
+    return files.select("file", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text")).select(
+        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "text"
+    )
+
+
 def tail_logs(lines: DataFrame, n: int = 500) -> DataFrame:
     """The last ``n`` (clamped to 1..2000) non-empty lines of every log file,
     numbered 1.. in line order.
@@ -285,6 +300,27 @@ def apply_patches(
     return j.select(*cols)
 
 
+def delete_rows(
+    target: DataFrame, keys: DataFrame, key: str = "id", children: tuple[tuple[DataFrame, str], ...] = ()
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Delete the rows of ``target`` whose ``key`` is listed in ``keys`` together
+    with the rows of each child table (``(child, foreign_key)``) that refer to
+    them.  Anti joins; returns the new target and the new children."""
+    gone = keys.select(F.col(key).alias("_gone")).distinct()
+    new_target = target.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    new_children = [child.join(gone, F.col(fk) == F.col("_gone"), "left_anti") for child, fk in children]
+    return new_target, new_children
+
+
+def purge_expired_states(states: DataFrame, as_of, used: DataFrame | None = None) -> DataFrame:
+    """Short-lived state rows (``state``, ``expires_at``) still usable at
+    ``as_of``: expired rows and rows listed in ``used`` are dropped."""
+    kept = states.filter(F.col("expires_at") > _ts(as_of))
+    if used is not None:
+        kept = kept.join(used.select("state").distinct(), "state", "left_anti")
+    return kept
+
+
 def deactivate_users(users: DataFrame, removed: DataFrame, as_of, soft: bool = True) -> DataFrame:
     """Remove the users listed in ``removed`` (an ``id`` column): a soft delete
     sets is_active false and stamps updated_at; a hard delete drops the rows."""
