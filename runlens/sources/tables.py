@@ -201,8 +201,9 @@ def upsert(
     return write_version(merged, spark, name)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows;
+def sized_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows
+    (callers pass narrow projections, so this bounds the bytes as well);
     otherwise leave the join strategy to the optimizer (shuffle join with
-    adaptive skew splitting)."""
+    adaptive skew splitting).  The check reads at most ``max_rows + 1`` rows."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
