@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.common import LIVE_STATUSES, active_or_null, is_live
+from runlens.functions.common import active_or_null, is_live
 from runlens.operators.ranking import global_rank
 from runlens.operators.runs import RUN_KEY, _ts, distinct_runs
 from runlens.sources.tables import sized_broadcast

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.common import active_or_null, bool_true, is_live, js_trim
+from runlens.functions.common import bool_true, is_live, js_trim
 from runlens.operators.access import PLATFORM_ROLES, effective_role, normalize_role, role_rank
 from runlens.operators.billing import active_users_per_tenant, seat_usage
 from runlens.operators.ranking import rank_within
