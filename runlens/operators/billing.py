@@ -216,13 +216,14 @@ def subscription_details(
     array is bounded whatever the history volume.
     """
     codes = sized_broadcast(plans.select(F.col("id").alias("_pid"), F.col("code").alias("_code")))
-    h = (
-        history.join(codes.withColumnRenamed("_pid", "from_plan_id").withColumnRenamed("_code", "from_plan_code"), "from_plan_id", "left")
-        .join(codes.withColumnRenamed("_pid", "to_plan_id").withColumnRenamed("_code", "to_plan_code"), "to_plan_id", "left")
-    )
     totals = history.groupBy(F.col("subscription_id").alias("billing_id")).agg(F.count(F.lit(1)).alias("history_total"))
+    # A row_number filter plans as a group limit: each task keeps at most n rows
+    # per subscription before the shuffle.  Plan codes are looked up afterwards.
     w = Window.partitionBy("subscription_id").orderBy(F.desc("created_at"), F.desc("id"))
-    newest = h.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    kept = history.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    newest = kept.join(
+        codes.withColumnRenamed("_pid", "from_plan_id").withColumnRenamed("_code", "from_plan_code"), "from_plan_id", "left"
+    ).join(codes.withColumnRenamed("_pid", "to_plan_id").withColumnRenamed("_code", "to_plan_code"), "to_plan_id", "left")
     arrays = newest.groupBy(F.col("subscription_id").alias("billing_id")).agg(
         F.transform(
             F.sort_array(
