@@ -40,6 +40,65 @@ def plan_catalog(plans: DataFrame, public: bool = False) -> DataFrame:
     return p.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _number_or(field: Column, default: int) -> Column:
+    """A JSON number field read the way ``Number(x) || default`` reads it: a
+    missing, empty, zero or non-numeric value gives ``default``."""
+    n = field.try_cast("double")
+    return F.when(n.isNull() | F.isnan(n) | (n == 0), F.lit(default)).otherwise(F.round(n)).cast("int")
+
+
+def create_plans(requests: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New catalog plans from creation requests: (decisions, new plan rows).
+
+    ``requests`` has seq, payload (JSON) and requested_at.  The code is trimmed
+    and upper-cased and, with the trimmed name, required; a code already in
+    the catalog or taken by an earlier request is refused.  Defaults: prices,
+    limits and included runs 0 except max_users 1; yearly price and overage
+    price stay NULL when absent; description is trimmed text; a plan is active
+    unless the payload says false.
+    """
+    def field(name: str) -> Column:
+        return F.get_json_object("payload", f"$.{name}")
+
+    code = F.upper(F.trim(F.coalesce(field("code"), F.lit(""))))
+    name = F.trim(F.coalesce(field("name"), F.lit("")))
+    r = requests.select("seq", "requested_at", "payload", code.alias("code"), name.alias("name"))
+    taken = plans.select("code").distinct().withColumn("_taken", F.lit(True))
+    r = r.join(taken, "code", "left")
+    valid = (F.col("code") != "") & (F.col("name") != "")
+    first = r.filter(valid).groupBy("code").agg(F.min("seq").alias("_first"))
+    r = r.join(first, "code", "left")
+    reason = (
+        F.when(~valid, F.lit("missing_code_or_name"))
+        .when(F.coalesce(F.col("_taken"), F.lit(False)) | (F.col("seq") != F.col("_first")), F.lit("duplicate_code"))
+    )
+    decided = r.withColumn("reason", reason)
+    nullable = {
+        "yearly_price_cents": F.when(field("yearly_price_cents").isNotNull(), _number_or(field("yearly_price_cents"), 0)),
+        "overage_price_per_1000_runs": F.when(
+            field("overage_price_per_1000_runs").isNotNull(), _number_or(field("overage_price_per_1000_runs"), 0)
+        ),
+    }
+    created = decided.filter(F.col("reason").isNull()).select(
+        F.sha2(F.concat(F.lit("plan:"), F.col("seq").cast("string")), 256).substr(1, 32).alias("id"),
+        "code",
+        "name",
+        _number_or(field("monthly_price_cents"), 0).alias("monthly_price_cents"),
+        nullable["yearly_price_cents"].alias("yearly_price_cents"),
+        _number_or(field("max_users"), 1).alias("max_users"),
+        _number_or(field("max_workflows"), 0).alias("max_workflows"),
+        _number_or(field("max_tasks"), 0).alias("max_tasks"),
+        _number_or(field("included_runs_per_month"), 0).alias("included_runs_per_month"),
+        nullable["overage_price_per_1000_runs"].alias("overage_price_per_1000_runs"),
+        F.trim(F.coalesce(field("description"), F.lit(""))).alias("description"),
+        (~F.coalesce(field("is_active") == "false", F.lit(False))).alias("is_active"),
+        F.col("requested_at").alias("created_at"),
+        F.col("requested_at").alias("updated_at"),
+    )
+    decisions = decided.select("seq", "code", F.col("reason").isNull().alias("accepted"), "reason")
+    return decisions, created
+
+
 def current_subscriptions(billing: DataFrame, plans: DataFrame, live_only: bool = True) -> DataFrame:
     """Newest billing row per tenant (greatest created_at, then id), with its plan.
 

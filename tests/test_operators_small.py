@@ -118,6 +118,28 @@ def test_self_service_plan_change_and_soft_delete(spark):
     assert M.deactivate_users(users, removed, ts(2026, 3, 1), soft=False).count() == 3
 
 
+def test_create_plans_defaults_and_duplicates(spark):
+    plans = spark.createDataFrame([("p1", "FREE")], "id string, code string")
+    reqs = spark.createDataFrame(
+        [
+            (1, '{"code": " pro ", "name": "Pro", "max_users": 0, "monthly_price_cents": "2900", "yearly_price_cents": null}', ts(2026, 1, 1)),
+            (2, '{"code": "PRO", "name": "Again"}', ts(2026, 1, 2)),
+            (3, '{"code": "free", "name": "Free again"}', ts(2026, 1, 3)),
+            (4, '{"code": "x", "name": "  "}', ts(2026, 1, 4)),
+            (5, '{"code": "ent", "name": "Ent", "max_users": "abc", "overage_price_per_1000_runs": 0, "is_active": false, "description": " d "}', ts(2026, 1, 5)),
+        ],
+        "seq long, payload string, requested_at timestamp",
+    )
+    decisions, created = B.create_plans(reqs, plans)
+    assert {r.seq: r.reason for r in decisions.collect()} == {
+        1: None, 2: "duplicate_code", 3: "duplicate_code", 4: "missing_code_or_name", 5: None
+    }
+    rows = {r.code: r for r in created.collect()}
+    assert (rows["PRO"].max_users, rows["PRO"].monthly_price_cents, rows["PRO"].yearly_price_cents) == (1, 2900, None)
+    assert rows["PRO"].is_active and rows["PRO"].overage_price_per_1000_runs is None
+    assert (rows["ENT"].max_users, rows["ENT"].overage_price_per_1000_runs, rows["ENT"].is_active, rows["ENT"].description) == (1, 0, False, "d")
+
+
 def test_merge_policies_and_conform(spark):
     from runlens.sources.tables import conform
 
