@@ -101,19 +101,16 @@ class Tables:
         return self._cache[name]
 
 
-def write_snapshot(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
+def write_snapshot(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as the new snapshot of table ``name`` and return the written rows.
 
-    The snapshot replaces the previous one at the same location (inputs are never
-    written to).  Reading the files back cuts the lineage, so later stages
-    restart from the stored table rather than recomputing the plan.
+    Each snapshot is a new immutable version (``read_latest`` finds the current
+    one), so a DataFrame returned by an earlier run keeps reading its own files
+    and a failed write never destroys the previous snapshot.  Reading the files
+    back cuts the lineage, so later stages restart from the stored table rather
+    than recomputing the plan.
     """
-    path = table_path(spark, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return write_version(df, spark, name)
 
 
 def read_written(spark: SparkSession, name: str, schema=None) -> DataFrame | None:
