@@ -23,14 +23,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    try:
-        return spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names, if any.
+
+    The configured ``spark.checkpoint.dir`` is preferred: it is stable across
+    applications, whereas the context's own checkpoint folder gets a fresh
+    random subfolder per application, which would lose stream checkpoints and
+    stored tables on restart.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:

@@ -24,6 +24,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.runlens.output.dir", f"{scratch}/output")
         .getOrCreate()
     )
     if not session.sparkContext.getCheckpointDir():
