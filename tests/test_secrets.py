@@ -11,7 +11,7 @@ KEY = bytes(range(32))  # made-up test key
 
 
 def envelope_problem(text):
-    """Reference model of the envelope check."""
+    """Plain-Python model of the envelope check."""
     try:
         env = json.loads(text)
     except (TypeError, ValueError):
