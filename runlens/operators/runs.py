@@ -550,3 +550,40 @@ def overview(wf: DataFrame, ex: DataFrame, as_of, k: int = 10) -> DataFrame:
         .join(failing.select("*", one), "_k")
         .drop("_k")
     )
+
+
+def silent_workflows(wf: DataFrame, ex: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Active workflows with no run started in the ``days`` before ``as_of``,
+    with the start of their latest run ever (NULL if they never ran).
+
+    Both run-side inputs are per-workflow aggregates (one row per workflow),
+    so the joins never see individual runs.
+    """
+    as_of = _ts(as_of)
+    started = F.col("started_at")
+    per = (
+        ex.select("workflow_id", "started_at")
+        .filter(F.col("workflow_id").isNotNull() & started.isNotNull())
+        .groupBy("workflow_id")
+        .agg(
+            F.max("started_at").alias("last_execution"),
+            F.count_if((started >= as_of - F.make_dt_interval(F.lit(days))) & (started < as_of)).alias("_recent"),
+        )
+    )
+    active = wf.filter(F.col("active") == F.lit(True)).select(
+        "tenant_id", F.col("id").alias("workflow_id"), F.col("name").alias("workflow_name")
+    )
+    return (
+        active.join(per, "workflow_id", "left")
+        .filter(F.coalesce(F.col("_recent"), F.lit(0)) == 0)
+        .select("tenant_id", "workflow_id", "workflow_name", "last_execution")
+    )
+
+
+def run_mode_breakdown(ex: DataFrame) -> DataFrame:
+    """Unique runs, failed runs and the failure rate (half up, 2 decimals) per
+    trigger mode."""
+    runs = distinct_runs(ex.select(*RUN_KEY, "mode", "status"))
+    return runs.groupBy("mode").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(is_failed("status")).alias("failed_runs")
+    ).select("mode", "runs", "failed_runs", rate_2dp("failed_runs", "runs").alias("failure_rate"))

@@ -457,3 +457,33 @@ LIST_WORKFLOWS_SQL = """
 SELECT row_number() OVER (ORDER BY updated_at DESC NULLS FIRST, id) AS rank, id, tenant_id, name, active, created_at, updated_at
 FROM workflows
 """
+
+
+def silent_workflows(spark: SparkSession, source: str) -> DataFrame:
+    """Active workflows with no run started in the seven days before the
+    reporting time: automations that are switched on but stopped firing."""
+    t = open_tables(spark, source)
+    return R.silent_workflows(t.workflows, t.executions, AS_OF, days=7)
+
+
+SILENT_WORKFLOWS_SQL = f"""
+WITH last AS (SELECT workflow_id, max(started_at) AS last_execution FROM executions
+              WHERE workflow_id IS NOT NULL AND started_at IS NOT NULL GROUP BY workflow_id)
+SELECT w.tenant_id, w.id AS workflow_id, w.name AS workflow_name, l.last_execution
+FROM workflows w LEFT JOIN last l ON l.workflow_id = w.id
+WHERE w.active AND NOT EXISTS (
+  SELECT 1 FROM executions e WHERE e.workflow_id = w.id
+    AND e.started_at >= {AS_OF_SQL} - INTERVAL 7 DAY AND e.started_at < {AS_OF_SQL})
+"""
+
+
+def run_mode_breakdown(spark: SparkSession, source: str) -> DataFrame:
+    """Runs, failures and failure rate per trigger mode."""
+    return R.run_mode_breakdown(open_tables(spark, source).executions)
+
+
+RUN_MODE_BREAKDOWN_SQL = f"""
+WITH r AS (SELECT DISTINCT tenant_id, id, mode, status FROM executions),
+k AS (SELECT mode, count(*) AS runs, count(*) FILTER (WHERE {_FAILED}) AS failed_runs FROM r GROUP BY mode)
+SELECT mode, runs, failed_runs, {_rate('failed_runs', 'runs')} AS failure_rate FROM k
+"""

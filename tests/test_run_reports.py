@@ -23,6 +23,8 @@ CASES = {
     "hourly_volume_panel": (P.hourly_volume_panel, P.HOURLY_VOLUME_PANEL_SQL),
     "search_executions": (P.search_executions, P.SEARCH_EXECUTIONS_SQL),
     "list_workflows": (P.list_workflows, P.LIST_WORKFLOWS_SQL),
+    "silent_workflows": (P.silent_workflows, P.SILENT_WORKFLOWS_SQL),
+    "run_mode_breakdown": (P.run_mode_breakdown, P.RUN_MODE_BREAKDOWN_SQL),
 }
 
 
