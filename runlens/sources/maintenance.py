@@ -121,8 +121,13 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     for table, cols in REQUIRED.items():
         if table not in tables:
             continue
-        for c in cols:
-            parts.append(_finding(tables[table], table, "null_required", c, F.count_if(F.col(c).isNull())))
+        # All required columns of a table are checked in one pass.
+        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(c) for c in cols])
+        parts.append(
+            counts.unpivot([], cols, "column_name", "violations").select(
+                F.lit(table).alias("table_name"), F.lit("null_required").alias("check"), "column_name", "violations"
+            )
+        )
     for child, ccol, parent, pcol in REFERENCES:
         if child not in tables or parent not in tables:
             continue
