@@ -8,6 +8,7 @@ from runlens.functions.common import ellipsize
 from runlens.operators import access as U
 from runlens.operators import billing as B
 from runlens.operators import requests as Q
+from runlens.sources.schemas import SCHEMAS
 
 UTC = dt.timezone.utc
 
@@ -45,7 +46,7 @@ def test_seat_and_plan_change_limits(spark):
     users = spark.createDataFrame(
         [(f"t{n}-u{i}", f"t{n}", True) for n in (9, 10, 11) for i in range(n)], "id string, subscription_id string, is_active boolean"
     )
-    billing = spark.createDataFrame([], "id string, customer_id string, plan_id string, status string, created_at timestamp")
+    billing = spark.createDataFrame([], SCHEMAS["billing_subscriptions"])
     plans = spark.createDataFrame([("p", "P", "Plan", 10, True)], "id string, code string, name string, max_users int, is_active boolean")
     seats = {r.tenant_id: r.blocked for r in B.seat_usage(tenants, users, billing, plans).collect()}
     assert seats == {"t9": False, "t10": True, "t11": True}
