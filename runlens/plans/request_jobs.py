@@ -7,7 +7,7 @@ or appends; inputs are never modified.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.operators import audit as A
@@ -162,4 +162,27 @@ def apply_lifecycle(spark: SparkSession, source: str) -> DataFrame:
         ]
     )
     write_version(updated, spark, "billing_after_lifecycle")
+    # History rows for accepted plan changes (with the plan before them) and
+    # cancellations; the previous plan is the prior step's, else the stored one.
+    prior = F.lag("plan_id").over(Window.partitionBy("billing_id").orderBy("seq"))
+    history = (
+        steps.filter(F.col("billing_id").isNotNull())
+        .join(billing.select(F.col("id").alias("billing_id"), F.col("plan_id").alias("_stored_plan")), "billing_id")
+        .withColumn("_before", F.coalesce(prior, F.col("_stored_plan")))
+        .filter(F.col("accepted") & F.col("command").isin("plan_id", "cancel"))
+        .join(_of(t, "lifecycle").select("seq", "requested_at"), "seq")
+        .select(
+            uuid_from(F.col("seq").cast("string"), "lifecycle-history").alias("id"),
+            F.col("billing_id").alias("subscription_id"),
+            F.lit(None).cast("string").alias("actor_user_id"),
+            F.when(F.col("command") == "plan_id", F.col("_before")).alias("from_plan_id"),
+            F.when(F.col("command") == "plan_id", F.col("plan_id")).alias("to_plan_id"),
+            F.when(F.col("command") == "plan_id", F.lit("Plan changed"))
+            .when(F.col("status") == "cancelled", F.lit("Subscription cancelled"))
+            .otherwise(F.lit("Cancellation scheduled at period end"))
+            .alias("note"),
+            F.col("requested_at").alias("created_at"),
+        )
+    )
+    append_new(history, spark, "subscription_history_appended", ["id"])
     return steps
