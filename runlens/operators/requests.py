@@ -214,20 +214,21 @@ def process_invites(
     created = c.select(
         "seq", F.lit("invite_create").alias("kind"), "tenant_id", "email", "token",
         (F.col("requested_at") + F.make_dt_interval(secs=(F.col("hours") * 3600).cast("decimal(18,6)"))).alias("expires_at"),
-        c_reason.alias("reason"), "requested_at",
+        c_reason.alias("reason"), "requested_at", "role", "actor_user_id", F.lit(None).cast("string").alias("name"),
     )
     issued = created.filter(F.col("reason").isNull()).select(
-        "token", F.col("tenant_id").alias("_inv_tenant"), F.col("email").alias("_inv_email"),
+        "token", F.col("tenant_id").alias("_inv_tenant"), F.col("email").alias("_inv_email"), F.col("role").alias("_inv_role"),
         "expires_at", F.lit(None).cast("timestamp").alias("_accepted_at"), F.col("seq").alias("_issued_seq"),
     )
     stored = invites.select(
         "token", F.col("customer_id").alias("_inv_tenant"), F.lower(js_trim("email")).alias("_inv_email"),
+        normalize_role(F.col("role")).alias("_inv_role"),
         "expires_at", F.col("accepted_at").alias("_accepted_at"), F.lit(-1).cast("long").alias("_issued_seq"),
     )
     pool = stored.unionByName(issued)
 
     accepts = requests.filter(F.col("kind") == "invite_accept").select(
-        "seq", "requested_at", "request_id", _payload("token").alias("token"),
+        "seq", "requested_at", "request_id", _payload("token").alias("token"), js_trim(_payload("name")).alias("name"),
     )
     a = accepts.join(pool, "token", "left").join(existing.withColumnRenamed("email", "_inv_email"), "_inv_email", "left")
     valid_token = F.col("_inv_tenant").isNotNull() & (F.col("_issued_seq") < F.col("seq"))
@@ -244,12 +245,13 @@ def process_invites(
     a_reason = F.coalesce(F.col("_pre"), F.when(F.col("seats_used") + F.col("_k") > F.col("seats_allowed"), F.lit("no_seat")))
     accepted = a.select(
         "seq", F.lit("invite_accept").alias("kind"), "tenant_id", F.col("_inv_email").alias("email"), "token",
-        "expires_at", a_reason.alias("reason"), "requested_at",
+        "expires_at", a_reason.alias("reason"), "requested_at", F.col("_inv_role").alias("role"),
+        F.lit(None).cast("string").alias("actor_user_id"), "name",
     )
     out = created.unionByName(accepted)
     return out.select(
         "seq", "kind", "tenant_id", "email", "token", "expires_at",
-        F.col("reason").isNull().alias("accepted"), "reason",
+        F.col("reason").isNull().alias("accepted"), "reason", "role", "name", "actor_user_id", "requested_at",
     )
 
 

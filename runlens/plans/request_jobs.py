@@ -56,13 +56,34 @@ def admit_users(spark: SparkSession, source: str) -> DataFrame:
 
 
 def process_invites(spark: SparkSession, source: str) -> DataFrame:
-    """Invite issues and redemptions decided in request order."""
+    """Invite issues and redemptions decided in request order; issued invites,
+    redemptions and the users they create are appended to their tables."""
     t = open_tables(spark, source)
     reqs = t.admin_requests.filter(F.col("kind").isin("invite_create", "invite_accept"))
     decisions = write_snapshot(
         Q.process_invites(reqs, t.user_invites, t.users, t.tenants, t.billing_subscriptions, t.plans),
         spark, "invite_decisions",
     )
+    ok = decisions.filter("accepted")
+    issued = ok.filter(F.col("kind") == "invite_create").select(
+        uuid_from(F.col("seq").cast("string"), "issued-invite").alias("id"),
+        F.col("tenant_id").alias("customer_id"), "email", "role", "token", "expires_at",
+        F.col("actor_user_id").alias("invited_by"), F.lit(None).cast("timestamp").alias("accepted_at"),
+        F.col("requested_at").alias("created_at"),
+    )
+    append_new(issued, spark, "user_invites_issued", ["token"])
+    redeemed = ok.filter(F.col("kind") == "invite_accept")
+    append_new(redeemed.select("token", F.col("requested_at").alias("accepted_at")), spark, "user_invites_redeemed", ["token"])
+    new_users = redeemed.select(
+        uuid_from(F.col("seq").cast("string"), "invited-user").alias("id"),
+        F.col("tenant_id").alias("subscription_id"), F.col("tenant_id").alias("customer_id"), "email",
+        F.when(F.coalesce(F.col("name"), F.lit("")) == "", F.substring_index("email", "@", 1)).otherwise(F.col("name")).alias("name"),
+        F.coalesce(F.nullif(F.col("role"), F.lit("")), F.lit("member")).alias("role"),
+        F.lit(True).alias("is_active"), F.lit(False).alias("is_owner"), F.lit(False).alias("is_super_admin"),
+        F.lit(None).cast("timestamp").alias("last_login_at"),
+        F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"),
+    )
+    append_new(new_users, spark, "users_invited", ["id"])
     return decisions
 
 
