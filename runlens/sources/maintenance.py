@@ -206,15 +206,31 @@ def repair_tenant_ids(tenants: DataFrame, users: DataFrame) -> tuple[DataFrame,
 def read_log_files(spark, path: str) -> DataFrame:
     """Service log files under ``path`` as (file, line_no, text) rows.
 
-    Each file is read whole and split into numbered lines, so rotated files of
-    bounded size are assumed; a trailing line break does not add an empty line.
+    Files are read line by line in splits, so a very large file is spread over
+    many tasks.  A line's number is its position inside its split plus the
+    number of lines in the file's earlier splits: lines are numbered in each
+    split as read, the numbered lines are stored in the checkpoint folder (so
+    the numbering is fixed), and a small table with one row per split supplies
+    the offsets.  A trailing line break does not add an empty line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value")
+    from runlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    lines = (
+        spark.read.text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_mid"),
+            F.col("value").alias("text"),
+        )
+        .checkpoint(eager=True)
     )
-    body = F.regexp_replace("value", r"\r?\n$", "")
-    return files.select("file", F.posexplode(F.split(body, r"\r?\n")).alias("pos", "text")).select(
-        "file", (F.col("pos") + 1).cast("long").alias("line_no"), "text"
+    splits = lines.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return lines.join(offsets, ["file", "_block"]).select(
+        "file", (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"), "text"
     )
 
 

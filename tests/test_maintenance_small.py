@@ -41,3 +41,19 @@ def test_delete_rows_with_children_and_state_purge(spark):
     used = spark.createDataFrame([("c",)], "state string")
     kept = M.purge_expired_states(states, "2026-03-01T00:00:00Z", used)
     assert [r.state for r in kept.collect()] == ["a"]
+
+
+def test_large_log_file_split_across_tasks_keeps_line_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a made-up log file large enough to be read in many splits
+    lines = [f"{i:05d} request handled" if i % 7 else "" for i in range(1, 3001)]
+    with open(os.path.join(folder, "big.log"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 1  # the file is read in several splits
+        rows = sorted((r.line_no, r.text) for r in M.read_log_files(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == list(enumerate(lines, start=1))
