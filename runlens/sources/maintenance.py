@@ -140,6 +140,19 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     return out.filter(F.col("violations") > 0)
 
 
+def missing_columns(spark, source: str, names: list[str]) -> DataFrame:
+    """(table_name, check='missing_column', column_name, violations=1) for every
+    declared column a stored table lacks, read from the files' own schemas
+    (metadata only; no rows are scanned)."""
+    from runlens.sources.schemas import SCHEMAS
+
+    rows = []
+    for name in names:
+        stored = set(spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet").columns)
+        rows += [(name, "missing_column", f.name, 1) for f in SCHEMAS[name].fields if f.name not in stored]
+    return spark.createDataFrame(rows, "table_name string, check string, column_name string, violations long")
+
+
 # ------------------------------------------------------------- key repair
 
 

@@ -57,3 +57,14 @@ def test_large_log_file_split_across_tasks_keeps_line_numbers(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == list(enumerate(lines, start=1))
+
+
+def test_missing_columns_report(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # a made-up plans table written without two of its declared columns
+    spark.read.parquet(os.path.join(sf001, "plans.parquet")).drop("description", "max_tasks").write.parquet(
+        os.path.join(folder, "plans.parquet")
+    )
+    got = sorted((r.table_name, r.check, r.column_name) for r in M.missing_columns(spark, folder, ["plans"]).collect())
+    assert got == [("plans", "missing_column", "description"), ("plans", "missing_column", "max_tasks")]
+    assert M.missing_columns(spark, sf001, ["plans", "users"]).count() == 0
