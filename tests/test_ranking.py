@@ -42,3 +42,18 @@ def test_exact_percentiles_match_interpolation(spark):
     assert abs(whole.p50 - _percentile([d for _, d in rows], 0.5)) < 1e-9
     empty = exact_percentiles(df.filter("d > 1000"), "d", {"p50": 0.5}).collect()[0]
     assert empty.n == 0 and empty.p50 is None
+
+
+def test_pages_and_group_limits(spark):
+    from runlens.operators.ranking import top_k, top_k_per_group
+
+    rows = [(i, f"g{i % 3}", (i * 37) % 101) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, g string, v int").repartition(6)
+    order = [F.desc("v"), F.asc("id")]
+    page2 = top_k(df, order, 5, offset=5).collect()
+    want = sorted(rows, key=lambda r: (-r[2], r[0]))[5:10]
+    assert [(r["rank"], r.id) for r in page2] == [(k, r[0]) for k, r in enumerate(want, start=6)]
+    top = top_k_per_group(df, ["g"], order, 4).collect()
+    for g in ("g0", "g1", "g2"):
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))[:4]
+        assert sorted((r["rank"], r.id) for r in top if r.g == g) == [(k, r[0]) for k, r in enumerate(members, start=1)]
