@@ -57,3 +57,15 @@ def test_pages_and_group_limits(spark):
     for g in ("g0", "g1", "g2"):
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))[:4]
         assert sorted((r["rank"], r.id) for r in top if r.g == g) == [(k, r[0]) for k, r in enumerate(members, start=1)]
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from runlens.sources.tables import sized_broadcast
+
+    small = spark.createDataFrame([(i, f"n{i}") for i in range(3)], "k int, name string")
+    big = spark.range(100).select((F.col("id") % 3).cast("int").alias("k"))
+    hinted = sized_broadcast(small, max_rows=3)
+    refused = sized_broadcast(small, max_rows=2)
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in refused._jdf.queryExecution().analyzed().toString().lower()
+    assert big.join(hinted, "k").count() == big.join(refused, "k").count() == 100
