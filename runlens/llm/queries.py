@@ -6,15 +6,51 @@ and the other tables, and returns one row per document, vector or page.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runlens.llm import bpe_codec, exact_dedup, token_counts, warc
+from runlens.session import output_root
 
-from runlens.llm import exact_dedup
+# Environment variable with the folder of tokenizer files, the same on every machine.
+TOKENIZER_DIR = "TOKENIZER_DIR"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ[TOKENIZER_DIR], name)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts; the one with the largest id stays."""
     return exact_dedup.mark_duplicates(_table(spark, folder, "documents"))
+
+
+def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every text, and whether it exceeds a context of 1024 tokens."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every text's token ids and of the text decoded from them."""
+    path = _tokenizer("word_bpe_49k.json")
+    ids = F.col("ids")
+    return bpe_codec.decode(bpe_codec.encode(_table(spark, folder, "documents"), path), path).select(
+        "doc_id",
+        F.when(ids == "", 0).otherwise(F.length(ids) - F.length(F.replace(ids, F.lit(" "))) + 1).cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, read them back and report each record's payload."""
+    path = f"{output_root(spark)}/archives/{uuid.uuid4().hex}"
+    warc.write_archives(warc.archive_records(_table(spark, folder, "pages")), path)
+    return warc.payloads_read(warc.read_archives(spark, path)).drop("target_uri")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from runlens.session import ensure_checkpoint_dir
 
@@ -37,6 +38,7 @@ def map_texts(
         out.fields.insert(0, field)
         out.names.insert(0, field.name)
     names = [field.name for field in kept]
+    kinds = {field.name: to_arrow_type(field.dataType) for field in out.fields[len(kept) :]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
@@ -44,7 +46,8 @@ def map_texts(
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
                 new = work(rows.column(text).to_pylist())
-                yield pa.RecordBatch.from_pydict({n: rows.column(n) for n in names} | new)
+                added = {n: pa.array(new[n], kind) for n, kind in kinds.items()}
+                yield pa.RecordBatch.from_pydict({n: rows.column(n) for n in names} | added)
 
     return df.mapInArrow(run, out)
 
