@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe_codec, exact_dedup, token_counts, warc
+from runlens.llm import bpe_codec, exact_dedup, packing, token_counts, warc
 from runlens.session import output_root
 
 # Environment variable with the folder of tokenizer files, the same on every machine.
@@ -54,3 +54,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{output_root(spark)}/archives/{uuid.uuid4().hex}"
     warc.write_archives(warc.archive_records(_table(spark, folder, "pages")), path)
     return warc.payloads_read(warc.read_archives(spark, path)).drop("target_uri")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as pieces placed in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
