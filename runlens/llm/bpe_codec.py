@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of texts, long unbroken ones by tree concatenation.
 
-Merges never cross words, so most texts are encoded word by word, and every
-worker remembers the tokens of a bounded number of words.  A word of many
-thousand characters (text without spaces, encoded data) is cut in half, again
+Merges never cross words, so most texts are encoded word by word with the
+tokenizer's library, and every worker remembers the tokens of a bounded number
+of words.  A word of many hundred or thousand characters (text without spaces, encoded data) is cut in half, again
 and again; the halves are encoded on their own, in parallel tasks for very long
 texts, and joined two by two.  Only the tokens next to a cut can differ from
 those of the whole.  A join therefore encodes a window around the cut anew and
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ WHOLE, OPEN, LAST = 0, 1, 2  # kinds of piece: whole words; part of a word; its
 class Encoder:
     """Token ids of texts by one tokenizer file with word ends."""
 
-    LIMIT = 400_000
+    LIMIT = 300_000
 
     def __init__(self, table: MergeTable):
         self.table = table
@@ -71,28 +70,33 @@ class Encoder:
         return left + right
 
     def word(self, text: str) -> str:
-        """Ids, joined by spaces, of a string without spaces or of any short text."""
-        found = self.words.get(text)
-        if found is None:
-            ids: list[int] = []
-            for part, special in self.table.parts(text):
-                if special:
-                    ids.append(self.table.special[part])
-                else:
-                    for piece in self.table.pieces(part):
-                        ids += self.encode(self.table.symbols(piece))
-            found = " ".join(map(str, ids))
-            if len(text) <= 64:
-                if len(self.words) >= self.LIMIT:
-                    self.words.clear()
-                self.words[text] = found
+        """Ids, joined by spaces, of a string that may have long words."""
+        ids: list[int] = []
+        for part, special in self.table.parts(text):
+            if special:
+                ids.append(self.table.special[part])
+            else:
+                for piece in self.table.pieces(part):
+                    ids += self.encode(self.table.symbols(piece))
+        return " ".join(map(str, ids))
+
+    def texts(self, texts: list[str]) -> list[str]:
+        """Ids of each text, joined by spaces.  Spaces and line ends only part words."""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if len(self.words) >= self.LIMIT:
+            self.words.clear()
+        known = self.words
+        new = list({w for words in split for w in words if w not in known})
+        short = [w for w in new if len(w) <= LEAF]
+        encoded = self.table.tokenizer.encode_batch_fast(short, add_special_tokens=False)
+        known.update(zip(short, (" ".join(map(str, e.ids)) for e in encoded), strict=True))
+        long = {w: self.word(w) for w in new if len(w) > LEAF}
+        known.update(long)
+        found = [" ".join(filter(None, map(known.__getitem__, words))) for words in split]
+        for w in long:  # they hardly recur and take much room
+            del known[w]
         return found
 
-    def text(self, text: str) -> str:
-        """Ids of a text, joined by spaces.  Spaces and line ends only part words."""
-        get, words = self.words.get, text.replace("\n", " ").split(" ")
-        return " ".join(filter(None, [get(w) or self.word(w) for w in words if w]))
-
     def decode(self, ids: str) -> str:
         """The text of ids, as the tokenizer file's decoder gives it."""
         decoder = self.table.tokenizer.decoder
@@ -132,7 +136,7 @@ class Encoder:
 
     def piece(self, kind: int, piece: str) -> str:
         if kind == WHOLE:
-            return self.text(piece)
+            return self.texts([piece])[0]
         return " ".join(map(str, self.encode(self.table.symbols(piece, kind == LAST))))
 
     def concatenate(self, kinds: list[int], encoded: list[str]) -> str:
@@ -157,30 +161,29 @@ def encoder(path: str) -> Encoder:
     return Encoder(merge_table(path))
 
 
-def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Token ids of every text, as the tokenizer file at path ``tokenizer`` gives them.
 
     Returns ``doc_id`` and ``ids`` (decimal, joined by single spaces; empty for
-    a text without tokens), one row per row of ``docs``; only the id and text
-    columns are read.  A null text is an empty one.  Special tokens written in a
-    text get their ids; none are added.  Null and repeated ids pass through.
+    a text without tokens), one row per row of ``docs``; with ``decoded`` also
+    the text that the ids decode to.  Only the id and text columns are read.  A
+    null text is an empty one.  Special tokens written in a text get their ids;
+    none are added.  Null and repeated ids pass through.
 
     The file must be a byte-pair tokenizer that drops white space, readable at
     that path on every machine.  The pieces of a text of ``LONG_BYTES`` or more
     are encoded by different tasks; its ids come together in one.
     """
+    schema = "ids string, decoded string" if decoded else "ids string"
+
+    def results(ids: list[str]) -> dict[str, list]:
+        return {"ids": ids} | ({"decoded": [encoder(tokenizer).decode(i) for i in ids]} if decoded else {})
 
     def make():
         e = encoder(tokenizer)
-        return lambda texts: {"ids": [e.text(t.decode("utf-8", "replace")) for t in texts]}
-
-    rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
-    long = F.octet_length("text") >= LONG_BYTES
-    return map_texts(rows.filter(~long), "ids string", make).unionByName(_encode_long(rows.filter(long), tokenizer))
-
-
-def _encode_long(rows: DataFrame, tokenizer: str) -> DataFrame:
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+        return lambda texts: results(e.texts([t.decode("utf-8", "replace") for t in texts]))
 
     def cut():
         e = encoder(tokenizer)
@@ -195,23 +198,30 @@ def _encode_long(rows: DataFrame, tokenizer: str) -> DataFrame:
     def together(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("place")
         ids = encoder(tokenizer).concatenate(pdf["kind"].tolist(), pdf["ids"].tolist())
-        return pd.DataFrame({"doc_id": pdf["doc_id"].iloc[:1], "ids": [ids]})
+        return pd.DataFrame({"doc_id": pdf["doc_id"].iloc[:1].tolist()} | results([ids]))
 
+    rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
+    is_long = F.octet_length("text") >= LONG_BYTES
     # The place of a row in the table tells repeated and null ids apart.
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    pieces = map_texts(numbered, "pieces array<struct<kind int, piece string>>", cut).select(
+    long = rows.filter(is_long).withColumn("row", F.monotonically_increasing_id())
+    pieces = map_texts(long, "pieces array<struct<kind int, piece string>>", cut).select(
         "doc_id", "row", F.posexplode("pieces").alias("place", "cut")
     )
     spread = pieces.select("doc_id", "row", "place", "cut.*").repartition("row", "place")
     encoded = spread.withColumn("ids", F.pandas_udf(encode_piece, "string")("kind", "piece")).drop("piece")
-    return encoded.groupBy("row").applyInPandas(together, f"doc_id {id_type}, ids string")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    joined = encoded.groupBy("row").applyInPandas(together, f"doc_id {id_type}, {schema}")
+    return map_texts(rows.filter(~is_long), schema, make).unionByName(joined)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``decoded``, the text of ``ids`` with special tokens written out."""
+    """The text of every row's ``ids``, as ``decoded``, with special tokens written out.
 
-    def texts(ids: pd.Series) -> pd.Series:
+    All other columns are carried through.  Null ids are those of an empty text.
+    """
+
+    def make():
         e = encoder(tokenizer)
-        return pd.Series([e.decode(i) for i in ids], dtype=object)
+        return lambda ids: {"decoded": [e.decode(i.decode()) for i in ids]}
 
-    return encoded.withColumn("decoded", F.pandas_udf(texts, "string")("ids"))
+    return map_texts(encoded.withColumn("ids", utf8("ids")), "decoded string", make, "ids")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe_codec, exact_dedup, packing, token_counts, warc
+from runlens.llm import bpe_codec, exact_dedup, language_model, packing, token_counts, warc
 from runlens.session import output_root
 
 # Environment variable with the folder of tokenizer files, the same on every machine.
@@ -39,9 +39,8 @@ def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every text's token ids and of the text decoded from them."""
-    path = _tokenizer("word_bpe_49k.json")
     ids = F.col("ids")
-    return bpe_codec.decode(bpe_codec.encode(_table(spark, folder, "documents"), path), path).select(
+    return bpe_codec.encode(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), decoded=True).select(
         "doc_id",
         F.when(ids == "", 0).otherwise(F.length(ids) - F.length(F.replace(ids, F.lit(" "))) + 1).cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
@@ -59,3 +58,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as pieces placed in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a bigram model of nine tenths of them, chosen by id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out)

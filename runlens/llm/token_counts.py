@@ -8,6 +8,7 @@ number of words.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,22 @@ from runlens.llm.bpe import MergeTable, merge, merge_table, spaced_words
 from runlens.llm.texts import map_texts, utf8
 
 
+SPACE = "Ġ"  # the space in the vocabulary's characters
+LATIN_CODES = 0x250  # letters below are letters in every version of Unicode
+LATIN_END = chr(LATIN_CODES)
+
+
+class Tails(dict):
+    """Tokens of a word's final punctuation."""
+
+    def __init__(self, count: Callable[[str], int]):
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, tail: str) -> int:
+        return self.count(tail) if len(tail) > 8 else self.setdefault(tail, self.count(tail))
+
+
 class WordCounts(dict):
     """Tokens of a word with the space before it."""
 
@@ -25,13 +42,26 @@ class WordCounts(dict):
     def __init__(self, table: MergeTable):
         super().__init__()
         self.table = table
+        split = table.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.bytes = {b: table.vocab[c] for i in range(1, LATIN_CODES) for b, c in zip(chr(i).encode(), "".join(p for p, _ in split(chr(i))), strict=True)}
+        self.tails = Tails(self.count)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        value = self[word] = self.count(" " + word)
+        stem = word.rstrip(".,")
+        if not (stem.isalpha() and max(stem) < LATIN_END):
+            value = self.count(" " + word)
+        elif stem == word:  # letters are one unit, whose first symbol is the space
+            value = self.merged([self.table.vocab[SPACE], *map(self.bytes.__getitem__, word.encode())])
+        else:  # so is the punctuation after them
+            return self[stem] + self.tails[word[len(stem) :]]
+        self[word] = value
         return value
 
+    def merged(self, symbols: list[int]) -> int:
+        return len(symbols) - merge(symbols, self.table.pairs)
+
     def count(self, text: str) -> int:
         """Tokens of any string; a special token in it counts as one."""
         total = 0
@@ -40,8 +70,7 @@ class WordCounts(dict):
                 total += 1
                 continue
             for piece in self.table.pieces(part):
-                symbols = self.table.symbols(piece)
-                total += len(symbols) - merge(symbols, self.table.pairs)
+                total += self.merged(self.table.symbols(piece))
         return total
 
     def of_text(self, text: str) -> int:
