@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe_codec, exact_dedup, language_model, packing, token_counts, warc
+from runlens.llm import bpe_codec, exact_dedup, language_model, packing, secret_scan, token_counts, toxicity, warc
 from runlens.session import output_root
 
 # Environment variable with the folder of tokenizer files, the same on every machine.
@@ -64,3 +64,32 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a bigram model of nine tenths of them, chosen by id."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learnt from three quarters of the labelled ones."""
+
+    def held_out(doc_id: Column) -> Column:
+        return F.crc32(doc_id.cast("string")) % 4 == 2
+
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), held_out)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: how many of each known form, and where all of them are."""
+    spans = F.col("spans")
+
+    def joined(wanted: Column) -> Column:
+        text = F.transform(wanted, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.concat_ws(",", text)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter(spans, lambda s: s["kind"] != secret_scan.RANDOM)
+    return secret_scan.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[count(kind) for kind, *_ in secret_scan.FORMS],
+        F.sha2(joined(known), 256).alias("base_sha256"),
+        joined(spans).alias("spans"),
+    )
