@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 # A space that another white space follows does not begin a word.
 SPACE_RUN = re.compile(r" (?:\s|$)")
 WORD_START = re.compile(r" (?=\S)")
+LATIN_END = "\u0250"  # letters below it are letters in every version of Unicode
 PAIR = 1 << 20  # above any symbol's id
 PLACES = 1 << 32  # above any place in a text
 GONE = -1  # a symbol that became part of the one before it

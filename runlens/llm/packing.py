@@ -12,6 +12,7 @@ size, and every group is packed by one task, longest pieces first.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from runlens.llm.bpe import spaced_words
+from runlens.llm.bpe import LATIN_END, spaced_words
 from runlens.llm.texts import cut_lineage, map_texts, utf8
 
 CAPACITY = 2048
@@ -34,26 +35,40 @@ PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 class TokenIds:
     """Token ids of texts as bytes (little-endian, 32 bits each), by word."""
 
-    LIMIT = 400_000
+    LIMIT = 800_000
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def of_texts(self, texts: list[str]) -> list[bytes]:
-        split = [spaced_words(t) for t in texts]
         if len(self.words) >= self.LIMIT:
             self.words.clear()
+        split = [spaced_words(t) for t in texts]
+        firsts = self._encode([words.pop(0) for words in split])
+        found = [list(map(self.words.get, words)) for words in split]
+        open_texts = [i for i, ids in enumerate(found) if None in ids]
+        self._learn({w for i in open_texts for w, ids in zip(split[i], found[i], strict=True) if ids is None})
+        for i in open_texts:
+            found[i] = map(self.words.__getitem__, split[i])
+        return [first + b"".join(ids) for first, ids in zip(firsts, found, strict=True)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode words with the space before them; letters and punctuation after them apart."""
         known = self.words
-        new = list({w for words in split for w in words[1:] if w not in known})
-        known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-        firsts = self._encode([words[0] for words in split])
-        return [
-            first + b"".join(map(known.__getitem__, words[1:])) for first, words in zip(firsts, split, strict=True)
-        ]
+        stems = {w: stem for w in new if (stem := w.rstrip(".,")).isalpha() and max(stem) < LATIN_END}
+        whole = list((new - stems.keys()).union(stems.values()).difference(known))
+        known.update(zip(whole, self._encode([" " + w for w in whole]), strict=True))
+        for word, stem in stems.items():
+            if tail := word[len(stem) :]:
+                if tail not in self.tails:
+                    self.tails.update(zip([tail], self._encode([tail]), strict=True))
+                known[word] = known[stem] + self.tails[tail]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)]
 
 
 @lru_cache(maxsize=2)

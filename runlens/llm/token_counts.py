@@ -14,13 +14,11 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.bpe import MergeTable, merge, merge_table, spaced_words
+from runlens.llm.bpe import LATIN_END, MergeTable, merge, merge_table, spaced_words
 from runlens.llm.texts import map_texts, utf8
 
 
 SPACE = "Ġ"  # the space in the vocabulary's characters
-LATIN_CODES = 0x250  # letters below are letters in every version of Unicode
-LATIN_END = chr(LATIN_CODES)
 
 
 class Tails(dict):
@@ -43,7 +41,7 @@ class WordCounts(dict):
         super().__init__()
         self.table = table
         split = table.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.bytes = {b: table.vocab[c] for i in range(1, LATIN_CODES) for b, c in zip(chr(i).encode(), "".join(p for p, _ in split(chr(i))), strict=True)}
+        self.bytes = {b: table.vocab[c] for i in range(1, ord(LATIN_END)) for b, c in zip(chr(i).encode(), "".join(p for p, _ in split(chr(i))), strict=True)}
         self.tails = Tails(self.count)
 
     def __missing__(self, word: str) -> int:
