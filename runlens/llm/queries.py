@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe_codec, exact_dedup, language_model, near_dedup, packing, secret_scan, token_counts, toxicity, warc
+from runlens.llm import bpe_codec, exact_dedup, language_model, near_dedup, packing, secret_scan, token_counts, toxicity, vector_search, warc
 from runlens.session import output_root
 
 # Environment variable with the folder of tokenizer files, the same on every machine.
@@ -98,3 +98,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % or more of their three-word shingles."""
     return near_dedup.mark_near_duplicates(_table(spark, folder, "documents"), size=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return vector_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
