@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.texts import cut_lineage, utf8
+from runlens.llm.texts import cut_lineage, keep_marked, utf8
 
 DIGEST_BYTES = 32
 NO_ID = np.iinfo(np.int64).min  # stands for a null id in the slots
@@ -199,3 +199,12 @@ def mark_duplicates(
         F.lower(F.hex("digest")).alias("text_sha256"),
         "known",
     )
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of equal texts, with all its columns.
+
+    The largest id stays; of copies of a whole row, and of rows without id, one.
+    """
+    marked = mark_duplicates(docs, id_col, text_col).withColumn("fingerprint", F.col("text_sha256"))
+    return keep_marked(docs, marked, F.sha2(utf8(text_col), 256), id_col)

@@ -6,7 +6,7 @@ agree in a coordinate with a probability equal to the Jaccard similarity of
 their sets.  Texts that agree in a whole band of coordinates meet in a bucket.
 
 Verification.  Texts with equal sets are one from the start.  In every bucket
-the member with the least key is compared with all others, on full sets.  Links
+one member, the likeliest original, is compared with all others, on full sets.  Links
 are drawn together into components; a bucket whose members are all in one is
 done.  The others go on without their tested members, with four times as many
 compared at once, until no untested pair across components is left.  So a group
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.texts import WORD_HASHES, cut_lineage, map_texts, mix, utf8, words_of
+from runlens.llm.texts import WORD_HASHES, cut_lineage, keep_marked, map_texts, mix, utf8, words_of
 
 # At a similarity of 0.8, all bands miss a pair once in 20,000, at 0.85 once in 2 million.
 BANDS, ROWS = 25, 5
@@ -99,6 +99,11 @@ def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame |
     ``members``: (bucket, key, size), ``sets``: (key, set).  Keys are linked if
     their sets share at least ``percent`` of their union.
     """
+    # Copies keep most of an original's band values, so the member with the most
+    # company in all its buckets is the likeliest to be similar to all others.
+    company = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    company = members.join(company, "bucket").groupBy("key").agg(F.sum("n").alias("company"))
+    members = members.join(company, "key")
     found: DataFrame | None = None
     links: DataFrame | None = None
     at_once = 1
@@ -112,7 +117,7 @@ def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame |
         if members.isEmpty():
             return found
         part = F.pmod(F.xxhash64("key", F.lit(at_once)), F.lit(at_once))
-        chosen = members.groupBy("bucket", part.alias("part")).agg(F.min(F.struct("key", "size", "component")).alias("p"))
+        chosen = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("company", "key", "size", "component")).alias("p"))
         chosen = cut_lineage(chosen.select("bucket", F.col("p.key").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component")))
         # Sets of too different sizes cannot be similar enough.
         alike = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
@@ -143,8 +148,8 @@ def mark_near_duplicates(
     shared shingles by the union of both sets.
 
     Returns, per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``
-    (smallest id that links lead to, the row's own included) and ``kept`` (the
-    row has that id).  Only the id and text columns are read.
+    (smallest id that links lead to, the row's own included), ``kept`` (the row has
+    that id) and ``text_hash``.  Only the id and text columns are read.
 
     * A text with fewer words than a shingle is one shingle.
     * Null, empty and blank texts have none and are linked with nothing.
@@ -185,5 +190,17 @@ def mark_near_duplicates(
         ids = ids.join(together, "component", "left").select("key", F.coalesce("component_id", "least_id").alias("least_id"))
     component = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
     return signed.join(ids, "key", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash"
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row of each component of near duplicates, with all its columns.
+
+    The smallest id stays; of copies of a whole row, and of rows without id that
+    have the same text, one.
+    """
+    marked = mark_near_duplicates(docs, size, percent, id_col, text_col).withColumn("fingerprint", F.col("text_hash"))
+    return keep_marked(docs, marked, F.xxhash64(utf8(text_col)), id_col)

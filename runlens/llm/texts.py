@@ -58,6 +58,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def keep_marked(docs: DataFrame, marked: DataFrame, fingerprint: Column, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` that ``marked`` keeps, with all their columns.
+
+    ``marked`` has ``doc_id``, ``fingerprint`` of the text and ``kept``;
+    ``fingerprint`` computes the same from ``docs``.  Of rows that agree in both,
+    one stays.
+    """
+    kept = marked.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_text")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint.alias("of_text"))
+    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("of_text") == F.col("kept_text"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "of_text"]).select("row.*")
+
+
 def words_of(text: bytes) -> list[bytes]:
     """Words of a text: runs without ASCII white space, A-Z in lower case.
 

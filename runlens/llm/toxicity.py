@@ -42,6 +42,7 @@ PATTERNS = (
 FLUSH = 300_000
 ROUNDS = 50
 THRESHOLD = 0.3
+NOTHING_LEARNT = -10.0  # intercept that makes all scores near 0
 
 
 def entries(text: str) -> set[str]:
@@ -233,55 +234,95 @@ def _bits(votes: list[int]) -> np.ndarray:
     return (np.array(votes, np.int64)[:, None] >> np.arange(LEXICON_VOTERS + len(PATTERNS))) & 1
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, held_out: Callable[[Column], Column], id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
-) -> DataFrame:
-    """Toxicity of every text between 0 and 1, learnt from labels that are not ``held_out``.
+@dataclass
+class Classifier:
+    """Lexicon entries with their weights; the last weight is the intercept."""
 
-    ``labels`` has ids and labels (1: toxic, 0: not); ``held_out`` makes
-    a condition of the id column.  At most about ``SAMPLE_ROWS`` labelled texts,
-    chosen by a hash of their ids, are used; the label model counts the votes on
-    all texts.  Scores depend on texts alone.
+    lexicon: list[str]
+    weights: list[float]
 
-    Returns, per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and
-    ``predicted`` (1 from a score of ``THRESHOLD``).  Only the id and text
-    columns are read.
+    def score(self, hits: str) -> Column:
+        """Probability of a text to be toxic, from its column of ``hits``."""
+        weights = F.lit(self.weights)
+        total = F.aggregate(hits, F.lit(self.weights[-1]), lambda total, i: total + F.get(weights, i))
+        return 1 / (1 + F.exp(-total))
 
-    A null or empty text gets the score of a text without lexicon entries.  Null
-    ids have no label and are not held out.  Null labels are passed over, as are
-    values other than 0 and 1.  Without any toxic label all scores are near 0.
-    """
-    rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
-    known = labels.filter(~held_out(F.col(id_col)) & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("doc_id"))
-    known = known.agg(F.max(F.col(label_col).cast("int")).alias("toxic"))
-    share = min(1.0, SAMPLE_ROWS / max(1, known.count()))
-    known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
+def train(rows: DataFrame, labels: DataFrame) -> tuple[Classifier, DataFrame]:
+    """Learn from ``rows`` (``doc_id``, binary ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
+
+    Returns the classifier and the hits and votes of all rows.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
+    known = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The sample has a bounded size.
     lexicon = learn_lexicon(one_of_copies(rows.join(F.broadcast(known), "doc_id").select("text", "toxic")))
     found = cut_lineage(find_hits(rows, lexicon))
     patterns = found.groupBy("votes").count().collect()
-    sample = found.join(F.broadcast(known), "doc_id").groupBy("hits", "votes").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")
-    ).collect()
-
+    sample = (
+        found.join(F.broadcast(known), "doc_id")
+        .groupBy("hits", "votes")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic"))
+        .collect()
+    )
     labelled, toxic = Counter(), Counter()
     for row in sample:
         labelled[row["votes"]] += row["n"]
         toxic[row["votes"]] += row["toxic"]
-    weights = np.array([0.0] * len(lexicon) + [-10.0])
-    if sample and lexicon:
+    weights = np.array([0.0] * len(lexicon) + [NOTHING_LEARNT])
+    if lexicon:
         votes = [p["votes"] for p in patterns]
         counts = [[p["count"], labelled[p["votes"]], toxic[p["votes"]]] for p in patterns]
         model = fit_label_model(_bits(votes), *np.array(counts, float).T)
         posterior = model.posterior(_bits([row["votes"] for row in sample]))
         weights = fit_classifier([row["hits"] for row in sample], np.array([row["n"] for row in sample]), posterior, len(lexicon))
+    return Classifier(lexicon, [float(w) for w in weights]), found
+
+
+def _labels(labels: DataFrame, held_out: Callable[[Column], Column], id_col: str, label_col: str) -> DataFrame:
+    fit = ~F.coalesce(held_out(F.col(id_col)), F.lit(False)) & F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)
+    return labels.filter(fit).groupBy(F.col(id_col).alias("doc_id")).agg(F.max(F.col(label_col).cast("int")).alias("toxic"))
 
-    by_entry = F.lit([float(w) for w in weights])
-    total = F.aggregate("hits", F.lit(float(weights[-1])), lambda sum_, i: sum_ + F.get(by_entry, i))
-    score = 1 / (1 + F.exp(-total))
+
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, held_out: Callable[[Column], Column],
+    id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+) -> DataFrame:
+    """Toxicity of every text between 0 and 1, learnt from labels that are not ``held_out``.
+
+    ``labels`` has ids and labels (1: toxic, 0: not); ``held_out`` makes a
+    condition of the id column.  About ``SAMPLE_ROWS`` labelled texts at most,
+    chosen by a hash of their ids, are used; the label model counts the votes on
+    all texts.  Scores depend on texts alone.
+
+    Returns, per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and
+    ``predicted`` (1 from a score of ``THRESHOLD``).  Only the id and text
+    columns are read.
+
+    A null or empty text gets the score of a text without lexicon entries.  Null
+    ids have no label and are not held out.  Labels that are null or neither 0
+    nor 1 are passed over; of repeated ones, 1 counts.  If the sample has nothing
+    typical of toxic texts, all scores are near 0.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
+    classifier, found = train(rows, _labels(labels, held_out, id_col, label_col))
+    score = classifier.score("hits")
     return found.select(
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
         score.alias("score"),
         (score >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+) -> DataFrame:
+    """Rows whose text is not predicted to be toxic, with all their columns.
+
+    Learns and scores as ``score_toxicity`` does, from all labels.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
+    classifier, _ = train(rows, _labels(labels, lambda _: F.lit(False), id_col, label_col))
+    whole = docs.select(F.struct("*").alias("row"), utf8(text_col).alias("text"))
+    return find_hits(whole, classifier.lexicon).filter(classifier.score("hits") < THRESHOLD).select("row.*")

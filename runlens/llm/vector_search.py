@@ -28,7 +28,7 @@ SAMPLE_ROWS = 4_096  # rows that pivots and first scores come from
 GROUP_ROWS = 512  # vectors in a group of data, about
 QUERIES = 256  # queries in a group, about
 LEAF = 64
-FAN_OUT = 8
+FAN_OUT = 32  # centres at most below a node; rows that need more are searched as one
 SLACK = 1e-9  # relative; bounds are computed in floating point
 
 
@@ -69,9 +69,9 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray, centre: np.ndarray) -> Nod
         while far.max() > node.radius / 2 and len(centres) < FAN_OUT:
             centres.append(vectors[rows[far.argmax()]])
             far = np.minimum(far, np.linalg.norm(vectors[rows] - centres[-1], axis=1))
-        at = nearest(vectors[rows], np.array(centres))
-        parts = [(c, rows[at == i]) for i, c in enumerate(centres)]
-        if max(len(part) for _, part in parts) < len(rows):
+        if far.max() <= node.radius / 2:
+            at = nearest(vectors[rows], np.array(centres))
+            parts = [(c, rows[at == i]) for i, c in enumerate(centres)]
             node.children = [cover_tree(vectors, part, c) for c, part in parts if len(part)]
     return node
 
