@@ -98,3 +98,17 @@ def bool_true(c) -> Column:
 def active_or_null(c="is_active") -> Column:
     """Seat rule: a user with a NULL active flag still holds a seat."""
     return F.coalesce(col(c), F.lit(True))
+
+
+def well_formed(text: str | None) -> str | None:
+    """``text`` with every unpaired surrogate replaced by U+FFFD.
+
+    Escapes in valid JSON can name half a character, which no encoding stores.
+    """
+    if text is None:
+        return None
+    try:
+        text.encode("utf-8")
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
