@@ -112,37 +112,41 @@ def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float], by: li
     """Exact percentiles of ``value`` per ``by`` group, linearly interpolated
     between the values at 1-based positions floor and ceil of 1 + p (n - 1).
 
-    Distributed: values are ranked with ``rank_within`` (a range-partitioned
-    sort), then only the few rows at the needed positions are joined back, so
-    no group's values are ever gathered in one task.  Returns one row per group
-    with ``n`` and one column per entry of ``probs``; NULL where n = 0.
+    Distributed: equal values are counted first, so a value that most rows have
+    is one row.  The distinct values are sorted over many tasks; each task's
+    total gives the positions its values start from, and only the values at the
+    needed positions are kept.  Returns one row per group with ``n`` and one
+    column per entry of ``probs``; NULL where n = 0.
     """
     by = by or []
-    vals = df.select(*by, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = rank_within(vals, by, [F.asc("_v")], "_r")
-    counts = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    picks = []
+    ensure_checkpoint_dir(df.sparkSession)
+    counted = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = counted.orderBy(*by, "_v").withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    slices = ordered.groupBy(*by, "_pid").agg(F.sum("_c").alias("_slice"))
+    before = Window.partitionBy(*by, F.lit(0)).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_off", F.coalesce(F.sum("_slice").over(before), F.lit(0)))
+    totals = slices.groupBy(*by).agg(F.coalesce(F.sum("_slice"), F.lit(0)).cast("long").alias("n"))
+
+    def matched(left: DataFrame, right: DataFrame, how: str = "inner", extra: tuple[str, ...] = ()) -> DataFrame:
+        """Join on the groups, null-safe, and on ``extra``; without groups one side has one row."""
+        names = [*by, *extra]
+        renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in names}).withColumn("_one", F.lit(1))
+        same = F.lit(1) == F.col("_one")
+        for k in names:
+            same = same & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        return left.join(renamed, same, how).drop("_one", *[f"_r_{k}" for k in names])
+
+    running = Window.partitionBy(*by, "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matched(ordered.withColumn("_upto", F.sum("_c").over(running)), slices, extra=("_pid",))
+    placed = matched(placed.withColumn("_upto", F.col("_upto") + F.col("_off")), F.broadcast(totals) if not by else totals)
+    aggregates = []
     for name, p in probs.items():
         pos = F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
-        picks.append(
-            counts.select(
-                *by,
-                F.lit(name).alias("_name"),
-                F.floor(pos).cast("long").alias("_lo"),
-                F.ceil(pos).cast("long").alias("_hi"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
-        )
-    wanted = picks[0]
-    for extra in picks[1:]:
-        wanted = wanted.unionByName(extra)
-    lo = ranked.select(*by, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = ranked.select(*by, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
-    vals_at = wanted.join(lo, [*by, "_lo"]).join(hi, [*by, "_hi"]).select(
-        *by, "_name", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_p")
-    )
-    pivoted = vals_at.groupBy(*by).pivot("_name", list(probs)).agg(F.first("_p"))
-    if by:
-        return counts.join(pivoted, by, "left")
-    # Without groups both sides are single-row aggregates, matched on a constant.
-    return counts.withColumn("_k", F.lit(1)).join(pivoted.withColumn("_k", F.lit(1)), "_k", "left").drop("_k")
+
+        def at(position: Column) -> Column:
+            here = (F.col("_upto") - F.col("_c") < position) & (position <= F.col("_upto"))
+            return F.max(F.when(here, F.col("_v")))
+
+        low, high = at(F.floor(pos)), at(F.ceil(pos))
+        aggregates.append((low + (high - low) * F.max(pos - F.floor(pos))).alias(name))
+    return matched(totals, placed.groupBy(*by).agg(*aggregates), "left")

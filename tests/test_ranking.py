@@ -69,3 +69,11 @@ def test_broadcast_only_below_the_row_bound(spark):
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" not in refused._jdf.queryExecution().analyzed().toString().lower()
     assert big.join(hinted, "k").count() == big.join(refused, "k").count() == 100
+
+
+def test_percentiles_with_one_value_in_most_rows(spark):
+    values = [1.0] * 5000 + [float(i) for i in range(2, 300)]
+    df = spark.createDataFrame([(v,) for v in values], "d double").repartition(7)
+    got = exact_percentiles(df, "d", {"p50": 0.5, "p95": 0.95, "p99": 0.99}).first()
+    assert got.n == len(values)
+    assert [got.p50, got.p95, got.p99] == [_percentile(values, p) for p in (0.5, 0.95, 0.99)]
