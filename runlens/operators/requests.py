@@ -402,7 +402,7 @@ TRANSITIONS = {
 }
 
 LIFECYCLE_OUT = (
-    "seq long, billing_id string, command string, accepted boolean, reason string, status string, "
+    "seq long, place int, billing_id string, command string, accepted boolean, reason string, status string, "
     "plan_id string, billing_cycle string, trial_ends_at timestamp, cancel_at_period_end boolean, "
     "current_period_end timestamp"
 )
@@ -410,7 +410,7 @@ LIFECYCLE_OUT = (
 
 def _fold_lifecycle(rows: pd.DataFrame) -> pd.DataFrame:
     """Apply one subscription's commands in seq order to its state."""
-    rows = rows.sort_values("seq")
+    rows = rows.sort_values(["seq", "place"])
     first = rows.iloc[0]
     state = {
         "status": first["b_status"],
@@ -477,33 +477,58 @@ def _fold_lifecycle(rows: pd.DataFrame) -> pd.DataFrame:
                 state["cancel_at_period_end"] = False
         else:
             reason = "unknown_command"
-        out.append({"seq": r["seq"], "billing_id": r["target_id"], "command": cmd, "accepted": reason is None, "reason": reason, **state})
+        out.append({"seq": r["seq"], "place": r["place"], "billing_id": r["target_id"], "command": cmd, "accepted": reason is None, "reason": reason, **state})
     frame = pd.DataFrame(out)
     for c in ("trial_ends_at", "current_period_end"):
         frame[c] = pd.to_datetime(frame[c], utc=True)
     return frame
 
 
-def apply_lifecycle(requests: DataFrame, billing: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:
-    """Status, plan, cycle, trial, cancel and resume commands applied in seq
-    order under the lifecycle state machine; one output row per command with
-    the decision and the subscription's state after it."""
+COMMANDS = ("status", "plan_id", "billing_cycle", "trial_ends_at", "cancel", "resume")
+
+
+def _lifecycle_commands(requests: DataFrame, billing: DataFrame) -> DataFrame:
+    """One row per command of each request, with the subscription it is for.
+
+    The fields of a payload are separate commands, applied in the order of
+    ``COMMANDS``.  Without a target, cancel and resume are for all live
+    subscriptions of the tenant; ``refused`` tells why any other command has none.
+    """
     m = F.from_json(F.col("payload"), "map<string,string>")
-    command = (
-        F.when(F.map_contains_key(m, "status"), F.lit("status"))
-        .when(F.map_contains_key(m, "plan_id"), F.lit("plan_id"))
-        .when(F.map_contains_key(m, "billing_cycle"), F.lit("billing_cycle"))
-        .when(F.map_contains_key(m, "trial_ends_at"), F.lit("trial_ends_at"))
-        .when(F.map_contains_key(m, "cancel"), F.lit("cancel"))
-        .when(F.map_contains_key(m, "resume"), F.lit("resume"))
-        .otherwise(F.lit("unknown"))
+
+    def command(name: str) -> Column:
+        arg = F.coalesce(m["at_period_end"], F.lit("false")) if name == "cancel" else m[name]
+        return F.when(F.map_contains_key(m, name), F.struct(F.lit(name).alias("command"), arg.alias("arg")))
+
+    found = F.array_compact(F.array(*map(command, COMMANDS)))
+    unknown = F.array(F.struct(F.lit("unknown").alias("command"), F.lit(None).cast("string").alias("arg")))
+    found = F.when(F.size(found) > 0, found).otherwise(unknown)
+    rows = requests.select("seq", "target_id", "tenant_id", "requested_at", F.posexplode(found).alias("place", "_c"))
+    rows = rows.select("seq", "place", "target_id", "tenant_id", "requested_at", "_c.*")
+    aimed = rows.filter(F.col("target_id").isNotNull()).withColumn("refused", F.lit(None).cast("string"))
+    open_rows = rows.filter(F.col("target_id").isNull()).drop("target_id")
+    for_all = F.col("command").isin("cancel", "resume") & F.col("tenant_id").isNotNull()
+    live = billing.filter(is_live("status")).select(F.col("customer_id").alias("tenant_id"), F.col("id").alias("target_id"))
+    spread = open_rows.filter(for_all).join(live, "tenant_id", "left").withColumn(
+        "refused", F.when(F.col("target_id").isNull(), F.lit("no_live_subscription"))
     )
-    arg = (
-        F.when(command == "cancel", F.coalesce(m["at_period_end"], F.lit("false")))
-        .when(command == "unknown", F.lit(None).cast("string"))
-        .otherwise(m[command])
+    rest = open_rows.filter(~for_all).withColumns(
+        {"target_id": F.lit(None).cast("string"), "refused": F.lit("missing_target")}
     )
-    r = requests.filter(F.col("target_id").isNotNull()).select("seq", "target_id", "tenant_id", "requested_at", command.alias("command"), arg.alias("arg"))
+    return aimed.unionByName(spread).unionByName(rest)
+
+
+def apply_lifecycle(requests: DataFrame, billing: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:
+    """Status, plan, cycle, trial, cancel and resume commands applied in seq
+    order under the lifecycle state machine.
+
+    Every command of every request has a row with the decision and the
+    subscription's state after it.  One for a whole tenant has a row per live
+    subscription; one that no subscription can be found for is refused.
+    """
+    commands = _lifecycle_commands(requests, billing)
+    refused = commands.filter(F.col("refused").isNotNull())
+    r = commands.filter(F.col("refused").isNull()).drop("refused")
     r = r.withColumn("arg_ts", F.when(F.col("command") == "trial_ends_at", F.col("arg").try_cast("timestamp")))
     b = billing.select(
         F.col("id").alias("target_id"), F.col("customer_id").alias("_tenant"), F.col("status").alias("b_status"),
@@ -518,7 +543,7 @@ def apply_lifecycle(requests: DataFrame, billing: DataFrame, plans: DataFrame, u
         .join(p, "arg", "left")
         .join(used, "_tenant", "left")
         .select(
-            "seq", "target_id", "requested_at", "command", "arg", "arg_ts",
+            "seq", "place", "target_id", "requested_at", "command", "arg", "arg_ts",
             F.coalesce(F.col("b_exists"), F.lit(False)).alias("b_exists"),
             "b_status", "b_plan_id", "b_billing_cycle", "b_trial_ends_at", "b_cancel_at_period_end", "b_current_period_end",
             F.coalesce(F.col("plan_known"), F.lit(False)).alias("plan_known"),
@@ -527,4 +552,6 @@ def apply_lifecycle(requests: DataFrame, billing: DataFrame, plans: DataFrame, u
             F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"),
         )
     )
-    return j.groupBy("target_id").applyInPandas(_fold_lifecycle, LIFECYCLE_OUT)
+    steps = j.groupBy("target_id").applyInPandas(_fold_lifecycle, LIFECYCLE_OUT)
+    answers = refused.select("seq", "place", "command", F.lit(False).alias("accepted"), F.col("refused").alias("reason"))
+    return steps.unionByName(answers, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runlens.operators import audit as A
 from runlens.operators import requests as Q
 from runlens.plans.common import open_tables
-from runlens.sources.maintenance import uuid_from
+from runlens.sources.maintenance import add_months_overflow, uuid_from
 from runlens.sources.tables import append_new, write_snapshot, write_version
 
 
@@ -113,6 +113,9 @@ def change_plans(spark: SparkSession, source: str) -> DataFrame:
         F.col("_last.billing_cycle").alias("billing_cycle"),
         F.lit("active").alias("status"),
         F.col("_last.requested_at").alias("current_period_start"),
+        add_months_overflow(
+            F.col("_last.requested_at"), F.when(F.col("_last.billing_cycle") == "yearly", F.lit(12)).otherwise(F.lit(1))
+        ).alias("current_period_end"),
         F.col("_last.requested_at").alias("created_at"),
         F.col("_last.requested_at").alias("updated_at"),
         F.lit(False).alias("cancel_at_period_end"),
@@ -170,7 +173,7 @@ def apply_lifecycle(spark: SparkSession, source: str) -> DataFrame:
         Q.apply_lifecycle(_of(t, "lifecycle"), t.billing_subscriptions, t.plans, t.users), spark, "lifecycle_steps"
     )
     final = steps.filter(F.col("billing_id").isNotNull()).groupBy("billing_id").agg(
-        F.max_by(F.struct("status", "plan_id", "billing_cycle", "trial_ends_at", "cancel_at_period_end", "current_period_end"), "seq").alias("_s")
+        F.max_by(F.struct("status", "plan_id", "billing_cycle", "trial_ends_at", "cancel_at_period_end", "current_period_end"), F.struct("seq", "place")).alias("_s")
     )
     billing = t.billing_subscriptions
     touched = F.col("_s").isNotNull()
@@ -185,7 +188,7 @@ def apply_lifecycle(spark: SparkSession, source: str) -> DataFrame:
     write_version(updated, spark, "billing_after_lifecycle")
     # History rows for accepted plan changes (with the plan before them) and
     # cancellations; the previous plan is the prior step's, else the stored one.
-    prior = F.lag("plan_id").over(Window.partitionBy("billing_id").orderBy("seq"))
+    prior = F.lag("plan_id").over(Window.partitionBy("billing_id").orderBy("seq", "place"))
     history = (
         steps.filter(F.col("billing_id").isNotNull())
         .join(billing.select(F.col("id").alias("billing_id"), F.col("plan_id").alias("_stored_plan")), "billing_id")
@@ -193,7 +196,7 @@ def apply_lifecycle(spark: SparkSession, source: str) -> DataFrame:
         .filter(F.col("accepted") & F.col("command").isin("plan_id", "cancel"))
         .join(_of(t, "lifecycle").select("seq", "requested_at"), "seq")
         .select(
-            uuid_from(F.col("seq").cast("string"), "lifecycle-history").alias("id"),
+            uuid_from(F.concat_ws(":", "seq", "place", "billing_id"), "lifecycle-history").alias("id"),
             F.col("billing_id").alias("subscription_id"),
             F.lit(None).cast("string").alias("actor_user_id"),
             F.when(F.col("command") == "plan_id", F.col("_before")).alias("from_plan_id"),

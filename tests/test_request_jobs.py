@@ -1,10 +1,11 @@
 """Bulk request decisions compared with a one-request-at-a-time model."""
 
+import datetime as dt
 import json
-import re
 
 import pytest
 
+from runlens.operators import requests as Q
 from runlens.plans import request_jobs as P
 from tests.oracle import duckdb_rows
 
@@ -188,13 +189,45 @@ def test_review_role_changes(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_invites_and_lifecycle_run(spark, request, folder):
-    source = request.getfixturevalue(folder)
-    inv = P.process_invites(spark, source).collect()
+def test_invites_run(spark, request, folder):
+    inv = P.process_invites(spark, request.getfixturevalue(folder)).collect()
     assert inv and all((r.reason is None) == r.accepted for r in inv)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_every_lifecycle_request_is_answered(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    asked = {r["seq"]: payload(r) for r in rows(source, "SELECT seq, payload FROM admin_requests WHERE kind = 'lifecycle'")}
     steps = P.apply_lifecycle(spark, source).collect()
-    assert steps
-    for s in steps:
-        assert s.accepted == (s.reason is None)
-    assert not any(s.accepted and s.command == "status" and s.status not in ("trialing", "active", "past_due", "suspended", "cancelled") for s in steps)
-    assert re.match(r"^\d", str(len(steps)))
+    assert {s.seq for s in steps} == set(asked)
+    assert all(s.accepted == (s.reason is None) for s in steps)
+
+
+def test_lifecycle_commands_of_one_payload_and_of_a_tenant(spark):
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    requests = spark.createDataFrame(
+        [
+            (1, "t", "b1", '{"plan_id": "p", "billing_cycle": "yearly"}', at),
+            (2, "t", None, '{"cancel": true, "at_period_end": true}', at),
+            (3, "t", None, '{"status": "active"}', at),
+            (4, "other", None, '{"resume": true}', at),
+            (5, "t", "b1", "{}", at),
+        ],
+        "seq long, tenant_id string, target_id string, payload string, requested_at timestamp",
+    )
+    billing = spark.createDataFrame(
+        [(b, "t", "old", "monthly", s, None, at, at, False) for b, s in (("b1", "active"), ("b2", "active"), ("b3", "cancelled"))],
+        "id string, customer_id string, plan_id string, billing_cycle string, status string, trial_ends_at timestamp, "
+        "current_period_start timestamp, current_period_end timestamp, cancel_at_period_end boolean",
+    )
+    plans = spark.createDataFrame([("p", True, 0)], "id string, is_active boolean, max_users int")
+    users = spark.createDataFrame([], "id string, subscription_id string, is_active boolean")
+    got = {(s.seq, s.command, s.billing_id): s for s in Q.apply_lifecycle(requests, billing, plans, users).collect()}
+    assert {k: s.reason for k, s in got.items()} == {
+        (1, "plan_id", "b1"): None, (1, "billing_cycle", "b1"): None,
+        (2, "cancel", "b1"): None, (2, "cancel", "b2"): None,
+        (3, "status", None): "missing_target", (4, "resume", None): "no_live_subscription",
+        (5, "unknown", "b1"): "unknown_command",
+    }
+    last = got[2, "cancel", "b1"]
+    assert (last.plan_id, last.billing_cycle, last.cancel_at_period_end) == ("p", "yearly", True)
