@@ -369,9 +369,12 @@ def runs_in_periods(ex: DataFrame, periods: DataFrame) -> DataFrame:
     A range join: runs meet the periods of their own tenant (a handful per
     tenant), then the range test filters them in the same stage.  The period
     table is broadcast when its checked size allows, so the run table is not
-    shuffled for the join.
+    shuffled for the join.  Only runs between the earliest start and the latest
+    end of all periods are read.
     """
-    runs = distinct_runs(ex.select(*RUN_KEY, "started_at").filter(F.col("started_at").isNotNull()))
+    first, last = periods.agg(F.min("period_start"), F.max("period_end")).first()
+    within = (F.col("started_at") >= F.lit(first)) & (F.col("started_at") < F.lit(last))
+    runs = distinct_runs(ex.select(*RUN_KEY, "started_at").filter(within))
     p = sized_broadcast(periods)
     j = runs.join(p, "tenant_id").filter(
         (F.col("started_at") >= F.col("period_start")) & (F.col("started_at") < F.col("period_end"))

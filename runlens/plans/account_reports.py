@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators import access as U
 from runlens.operators import billing as B
@@ -197,7 +198,10 @@ def meter_usage(spark: SparkSession, source: str) -> DataFrame:
     t = open_tables(spark, source)
     usage = B.meter_usage(t.billing_subscriptions, t.executions, t.workflows)
     stored = upsert(usage, spark, "subscription_usage", ["subscription_id", "period_start", "period_end"])
-    return stored.join(usage.select("subscription_id", "period_start", "period_end"), ["subscription_id", "period_start", "period_end"], "left_semi")
+    current = t.billing_subscriptions.select(
+        F.col("id").alias("subscription_id"), F.col("current_period_start").alias("period_start"), F.col("current_period_end").alias("period_end")
+    )
+    return stored.join(current, current.columns, "left_semi")
 
 
 _RUNS_IN_PERIOD = """
