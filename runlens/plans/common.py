@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,8 @@ def open_tables(spark: SparkSession, source: str) -> Tables:
     """Pin session settings and return the lazy table accessor for ``source``."""
     configure(spark)
     return Tables(spark, source)
+
+
+def source_table(name: str, source: str) -> str:
+    """Name of a stored table that gathers the exports of one source folder."""
+    return f"{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"

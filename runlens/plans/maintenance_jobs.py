@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.plans.common import AS_OF, AS_OF_SQL, open_tables
+from runlens.plans.common import AS_OF, AS_OF_SQL, open_tables, source_table
 from runlens.sources import maintenance as M
-from runlens.sources.tables import append_new, read_latest, write_snapshot, write_version
+from runlens.sources.tables import append_new, read_written, write_snapshot, write_version
 
 INTEGRITY_TABLES = [
     "executions", "workflows", "tenants", "plans", "users", "billing_subscriptions",
@@ -161,18 +161,14 @@ FROM d
 
 
 def backfill_subscriptions(spark: SparkSession, source: str) -> DataFrame:
-    """FREE subscriptions for tenants without a live one, appended to the
-    billing table; a rerun appends nothing."""
+    """FREE subscriptions for tenants without a live one.
+
+    The written table is the current billing rows and these; a tenant that has
+    subscribed since an earlier run loses its backfilled row again."""
     t = open_tables(spark, source)
-    rows = write_snapshot(
-        M.backfill_subscriptions(t.tenants, t.billing_subscriptions, t.plans, AS_OF), spark, "billing_backfill_batch"
-    )
-    current = read_latest(spark, "billing_subscriptions", t.billing_subscriptions.schema)
-    if current is None:
-        current = t.billing_subscriptions
-    fresh = M.backfill_subscriptions(t.tenants, current, t.plans, AS_OF)
-    if not fresh.isEmpty():
-        write_version(current.unionByName(fresh, allowMissingColumns=True), spark, "billing_subscriptions")
+    billing = t.billing_subscriptions
+    rows = write_snapshot(M.backfill_subscriptions(t.tenants, billing, t.plans, AS_OF), spark, "billing_backfill_batch")
+    write_version(billing.unionByName(rows, allowMissingColumns=True), spark, "billing_subscriptions")
     return rows
 
 
@@ -214,12 +210,14 @@ def ingest_executions(spark: SparkSession, source: str) -> DataFrame:
     Re-deliveries collapse; runs without a workflow go to the quarantine table
     once; clean runs are appended, partitioned by start date, only when their
     key is new, so reruns and overlapping exports leave the table unchanged.
+    Returns the stored table, which holds all exports of this source so far.
     """
     t = open_tables(spark, source)
     runs, quarantine = M.clean_runs(t.executions)
-    append_new(quarantine, spark, "runs_quarantine", ["tenant_id", "id"])
-    append_new(runs, spark, "runs", ["tenant_id", "id"], partition_by=["run_date"])
-    return runs
+    name = source_table("runs", source)
+    append_new(quarantine, spark, f"{name}_quarantine", ["tenant_id", "id"])
+    append_new(runs, spark, name, ["tenant_id", "id"], partition_by=["run_date"])
+    return read_written(spark, name, runs.schema)
 
 
 INGEST_EXECUTIONS_SQL = """

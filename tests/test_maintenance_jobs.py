@@ -33,13 +33,40 @@ def test_backfill_subscriptions(spark, request, folder):
 
 
 def test_ingest_executions_rerun_leaves_table_unchanged(spark, sf001):
+    from runlens.plans.common import source_table
     from runlens.session import table_path
 
     n = P.ingest_executions(spark, sf001).count()
-    stored = spark.read.parquet(table_path(spark, "runs"))
-    before = stored.count()
-    P.ingest_executions(spark, sf001).count()
-    assert spark.read.parquet(table_path(spark, "runs")).count() == before >= n
+    path = table_path(spark, source_table("runs", sf001))
+    assert spark.read.parquet(path).count() == n
+    assert P.ingest_executions(spark, sf001).count() == n == spark.read.parquet(path).count()
+
+
+def test_changed_exports_reach_the_written_tables(spark, sf001, tmp_path):
+    """A second export of the same folder with new runs and a new subscription."""
+    from runlens.plans.common import source_table
+    from runlens.session import table_path
+
+    source = str(tmp_path)
+    runs = spark.read.parquet(f"{sf001}/executions.parquet")
+    billing = spark.read.parquet(f"{sf001}/billing_subscriptions.parquet")
+    for name in ("tenants", "plans"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    runs.filter("id % 2 = 0").write.parquet(f"{source}/executions.parquet")
+    billing.write.parquet(f"{source}/billing_subscriptions.parquet")
+    half = P.ingest_executions(spark, source).count()
+    free = P.backfill_subscriptions(spark, source).orderBy("customer_id").first()
+
+    runs.filter("id % 2 = 1").write.mode("overwrite").parquet(f"{source}/executions.parquet")
+    bought = billing.limit(1).withColumns(
+        {"id": F.lit("bought"), "customer_id": F.lit(free.customer_id), "status": F.lit("active")}
+    )
+    billing.union(bought.select(*billing.columns)).write.mode("overwrite").parquet(f"{source}/billing_subscriptions.parquet")
+    whole = P.ingest_executions(spark, source).count()
+    assert whole == spark.read.parquet(table_path(spark, source_table("runs", source))).count() > half
+    P.backfill_subscriptions(spark, source)
+    stored = read_latest(spark, "billing_subscriptions").filter(F.col("customer_id") == free.customer_id)
+    assert stored.filter("status = 'active'").select("id").collect() == [("bought",)]
 
 
 def _patch_model(users, requests, kind, fields, null_keeps, dedupe_retries):
