@@ -42,7 +42,7 @@ from runlens.session import ensure_checkpoint_dir
 END = np.uint64(1)  # ends every text and precedes its first word
 BYTES_PER_SHARD = 32 << 20  # of text
 LEAST_SHARDS = 48
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 3_000_000
 ADDED = 0.1  # count added to every word in the baseline score
 WORD_COUNTS = ["count", "befores", "once", "twice", "more"]
 
@@ -201,15 +201,22 @@ def store_pairs(pairs: DataFrame, folder: str, shards: int) -> DataFrame:
 
 
 def store_words(words: DataFrame, folder: str) -> DataFrame:
-    """Add up the counts of each word and store them by shard."""
+    """Add up the counts of each word and store them by shard.
+
+    Returns ``shard``, ``stored`` and ``sizes`` of every file, those of the pairs
+    (shard -1) too, so that one job makes both kinds.
+    """
 
     def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        if pdf["shard"].iloc[0] < 0:
+            return pdf[["shard", "stored", "sizes"]]
         keys, *counts = _sums(_spread(_array(pdf["words"], "<u8")), *(_array(pdf[n], "<u4").astype(np.int64) for n in WORD_COUNTS))
         name = _store(folder, [keys, *(c.astype("<u4") for c in counts)])
         sizes = [*_counts_of_counts(counts[1]), int(counts[0].sum()), len(keys), int(counts[1].sum())]
-        return pd.DataFrame({"stored": [f"{int(pdf['shard'].iloc[0])} {name}"], "sizes": [sizes]})
+        shard = int(pdf["shard"].iloc[0])
+        return pd.DataFrame({"shard": [shard], "stored": [f"{shard} {name}"], "sizes": [sizes]})
 
-    return words.groupBy("shard").applyInPandas(add_up, "stored string, sizes array<long>")
+    return words.groupBy("shard").applyInPandas(add_up, "shard int, stored string, sizes array<long>")
 
 
 def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
@@ -247,9 +254,8 @@ def train(texts: DataFrame, folder: str) -> Model:
     """Count a model over a binary column of texts and store it in a new folder."""
     size = texts.agg(F.sum(F.octet_length(F.col(texts.columns[0])))).first()[0] or 0
     shards = max(LEAST_SHARDS, -(-size // BYTES_PER_SHARD))
-    counted = cut_lineage(store_pairs(count_pairs(texts, shards), folder, shards))
-    pairs = counted.filter("stored IS NOT NULL").select("stored", "sizes").collect()
-    words = store_words(counted.filter("stored IS NULL"), folder).collect()
+    files = store_words(store_pairs(count_pairs(texts, shards), folder, shards), folder).collect()
+    pairs, words = [f for f in files if f["shard"] < 0], [f for f in files if f["shard"] >= 0]
 
     def total(rows: list, n: int) -> tuple[int, ...]:
         return tuple(sum(row["sizes"][i] for row in rows) for i in range(n))
