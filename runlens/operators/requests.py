@@ -20,6 +20,8 @@ subscription's commands only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,86 +173,124 @@ def clamp_hours(h: Column) -> Column:
     return F.least(F.greatest(n, F.lit(1.0)), F.lit(168.0))
 
 
+INVITES_OUT = (
+    "seq long, kind string, tenant_id string, email string, token string, expires_at timestamp, accepted boolean, "
+    "reason string, role string, name string, actor_user_id string, requested_at timestamp"
+)
+
+
+def _decide_invites(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decide requests that come ordered by tenant and seq, with the stored invites first."""
+    tenant, invites, taken, pending, joined = None, {}, set(), set(), 0
+    for batch in batches:
+        out = []
+        for r in batch.itertuples(index=False):
+            if r.tenant_id != tenant:
+                tenant, invites, taken, pending, joined = r.tenant_id, {}, set(), set(), 0
+            if r.kind == "stored":
+                invites[r.token] = {"email": r.email, "role": r.role, "expires_at": r.expires_at, "used": r.used}
+                continue
+            full = r.seats_used + joined >= r.seats_allowed
+            invite = {"email": r.email, "role": r.role, "expires_at": r.expires_at, "used": False}
+            if r.kind == "invite_create":
+                reason = r.refused
+                if reason is None and (r.email is None or r.email_exists or r.email in taken or r.email in pending):
+                    reason = "duplicate_email"
+                if reason is None and r.role in PLATFORM_ROLES and not r.actor_is_super_admin:
+                    reason = "platform_role"
+                if reason is None and full:
+                    reason = "no_seat"
+                if reason is None and (r.token is None or r.token in invites):
+                    reason = "missing_token" if r.token is None else "repeated_token"
+                if reason is None:
+                    invites[r.token] = invite
+                    pending.add(r.email)
+            else:
+                invite = invites.get(r.token)
+                reason = None
+                if invite is None:
+                    reason, invite = "unknown_token", {"email": None, "role": None, "expires_at": None}
+                elif invite["used"]:
+                    reason = "already_accepted"
+                elif invite["expires_at"] <= r.requested_at:
+                    reason = "expired"
+                elif r.email_exists or invite["email"] in taken:
+                    reason = "duplicate_email"
+                elif full:
+                    reason = "no_seat"
+                else:
+                    invite["used"] = True
+                    taken.add(invite["email"])
+                    joined += 1
+            out.append(
+                (r.seq, r.kind, tenant, invite["email"], r.token, invite["expires_at"], reason is None, reason,
+                 invite["role"], r.name, r.actor_user_id, r.requested_at)
+            )
+        names = [field.split()[0] for field in INVITES_OUT.split(", ")]
+        frame = pd.DataFrame(out, columns=names)
+        frame["expires_at"] = pd.to_datetime(frame["expires_at"], utc=True)
+        yield frame
+
+
 def process_invites(
     requests: DataFrame, invites: DataFrame, users: DataFrame, tenants: DataFrame, billing: DataFrame, plans: DataFrame
 ) -> DataFrame:
     """Issue (``invite_create``) and redeem (``invite_accept``) invites in seq order.
 
-    Issue: retries, unknown tenants, addresses of existing users or of an
-    earlier issue in the batch, platform roles without a super-admin actor and
-    full tenants are refused; a pending invite holds no seat.  Lifetime is
-    1..168 hours (72 by default).  Redeem: the token must name an unaccepted
-    invite (stored or issued earlier in the batch) whose expiry is after the
-    request; the first redemption of a token wins; the address must be free
-    and the tenant must have a seat, counting earlier redemptions.
+    Issue: refused for retries, unknown tenants, actors who are neither admins of
+    the tenant nor super admins, addresses of the tenant's users or of an invite
+    issued before, platform roles without a super-admin actor, and full tenants.
+    A pending invite holds no seat.  Lifetime is 1..168 hours (72 by default).
+    Redeem: the token must name an invite that was issued, neither redeemed nor
+    expired; its address must be free and the tenant must have a seat.
+
+    Every decision counts for the later ones of its tenant.  Tenants are dealt
+    to tasks and read in order, row by row, with only one tenant's invites in
+    memory, so a tenant with very many requests takes long but fits.
     """
     seats = seat_usage(tenants, users, billing, plans).select("tenant_id", "seats_used", "seats_allowed")
-    existing = users.select(F.lower(js_trim("email")).alias("email")).distinct().withColumn("_exists", F.lit(True))
-    actors = users.select(F.col("id").alias("actor_user_id"), F.col("is_super_admin").alias("_actor_sa"))
-    known = tenants.select(F.col("id").alias("tenant_id"), F.lit(True).alias("_known"))
-
-    creates = requests.filter(F.col("kind") == "invite_create").select(
-        "seq", "tenant_id", "actor_user_id", "requested_at", "request_id",
-        F.lower(js_trim(_payload("email"))).alias("email"),
-        normalize_role(_payload("role")).alias("role"),
-        _payload("token").alias("token"),
-        clamp_hours(_payload("expires_in_hours")).alias("hours"),
-    )
-    creates = creates.withColumn("_retry", F.row_number().over(Window.partitionBy("request_id").orderBy("seq")) > 1)
-    c = creates.join(known, "tenant_id", "left").join(existing, "email", "left").join(actors, "actor_user_id", "left")
-    reaches = ~F.col("_retry") & F.coalesce(F.col("_known"), F.lit(False))
-    c = c.withColumn("_claim", F.when(reaches, F.row_number().over(Window.partitionBy("email", F.when(reaches, F.lit(1))).orderBy("seq"))))
-    c = c.join(seats, "tenant_id", "left")
-    c_reason = _first_reason(
-        (F.col("_retry"), "retry"),
-        (~F.coalesce(F.col("_known"), F.lit(False)), "unknown_tenant"),
-        (F.col("email").isNull() | F.coalesce(F.col("_exists"), F.lit(False)) | (F.col("_claim") > 1), "duplicate_email"),
-        (F.col("role").isin(*PLATFORM_ROLES) & ~bool_true("_actor_sa"), "platform_role"),
-        (F.col("seats_used") >= F.col("seats_allowed"), "no_seat"),
-        (F.col("token").isNull(), "missing_token"),
-    )
-    created = c.select(
-        "seq", F.lit("invite_create").alias("kind"), "tenant_id", "email", "token",
-        (F.col("requested_at") + F.make_dt_interval(secs=(F.col("hours") * 3600).cast("decimal(18,6)"))).alias("expires_at"),
-        c_reason.alias("reason"), "requested_at", "role", "actor_user_id", F.lit(None).cast("string").alias("name"),
-    )
-    issued = created.filter(F.col("reason").isNull()).select(
-        "token", F.col("tenant_id").alias("_inv_tenant"), F.col("email").alias("_inv_email"), F.col("role").alias("_inv_role"),
-        "expires_at", F.lit(None).cast("timestamp").alias("_accepted_at"), F.col("seq").alias("_issued_seq"),
+    existing = users.select(F.col("subscription_id").alias("tenant_id"), F.lower(js_trim("email")).alias("email")).distinct()
+    existing = existing.withColumn("email_exists", F.lit(True))
+    people = users.select(
+        F.col("id").alias("actor_user_id"), F.col("subscription_id").alias("_of"), bool_true("is_super_admin").alias("actor_is_super_admin"),
+        role_rank(effective_role(normalize_role("role"), F.col("is_super_admin"))).alias("_rank"),
     )
+    known = tenants.select(F.col("id").alias("tenant_id"), F.lit(True).alias("_known"))
     stored = invites.select(
-        "token", F.col("customer_id").alias("_inv_tenant"), F.lower(js_trim("email")).alias("_inv_email"),
-        normalize_role(F.col("role")).alias("_inv_role"),
-        "expires_at", F.col("accepted_at").alias("_accepted_at"), F.lit(-1).cast("long").alias("_issued_seq"),
-    )
-    pool = stored.unionByName(issued)
-
-    accepts = requests.filter(F.col("kind") == "invite_accept").select(
-        "seq", "requested_at", "request_id", _payload("token").alias("token"), js_trim(_payload("name")).alias("name"),
+        F.lit(-1).cast("long").alias("seq"), F.lit("stored").alias("kind"), F.col("customer_id").alias("tenant_id"), "token",
+        F.lower(js_trim("email")).alias("email"), normalize_role(F.col("role")).alias("role"), "expires_at",
+        F.col("accepted_at").isNotNull().alias("used"),
     )
-    a = accepts.join(pool, "token", "left").join(existing.withColumnRenamed("email", "_inv_email"), "_inv_email", "left")
-    valid_token = F.col("_inv_tenant").isNotNull() & (F.col("_issued_seq") < F.col("seq"))
-    first_use = F.row_number().over(Window.partitionBy("token", F.when(valid_token & F.col("_accepted_at").isNull() & (F.col("expires_at") > F.col("requested_at")), F.lit(1))).orderBy("seq"))
-    a = a.withColumn("_use", first_use)
-    pre = _first_reason(
-        (~valid_token, "unknown_token"),
-        (F.col("_accepted_at").isNotNull() | (F.col("_use") > 1), "already_accepted"),
-        (F.col("expires_at") <= F.col("requested_at"), "expired"),
-        (F.coalesce(F.col("_exists"), F.lit(False)), "duplicate_email"),
+    hours = clamp_hours(_payload("expires_in_hours"))
+    creates = requests.filter(F.col("kind") == "invite_create").withColumn("_retry", _retry_flag(requests)).select(
+        "seq", "kind", "tenant_id", _payload("token").alias("token"), F.lower(js_trim(_payload("email"))).alias("email"),
+        normalize_role(_payload("role")).alias("role"), "actor_user_id", "requested_at", "_retry",
+        (F.col("requested_at") + F.make_dt_interval(secs=(hours * 3600).cast("decimal(18,6)"))).alias("expires_at"),
     )
-    a = a.withColumn("_pre", pre).withColumnRenamed("_inv_tenant", "tenant_id").join(seats, "tenant_id", "left")
-    a = a.join(_seat_ranks(a), "seq", "left")
-    a_reason = F.coalesce(F.col("_pre"), F.when(F.col("seats_used") + F.col("_k") > F.col("seats_allowed"), F.lit("no_seat")))
-    accepted = a.select(
-        "seq", F.lit("invite_accept").alias("kind"), "tenant_id", F.col("_inv_email").alias("email"), "token",
-        "expires_at", a_reason.alias("reason"), "requested_at", F.col("_inv_role").alias("role"),
-        F.lit(None).cast("string").alias("actor_user_id"), "name",
+    may_invite = F.col("actor_is_super_admin") | ((F.col("_rank") >= 2) & (F.col("_of") == F.col("tenant_id")))
+    creates = creates.join(known, "tenant_id", "left").join(people, "actor_user_id", "left").withColumn(
+        "refused",
+        _first_reason(
+            (F.col("_retry"), "retry"),
+            (F.col("_known").isNull(), "unknown_tenant"),
+            (~F.coalesce(may_invite, F.lit(False)), "actor_rank"),
+        ),
+    ).drop("_retry", "_known", "_of", "_rank")
+    # A token leads to its tenant and address; the earliest invite with it counts.
+    owners = stored.select("token", "seq", "tenant_id", "email").unionByName(creates.select("token", "seq", "tenant_id", "email"))
+    owners = owners.filter(F.col("token").isNotNull()).groupBy("token").agg(F.min_by(F.struct("tenant_id", "email"), "seq").alias("_o"))
+    accepts = requests.filter(F.col("kind") == "invite_accept").select(
+        "seq", "kind", _payload("token").alias("token"), js_trim(_payload("name")).alias("name"), "requested_at"
     )
-    out = created.unionByName(accepted)
-    return out.select(
-        "seq", "kind", "tenant_id", "email", "token", "expires_at",
-        F.col("reason").isNull().alias("accepted"), "reason", "role", "name", "actor_user_id", "requested_at",
+    accepts = accepts.join(owners, "token", "left").select("*", "_o.tenant_id", "_o.email").drop("_o")
+    rows = stored.unionByName(creates, allowMissingColumns=True).unionByName(accepts, allowMissingColumns=True)
+    rows = rows.join(existing, ["tenant_id", "email"], "left").join(seats, "tenant_id", "left").fillna(
+        {"email_exists": False, "actor_is_super_admin": False, "used": False, "seats_used": 0, "seats_allowed": 0}
     )
+    columns = ["tenant_id", "seq", "kind", "token", "email", "role", "expires_at", "used", "refused", "actor_is_super_admin",
+               "email_exists", "seats_used", "seats_allowed", "name", "actor_user_id", "requested_at"]
+    in_order = rows.select(*columns).repartition("tenant_id").sortWithinPartitions("tenant_id", "seq")
+    return in_order.mapInPandas(_decide_invites, INVITES_OUT)
 
 
 # ------------------------------------------------------------ plan changes

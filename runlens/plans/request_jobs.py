@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import audit as A
 from runlens.operators import requests as Q
+from runlens.plans.audit_reports import import_changes
 from runlens.plans.common import open_tables
 from runlens.sources.maintenance import add_months_overflow, uuid_from
 from runlens.sources.tables import append_new, write_snapshot, write_version
@@ -36,21 +37,7 @@ def admit_users(spark: SparkSession, source: str) -> DataFrame:
         spark, "user_import_decisions",
     )
     append_new(Q.admitted_user_rows(decisions), spark, "users_imported", ["id"])
-    audit = decisions.select(
-        F.concat_ws(":", F.lit("user_import"), F.col("seq").cast("string")).alias("id"),
-        F.col("tenant_id").alias("customer_id"),
-        F.col("actor_user_id").alias("user_id"),
-        F.lit("system").alias("source_type"),
-        F.lit(None).cast("string").alias("source_id"),
-        F.when(F.col("accepted"), F.lit("ADMIN_USER_CREATED")).otherwise(F.lit("ADMIN_USER_REJECTED")).alias("action"),
-        F.when(F.col("accepted"), F.lit("info")).otherwise(F.lit("warning")).alias("severity"),
-        F.lit(None).cast("string").alias("message"),
-        F.concat(F.lit("User import "), F.coalesce(F.col("email"), F.lit("")), F.lit(": "),
-                 F.coalesce(F.col("reason"), F.lit("accepted"))).alias("message_internal"),
-        F.when(F.col("accepted"), F.lit("A user was added to the workspace.")).otherwise(F.lit("A user could not be added.")).alias("message_user"),
-        F.to_json(F.struct("seq", "email", "reason")).alias("metadata"),
-        F.col("requested_at").alias("created_at"),
-    )
+    audit = A.audit_events(import_changes(decisions))
     append_new(A.ingest_activity(audit), spark, "activity_logs", ["id"])
     return decisions.select("seq", "tenant_id", "email", "name", "accepted", "reason")
 

@@ -231,3 +231,69 @@ def test_lifecycle_commands_of_one_payload_and_of_a_tenant(spark):
     }
     last = got[2, "cancel", "b1"]
     assert (last.plan_id, last.billing_cycle, last.cancel_at_period_end) == ("p", "yearly", True)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_invites_equal_one_request_at_a_time(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    used, allowed = seat_model(source)
+    users = {u["id"]: u for u in rows(source, "SELECT * FROM users")}
+    emails = {(u["subscription_id"], (u["email"] or "").strip(_WS).lower()) for u in users.values()}
+    tenants = {t["id"] for t in rows(source, "SELECT id FROM tenants")}
+    invites = {
+        i["token"]: [i["customer_id"], i["email"].strip(_WS).lower(), i["expires_at"], i["accepted_at"] is not None]
+        for i in rows(source, "SELECT * FROM user_invites")
+    }
+    seen, issued, want = set(), set(), {}
+    asked = rows(source, "SELECT * FROM admin_requests WHERE kind IN ('invite_create', 'invite_accept')")
+    for r in sorted(asked, key=lambda r: r["seq"]):
+        p, tenant, reason = payload(r), r["tenant_id"], None
+        if r["kind"] == "invite_create":
+            email = p["email"].strip(_WS).lower() if isinstance(p.get("email"), str) else None
+            actor = users.get(r["actor_user_id"])
+            sa = actor is not None and actor["is_super_admin"] is True
+            role = norm_role(p.get("role"))
+            if r["request_id"] in seen:
+                reason = "retry"
+            elif tenant not in tenants:
+                reason = "unknown_tenant"
+            elif not sa and (actor is None or actor["subscription_id"] != tenant or RANK[norm_role(actor["role"])] < 2):
+                reason = "actor_rank"
+            elif email is None or (tenant, email) in emails or (tenant, email) in issued:
+                reason = "duplicate_email"
+            elif role in PLATFORM and not sa:
+                reason = "platform_role"
+            elif used.get(tenant, 0) >= allowed[tenant]:
+                reason = "no_seat"
+            elif p.get("token") is None:
+                reason = "missing_token"
+            else:
+                hours = float(p.get("expires_in_hours") or 72) if not isinstance(p.get("expires_in_hours"), str) else None
+                if hours is None:
+                    try:
+                        hours = float(p["expires_in_hours"]) or 72
+                    except ValueError:
+                        hours = 72
+                ends = r["requested_at"] + dt.timedelta(hours=min(168, max(1, hours)))
+                invites[p["token"]] = [tenant, email, ends, False]
+                issued.add((tenant, email))
+            seen.add(r["request_id"])
+        else:
+            invite = invites.get(p.get("token"))
+            if invite is None:
+                reason = "unknown_token"
+            elif invite[3]:
+                reason = "already_accepted"
+            elif invite[2] <= r["requested_at"]:
+                reason = "expired"
+            elif tuple(invite[:2]) in emails:
+                reason = "duplicate_email"
+            elif used.get(invite[0], 0) >= allowed.get(invite[0], 0):
+                reason = "no_seat"
+            else:
+                invite[3] = True
+                emails.add(tuple(invite[:2]))
+                used[invite[0]] = used.get(invite[0], 0) + 1
+        want[r["seq"]] = reason
+    got = {r.seq: r.reason for r in P.process_invites(spark, source).collect()}
+    assert got == want
