@@ -86,6 +86,7 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
 
     def pack(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         before, tokens = (np.concatenate(x) for x in zip(*pairs, strict=True))
+        pairs.clear()  # the arrays are large
         hashes = mix(before, tokens)
         keys, at, counts = np.unique(hashes, return_index=True, return_counts=True)
         before, tokens = before[at], tokens[at]

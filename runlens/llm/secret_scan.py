@@ -82,8 +82,8 @@ class MarkovPair:
 def label_samples(texts: DataFrame) -> DataFrame:
     """Counts of character pairs in labelled strings of all texts (binary ``text``).
 
-    Secrets of a known form are the random samples, all else is ordinary.  Two
-    rows per task: ``label`` (1: random) and ``counts`` of pairs.
+    Secrets of a known form are the random samples.  All else is ordinary, but for
+    long strings that may be secrets themselves.  Two rows per task: ``label`` (1: random) and ``counts`` of pairs.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +94,8 @@ def label_samples(texts: DataFrame) -> DataFrame:
                 for text in batch.column(0).slice(start, SLICE_ROWS).to_pylist():
                     text = text.decode("utf-8", "replace")
                     known = _known(text)
-                    words[0].extend(_between(text, [(a, b) for a, _, b, _ in known]))
+                    rest = _between(text, [(a, b) for a, _, b, _ in known])
+                    words[0].extend(part for text in rest for part in CANDIDATE.split(text))
                     words[1].extend(secret for *_, secret in known)
                 for label in (0, 1):
                     counts[label] += np.bincount(pair_codes("\n".join(words[label])), minlength=counts.shape[1])
