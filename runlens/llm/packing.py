@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +34,18 @@ GROUP = 1 << 32  # above any sequence number within a group
 PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 
 
+def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """Ids of a byte-level vocabulary by the bytes of each token.
+
+    Such a vocabulary writes printable Latin-1 bytes as themselves and all others
+    as the characters from U+0100 on, in order.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+
+
 class TokenIds:
     """Token ids of texts as bytes (little-endian, 32 bits each), by word."""
 
@@ -39,6 +53,11 @@ class TokenIds:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        ranks = byte_ranks(self.tokenizer)
+        # The same merges in a library that is several times faster on long texts.
+        self.merges = tiktoken.Encoding("merges", pat_str=r" ?\p{L}+|.", mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
@@ -48,24 +67,38 @@ class TokenIds:
         split = [spaced_words(t) for t in texts]
         firsts = self._encode([words.pop(0) for words in split])
         found = [list(map(self.words.get, words)) for words in split]
-        open_texts = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({w for i in open_texts for w, ids in zip(split[i], found[i], strict=True) if ids is None})
-        for i in open_texts:
-            found[i] = map(self.words.__getitem__, split[i])
+        # Looking words up costs most, so only those not found are looked up again.
+        unknown = [(ids, words, at) for ids, words in zip(found, split, strict=True) for at, i in enumerate(ids) if i is None]
+        self._learn({words[at] for _, words, at in unknown})
+        for ids, words, at in unknown:
+            ids[at] = self.words[words[at]]
         return [first + b"".join(ids) for first, ids in zip(firsts, found, strict=True)]
 
     def _learn(self, new: set[str]) -> None:
         """Encode words with the space before them; letters and punctuation after them apart."""
         known = self.words
         stems = {w: stem for w in new if (stem := w.rstrip(".,")).isalpha() and max(stem) < LATIN_END}
-        whole = list((new - stems.keys()).union(stems.values()).difference(known))
-        known.update(zip(whole, self._encode([" " + w for w in whole]), strict=True))
+        rest = list(new - stems.keys())
+        known.update(zip(rest, self._encode([" " + w for w in rest]), strict=True))
+        known.update(self._encode_letters(list(set(stems.values()).difference(known))))
         for word, stem in stems.items():
             if tail := word[len(stem) :]:
                 if tail not in self.tails:
                     self.tails.update(zip([tail], self._encode([tail]), strict=True))
                 known[word] = known[stem] + self.tails[tail]
 
+    def _encode_letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode words of letters, each after a space, as one text and cut the ids at the spaces.
+
+        No token spans the start of a word, so the ids are those of each word alone.
+        """
+        ids = np.array(self.merges.encode_ordinary("".join([" " + w for w in words])), np.int64)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) + 1 for w in words])) + 1
+        data, start = ids.astype("<u4").tobytes(), 0
+        for word, end in zip(words, (4 * ends.astype(int)).tolist(), strict=True):
+            yield word, data[start:end]
+            start = end
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)]
