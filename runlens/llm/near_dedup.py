@@ -5,6 +5,10 @@ circularly by 1, 2, 3 ..., gives all the coordinates as least values.  Two texts
 agree in a coordinate with a probability equal to the Jaccard similarity of
 their sets.  Texts that agree in a whole band of coordinates meet in a bucket.
 
+Pruning.  Every set has a bitmap of its hashes.  Bits that one set has and another
+lacks stand for as many shingles at least that they do not share, so pairs that
+cannot be similar enough are dropped where they meet, before any set is fetched.
+
 Verification.  Texts with equal sets are one from the start.  In every bucket
 one member, the likeliest original, is compared with all others, on full sets.  Links
 are drawn together into components; a bucket whose members are all in one is
@@ -18,13 +22,14 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.texts import WORD_HASHES, cut_lineage, keep_marked, map_texts, mix, utf8, words_of
 
 # At a similarity of 0.8, all bands miss a pair once in 20,000, at 0.85 once in 2 million.
 BANDS, ROWS = 25, 5
+BITMAP_WORDS = 32  # of 64 bits; longer texts fill them up and are compared in full
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -70,6 +75,19 @@ def buckets(sets: list[np.ndarray]) -> list[list[int]]:
 
 
 
+def bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Which of the last bits of the hashes occur, as 64-bit words."""
+    bits = np.zeros(BITMAP_WORDS * 64, np.uint8)
+    bits[(hashes % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
+def _missing(a: str, b: str) -> Column:
+    """Bits of bitmap ``a`` that ``b`` lacks: so many shingles at least are not shared."""
+    counts = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(key, component) of every key in rows of ``a`` and ``b``; a component is its least key.
 
@@ -96,14 +114,14 @@ def components(links: DataFrame) -> DataFrame:
 def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
     """(key, component) of all keys with a link; None without any.
 
-    ``members``: (bucket, key, size), ``sets``: (key, set).  Keys are linked if
+    ``members``: (bucket, key, size), ``sets``: (key, set, bits).  Keys are linked if
     their sets share at least ``percent`` of their union.
     """
     # Copies keep most of an original's band values, so the member with the most
     # company in all its buckets is the likeliest to be similar to all others.
     company = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     company = members.join(company, "bucket").groupBy("key").agg(F.sum("n").alias("company"))
-    members = members.join(company, "key")
+    members = members.join(company, "key").join(sets.select("key", "bits"), "key")
     found: DataFrame | None = None
     links: DataFrame | None = None
     at_once = 1
@@ -117,10 +135,13 @@ def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame |
         if members.isEmpty():
             return found
         part = F.pmod(F.xxhash64("key", F.lit(at_once)), F.lit(at_once))
-        chosen = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("company", "key", "size", "component")).alias("p"))
-        chosen = cut_lineage(chosen.select("bucket", F.col("p.key").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component")))
-        # Sets of too different sizes cannot be similar enough.
-        alike = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
+        chosen = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("company", "key", "size", "component", "bits")).alias("p"))
+        chosen = cut_lineage(chosen.select("bucket", F.col("p.key").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component"), F.col("p.bits").alias("other_bits")))
+        # What two sets share, times (100 + percent), must reach this for them to be linked.
+        needed = (F.col("size") + F.col("other_size")) * percent
+        alike = F.least("size", "other_size") * (100 + percent) >= needed
+        alike &= (F.col("size") - _missing("bits", "other_bits")) * (100 + percent) >= needed
+        alike &= (F.col("other_size") - _missing("other_bits", "bits")) * (100 + percent) >= needed
         pairs = members.join(chosen, "bucket").filter((F.col("component") != F.col("other_component")) & alike)
         pairs = pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
         shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -179,7 +200,15 @@ def mark_near_duplicates(
     texts = texts.select("key", F.col("text.doc_id").alias("of_id"), F.col("text.text_hash").alias("text_hash"))
     same = rows["text_hash"].eqNullSafe(texts["text_hash"]) & rows["doc_id"].eqNullSafe(texts["of_id"])
     needed = rows.join(texts, same).select("key", "text")
-    sets = map_texts(needed, "set array<long>", lambda: lambda t: {"set": [shingles(x, size).astype(np.int64) for x in t]})
+
+    def make_sets():
+        def work(texts: list[bytes]) -> dict[str, list]:
+            found = [shingles(t, size) for t in texts]
+            return {"set": [s.astype(np.int64) for s in found], "bits": [bitmap(s) for s in found]}
+
+        return work
+
+    sets = map_texts(needed, "set array<long>, bits array<long>", make_sets)
     sets = cut_lineage(sets.dropDuplicates(["key"]))
 
     ids = signed.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("least_id"))
