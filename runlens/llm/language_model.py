@@ -1,23 +1,26 @@
-"""Perplexity scores by an interpolated modified Kneser-Ney bigram model.
+"""Perplexity scores by an interpolated modified Kneser-Ney trigram model.
 
 The model is counted by Spark over all training texts and stored as sorted
-arrays of 64-bit hashes with their counts, in files that workers map into
-memory: a lookup is a binary search that reads only the pages it touches, and
-all workers of a machine share them.
-
-Counting.  Each task counts the word pairs of its texts and sends them on as
-packed arrays, dealt to shards by the hash of the pair.  A pair is one entry per
-task however often it occurs, and frequent words spread over all shards.  The
-counts of single words (occurrences, different predecessors, followers by
-frequency) follow from the distinct pairs and are dealt by word in turn.
-
-Scoring.  Texts stay where they are read.  A pair v w has the probability
-
-    (c(v w) - D(c(v w))) / c(v)  +  mass(v) * p(w)
-
-with p(w) from the number of different words before w, discounted likewise and
-interpolated with an equal share for every known word and one unknown.  The
-discounts D for counts of 1, 2 and more follow from the counts of counts.
+arrays of hashes with their counts, in files that workers map into memory: a
+lookup is a binary search that reads only the pages it touches, and all workers
+of a machine share them.
+
+Counting.  Each task counts the triples u v w of neighbouring words in its texts
+and deals them to shards by the middle word v.  So a shard has all that follows
+its contexts u v and all that precedes its pairs v w.  Triples around a frequent
+word go to two shards instead, by u v and by v w, which spreads them evenly.  The
+counts of single words follow from the distinct pairs and are dealt by word in
+turn.
+
+Scoring.  Texts stay where they are read.  A triple u v w has the probability
+
+    (c(u v w) - D(c(u v w))) / c(u v)  +  mass(u v) * p(w | v)
+
+where p(w | v) is made likewise from the number of different words before v w,
+and p(w) from that before w, interpolated with an equal share for every known
+word and one unknown.  The first word of a text has only the start before it, so
+there p(w | v) is the result, and occurrences count instead of different words.
+The discounts D for counts of 1, 2 and more follow from the counts of counts.
 """
 
 from __future__ import annotations
@@ -40,20 +43,30 @@ from runlens.llm.texts import SLICE_ROWS, WORD_HASHES, cut_lineage, map_texts, m
 from runlens.session import ensure_checkpoint_dir
 
 END = np.uint64(1)  # ends every text and precedes its first word
-BYTES_PER_SHARD = 32 << 20  # of text
+BYTES_PER_SHARD = 16 << 20  # of text
 LEAST_SHARDS = 48
-TOKENS_AT_ONCE = 3_000_000
+TOKENS_AT_ONCE = 2_500_000
+WORD_BITS = np.uint64((1 << 48) - 1)  # of a word's hash; few enough to send, and of 100 million words only some 20 pairs agree
+SAMPLE_BYTES = 4 << 20  # of text, to find the frequent words
+BUCKET_BITS = 13
 ADDED = 0.1  # count added to every word in the baseline score
-WORD_COUNTS = ["count", "befores", "once", "twice", "more"]
+WORD_COUNTS = ["count", "befores", "follows", "once", "twice", "more"]
+# What a dealt triple counts for: its context and its pair, or one of them.
+BOTH, CONTEXT, PAIR = 0, 1, 2
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens of some texts, of the tokens before them, and where each text starts."""
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of some texts, and where each text starts."""
     hashed = [WORD_HASHES.of(words_of(t)) for t in texts]
     starts = np.cumsum([0] + [len(h) + 1 for h in hashed[:-1]])
-    tokens = np.concatenate([part for h in hashed for part in (h, [END])]).astype(np.uint64)
-    before = np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
-    return tokens, before, starts
+    return np.concatenate([part for h in hashed for part in (h & WORD_BITS, [END])]).astype(np.uint64), starts
+
+
+def _previous(tokens: np.ndarray, end: int = END) -> tuple[np.ndarray, np.ndarray]:
+    """The second last and the last token before each; both are the end at the start of a text."""
+    last = np.concatenate([[end], tokens[:-1]]).astype(tokens.dtype)
+    second = np.concatenate([[end], last[:-1]]).astype(tokens.dtype)
+    return np.where(last == end, last, second), last
 
 
 def _shards_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -73,52 +86,112 @@ def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], *(np.add.reduceat(v[order], first) if len(keys) else v for v in values)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the keys, and where each distinct one starts in it."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return order, np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+
+
 def _array(blobs, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(blobs), kind)
 
 
-def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
-    """Pairs of neighbouring tokens with their counts, as packed arrays.
+def _squeeze(rows: list[np.ndarray]) -> bytes:
+    """Compress arrays of equal length and small numbers, byte by byte of the numbers."""
+    planes = np.stack([(r >> r.dtype.type(8 * i)).astype(np.uint8) for r in rows for i in range(4)])
+    return len(rows[0]).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueeze(blob: bytes, rows: int) -> np.ndarray:
+    n = int.from_bytes(blob[:8], "little")
+    planes = np.frombuffer(pa.decompress(blob[8:], rows * n * 4, "zstd"), np.uint8).reshape(rows, 4, n)
+    out = planes[:, 0].astype(np.uint32)
+    for i in range(1, 4):
+        out |= planes[:, i].astype(np.uint32) << np.uint32(8 * i)
+    return out
+
+
+def _squeeze_words(words: np.ndarray) -> bytes:
+    """Compress sorted hashes as their differences."""
+    steps = np.diff(words, prepend=np.uint64(0))
+    return _squeeze([steps, steps >> np.uint64(32)])
+
+
+def _unsqueeze_words(blob: bytes) -> np.ndarray:
+    low, high = _unsqueeze(blob, 2).astype(np.uint64)
+    return np.cumsum(low | (high << np.uint64(32)), dtype=np.uint64)
+
+
+def frequent_words(texts: DataFrame, size: int, shards: int) -> np.ndarray:
+    """Hashes of words that alone would fill half a shard, and the end, in order.
 
-    A row has the pairs of one shard from some texts, ordered by first word:
-    ``firsts`` are its different first words and ``runs`` the pairs of each.
+    They only decide where triples go, so a sample of the texts will do.
     """
+    part = F.substring(F.col(texts.columns[0]), 1, 10_000)
+    sample = texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1))).select(part).collect()
+    tokens = _tokens([bytes(row[0]) for row in sample])[0] if sample else np.zeros(0, np.uint64)
+    words, counts = np.unique(tokens, return_counts=True)
+    return np.union1d(words[counts * 2 * shards > len(tokens)], np.array([END]))
 
-    def pack(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        before, tokens = (np.concatenate(x) for x in zip(*pairs, strict=True))
-        pairs.clear()  # the arrays are large
-        hashes = mix(before, tokens)
-        keys, at, counts = np.unique(hashes, return_index=True, return_counts=True)
-        before, tokens = before[at], tokens[at]
+
+def _places(middle: np.ndarray, pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Hashes that deal triples by their middle word, or by a pair where it is frequent."""
+    return np.where(np.isin(middle, frequent), pairs, _spread(middle))
+
+
+def count_triples(texts: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
+    """Triples of neighbouring tokens with their counts, compressed.
+
+    A row has the triples of one shard from some texts: ``words`` are the hashes
+    of its words in order, ``triples`` has the numbers of three words, the count and what
+    it counts for.
+    """
+
+    def pack(tokens: np.ndarray) -> pa.RecordBatch:
+        order, first = _distinct(tokens)
+        words, numbers = tokens[order[first]], np.empty(len(tokens), np.int32)
+        numbers[order] = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(first, append=len(order)))
+        u, v = _previous(tokens)
+        order, first = _distinct(mix(mix(u, v), tokens))
+        at, counts = order[first], np.diff(first, append=len(order))
+        del order, first  # the arrays are large
+        u, v, w = u[at], v[at], tokens[at]
+        triple = np.stack([x[at] for x in (*_previous(numbers, np.searchsorted(words, END)), numbers)])
+        del numbers
+        split = np.isin(v, frequent)
+        contexts, pairs = np.flatnonzero(split & (v != END)), np.flatnonzero(split)
+        whole = np.flatnonzero(~split)
+        at = np.concatenate([whole, contexts, pairs])
+        places = np.concatenate([_spread(v[whole]), mix(u[contexts], v[contexts]), mix(v[pairs], w[pairs])])
+        uses = np.repeat([BOTH, CONTEXT, PAIR], [len(whole), len(contexts), len(pairs)])
+        order = np.argsort(places)
+        cuts = np.searchsorted(_shards_of(places[order], shards), np.arange(1, shards))
         rows = []
-        for shard, part in enumerate(np.split(np.arange(len(keys)), np.searchsorted(_shards_of(keys, shards), np.arange(1, shards)))):
+        for shard, part in enumerate(np.split(order, cuts)):
             if len(part):
-                part = part[np.argsort(before[part], kind="stable")]
-                firsts, runs = np.unique(before[part], return_counts=True)
-                rows.append(
-                    {
-                        "shard": shard, "firsts": firsts.tobytes(), "runs": runs.astype("<u4").tobytes(),
-                        "seconds": tokens[part].tobytes(), "counts": counts[part].astype("<u4").tobytes(),
-                    }
-                )
+                of_shard = triple[:, at[part]]
+                used = np.zeros(len(words), bool)
+                used[of_shard] = True
+                number = np.cumsum(used) - 1
+                rows.append({"shard": shard, "words": _squeeze_words(words[used]), "triples": _squeeze([*number[of_shard], counts[at[part]], uses[part]])})
         return pa.RecordBatch.from_pylist(rows, kind)
 
-    kind = pa.schema([("shard", pa.int32()), *((n, pa.binary()) for n in ("firsts", "runs", "seconds", "counts"))])
+    kind = pa.schema([("shard", pa.int32()), ("words", pa.binary()), ("triples", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, size = [], 0
+        tokens, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
-                tokens, before, _ = _tokens(batch.column(0).slice(start, SLICE_ROWS).to_pylist())
-                pairs.append((before, tokens))
-                size += len(tokens)
+                tokens.append(_tokens(batch.column(0).slice(start, SLICE_ROWS).to_pylist())[0])
+                size += len(tokens[-1])
                 if size >= TOKENS_AT_ONCE:
-                    yield pack(pairs)
-                    pairs, size = [], 0
-        if pairs:
-            yield pack(pairs)
+                    yield pack(np.concatenate(tokens))
+                    tokens, size = [], 0
+        if tokens:
+            yield pack(np.concatenate(tokens))
 
-    return texts.mapInArrow(run, "shard int, firsts binary, runs binary, seconds binary, counts binary")
+    return texts.mapInArrow(run, "shard int, words binary, triples binary")
 
 
 @dataclass
@@ -164,55 +237,94 @@ def _counts_of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
 
-def store_pairs(pairs: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Add up the pairs of each shard and store them.
+def _table(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Arrays to find sorted hashes by: where each bucket starts, and 32 more bits of every hash."""
+    starts = np.searchsorted(keys >> np.uint64(64 - BUCKET_BITS), np.arange((1 << BUCKET_BITS) + 1, dtype=np.uint64))
+    return [starts.astype("<u4"), _rest(keys), *(v.astype("<u4") for v in values)]
+
+
+def _rest(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32 - BUCKET_BITS)).astype("<u4")
+
 
-    Most pairs occur once, so those are a list of hashes without counts.  Returns
-    rows with ``stored`` and ``ones`` to ``fours`` (pairs with such counts) for
-    the pair shards, and rows of counts by word, to be added up by word shard.
+def store_triples(triples: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Add up the triples of each shard and store them with their contexts and pairs.
+
+    Most triples and contexts occur once, so those are lists of hashes without
+    counts.  A pair with one word before it is stored only at the end of a text;
+    elsewhere it is known as a context.  Returns rows with ``stored`` and
+    ``sizes`` (triples, then pairs, with counts of one to four) for these shards,
+    and rows of counts by word, to be added up by word shard.
     """
 
     def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
-        firsts = np.repeat(_array(pdf["firsts"], "<u8"), _array(pdf["runs"], "<u4"))
-        seconds, counts = _array(pdf["seconds"], "<u8"), _array(pdf["counts"], "<u4").astype(np.int64)
-        hashes, at = mix(firsts, seconds), np.arange(len(firsts))
-        keys, counts, n = _sums(hashes, counts, np.ones_like(counts))
-        at = np.argsort(hashes, kind="stable")[np.cumsum(n) - n]
-        firsts, seconds = firsts[at], seconds[at]
-        once, twice = counts == 1, counts == 2
-        name = _store(folder, [keys[once], keys[~once], counts[~once].astype("<u4")])
-        none = np.zeros(len(keys), np.int64)
-        by_word = _sums(
-            np.concatenate([seconds, firsts]),
-            np.concatenate([counts, none]), np.concatenate([none + 1, none]),
-            np.concatenate([none, once]), np.concatenate([none, twice]), np.concatenate([none, counts > 2]),
-        )
+        shard = int(pdf["shard"].iloc[0])
+        parts = []
+        for words, blob in zip(pdf["words"], pdf["triples"], strict=True):
+            *numbers, counts, uses = _unsqueeze(blob, 5)
+            words = _unsqueeze_words(words)
+            parts.append((*(words[n] for n in numbers), counts, uses.astype(np.uint8)))
+        del pdf
+        u, v, w, counts, uses = (np.concatenate(x) for x in zip(*parts, strict=True))
+        parts.clear()  # the arrays are large
+        keys = mix(mix(u, v), w)
+        keys[uses == PAIR] ^= END  # apart from the same triple as a context's
+        order, first = _distinct(keys)
+        counts = np.add.reduceat(counts[order].astype(np.int64), first)
+        order = order[first]
+        keys = keys[order]
+        u, v, w, uses = u[order], v[order], w[order], uses[order]
+
+        own = uses != PAIR
+        tables, n = [], counts[own]
+        once = n == 1
+        tables += _table(keys[own][once]) + _table(keys[own][~once], n[~once])
+        sizes = _counts_of_counts(n)
+        contexts, total, *classes = _sums(mix(u[own], v[own]), n, *(x.astype(np.int64) for x in (once, n == 2, n > 2)))
+        once = total == 1
+        tables += _table(contexts[once]) + _table(contexts[~once], total[~once], *(c[~once] for c in classes))
+        del keys, u, contexts, classes, total
+
+        own = uses != CONTEXT
+        v, w, n = v[own], w[own], counts[own]
+        hashes = mix(v, w)
+        order, first = _distinct(hashes)
+        v, w, hashes = (x[order[first]] for x in (v, w, hashes))
+        n = np.add.reduceat(n[order], first) if len(first) else n
+        befores = np.where(v == END, n, np.diff(first, append=len(order)))
+        listed = (befores > 1) | (w == END)
+        name = _store(folder, tables + _table(hashes[listed], befores[listed]))
+        sizes += _counts_of_counts(befores)
+
+        none = np.zeros(len(v), np.int64)
+        of_last, of_first = [n, none + 1, none, none, none, none], [none, none, befores, befores == 1, befores == 2, befores > 2]
+        by_word = _sums(np.concatenate([w, v]), *(np.concatenate(x) for x in zip(of_last, of_first, strict=True)))
         order = np.argsort(_spread(by_word[0]))
         by_word = [x[order] for x in by_word]
         cuts = np.searchsorted(_shards_of(_spread(by_word[0]), shards), np.arange(1, shards))
-        rows = [{"shard": -1, "stored": f"{int(pdf['shard'].iloc[0])} {name}", "sizes": _counts_of_counts(counts)}]
-        for shard, part in enumerate(zip(*(np.split(x, cuts) for x in by_word), strict=True)):
-            if len(part[0]):
-                rows.append({"shard": shard, "words": part[0].tobytes()} | {n: x.astype("<u4").tobytes() for n, x in zip(WORD_COUNTS, part[1:], strict=True)})
-        columns = ["shard", "stored", "sizes", "words", *WORD_COUNTS]
+        rows = [{"shard": -1, "stored": f"{shard} {name}", "sizes": sizes}]
+        for to, (words, *values) in enumerate(zip(*(np.split(x, cuts) for x in by_word), strict=True)):
+            if len(words):
+                rows.append({"shard": to, "words": words.tobytes(), "counts": _squeeze(values)})
+        columns = ["shard", "stored", "sizes", "words", "counts"]
         return pd.DataFrame([dict.fromkeys(columns) | row for row in rows], dtype=object).astype({"shard": int})
 
-    blobs = ", ".join(f"{n} binary" for n in ("words", *WORD_COUNTS))
-    return pairs.groupBy("shard").applyInPandas(add_up, f"shard int, stored string, sizes array<long>, {blobs}")
+    return triples.groupBy("shard").applyInPandas(add_up, "shard int, stored string, sizes array<long>, words binary, counts binary")
 
 
 def store_words(words: DataFrame, folder: str) -> DataFrame:
     """Add up the counts of each word and store them by shard.
 
-    Returns ``shard``, ``stored`` and ``sizes`` of every file, those of the pairs
+    Returns ``shard``, ``stored`` and ``sizes`` of every file, those of the triples
     (shard -1) too, so that one job makes both kinds.
     """
 
     def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
         if pdf["shard"].iloc[0] < 0:
             return pdf[["shard", "stored", "sizes"]]
-        keys, *counts = _sums(_spread(_array(pdf["words"], "<u8")), *(_array(pdf[n], "<u4").astype(np.int64) for n in WORD_COUNTS))
-        name = _store(folder, [keys, *(c.astype("<u4") for c in counts)])
+        values = np.concatenate([_unsqueeze(blob, len(WORD_COUNTS)) for blob in pdf["counts"]], axis=1).astype(np.int64)
+        keys, *counts = _sums(_spread(_array(pdf["words"], "<u8")), *values)
+        name = _store(folder, _table(keys, *counts))
         sizes = [*_counts_of_counts(counts[1]), int(counts[0].sum()), len(keys), int(counts[1].sum())]
         shard = int(pdf["shard"].iloc[0])
         return pd.DataFrame({"shard": [shard], "stored": [f"{shard} {name}"], "sizes": [sizes]})
@@ -241,9 +353,10 @@ class Model:
 
     folder: str
     shards: int
-    pairs: tuple[str, ...]
+    frequent: tuple[int, ...]
+    triples: tuple[str, ...]
     words: tuple[str, ...]
-    pair_sizes: tuple[int, ...]
+    triple_sizes: tuple[int, ...]
     word_sizes: tuple[int, ...]
 
     @property
@@ -255,8 +368,9 @@ def train(texts: DataFrame, folder: str) -> Model:
     """Count a model over a binary column of texts and store it in a new folder."""
     size = texts.agg(F.sum(F.octet_length(F.col(texts.columns[0])))).first()[0] or 0
     shards = max(LEAST_SHARDS, -(-size // BYTES_PER_SHARD))
-    files = store_words(store_pairs(count_pairs(texts, shards), folder, shards), folder).collect()
-    pairs, words = [f for f in files if f["shard"] < 0], [f for f in files if f["shard"] >= 0]
+    frequent = frequent_words(texts, size, shards)
+    files = store_words(store_triples(count_triples(texts, shards, frequent), folder, shards), folder).collect()
+    triples, words = [f for f in files if f["shard"] < 0], [f for f in files if f["shard"] >= 0]
 
     def total(rows: list, n: int) -> tuple[int, ...]:
         return tuple(sum(row["sizes"][i] for row in rows) for i in range(n))
@@ -265,7 +379,17 @@ def train(texts: DataFrame, folder: str) -> Model:
         by_shard = dict(row["stored"].split(" ", 1) for row in rows)
         return tuple(by_shard.get(str(i), "") for i in range(shards))
 
-    return Model(folder, shards, names(pairs), names(words), total(pairs, 4), total(words, 7))
+    return Model(folder, shards, tuple(frequent.tolist()), names(triples), names(words), total(triples, 8), total(words, 7))
+
+
+def _interpolate(counts: np.ndarray, cuts: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Discounted shares of a context's total, and the rest of it by the lower order.
+
+    ``context`` has the total and how many counts in it are 1, 2 and more; where
+    the total is 0, the lower order is the result.
+    """
+    mass = (cuts[1:, None] * context[1:]).sum(axis=0)
+    return np.where(context[0] > 0, (counts - cuts[np.minimum(counts, 3)] + mass * lower) / np.maximum(context[0], 1), lower)
 
 
 class Mapped:
@@ -274,48 +398,71 @@ class Mapped:
     def __init__(self, model: Model):
         self.model = model
         self.open: dict[str, list[np.ndarray]] = {}
-        self.pair_discounts = discounts(*model.pair_sizes)
+        self.frequent = np.array(model.frequent, np.uint64)
+        self.triple_discounts = discounts(*model.triple_sizes[:4])
+        self.pair_discounts = discounts(*model.triple_sizes[4:])
         self.word_discounts = discounts(*model.word_sizes[:4])
 
-    def look_up(self, names: tuple[str, ...], hashes: np.ndarray, of: Callable[[list[np.ndarray], np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    def look_up(
+        self, names: tuple[str, ...], places: np.ndarray, hashes: np.ndarray,
+        of: Callable[[list[np.ndarray], np.ndarray], np.ndarray], width: int,
+    ) -> np.ndarray:
         """Values of hashes, found shard by shard; 0 where they do not occur."""
-        found = np.zeros((width, len(hashes)), np.int64)
-        unique, back = np.unique(hashes, return_inverse=True)
+        order, first = _distinct(hashes)
+        at, back = order[first], np.empty(len(order), np.int64)
+        back[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
+        unique = hashes[at]
         values = np.zeros((width, len(unique)), np.int64)
-        cuts = np.searchsorted(_shards_of(unique, self.model.shards), np.arange(self.model.shards + 1))
+        shards = _shards_of(places[at], self.model.shards)
+        order = np.argsort(shards, kind="stable")
+        cuts = np.searchsorted(shards[order], np.arange(self.model.shards + 1))
         for shard in np.flatnonzero(np.diff(cuts)):
             if name := names[shard]:
                 if name not in self.open:
                     self.open[name] = _map(self.model.folder, name)
-                part = slice(cuts[shard], cuts[shard + 1])
+                part = order[cuts[shard] : cuts[shard + 1]]
                 values[:, part] = of(self.open[name], unique[part])
-        found[:] = values[:, back]
-        return found
+        return values[:, back]
+
+    def triple_counts(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        context = mix(u, v)
+        return self.look_up(
+            self.model.triples, _places(v, context, self.frequent), mix(context, w),
+            lambda a, h: _find(a[:2], h) + _find(a[2:5], h), 1,
+        )[0]
+
+    def contexts(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        """Occurrences of pairs as contexts, and how many words follow them once, twice and more often."""
+        context = mix(u, v)
 
-    def pair_counts(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         def of(arrays: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
-            once, more, counts = arrays
-            return _find(once, [np.ones(1, np.int64)], hashes) + _find(more, [counts], hashes)
+            return _find(arrays[5:7], hashes) * np.array([[1], [1], [0], [0]]) + _find(arrays[7:13], hashes)
+
+        return self.look_up(self.model.triples, _places(v, context, self.frequent), context, of, 4)
 
-        return self.look_up(self.model.pairs, mix(before, tokens), of, 1)[0]
+    def pair_counts(self, v: np.ndarray, w: np.ndarray) -> np.ndarray:
+        """Different words before pairs, where that is stored."""
+        pair = mix(v, w)
+        return self.look_up(self.model.triples, _places(v, pair, self.frequent), pair, lambda a, h: _find(a[13:], h), 1)[0]
 
     def word_counts(self, words: np.ndarray) -> np.ndarray:
         """Rows as in WORD_COUNTS."""
-        return self.look_up(self.model.words, _spread(words), lambda a, h: _find(a[0], a[1:], h), len(WORD_COUNTS))
+        return self.look_up(self.model.words, _spread(words), _spread(words), _find, len(WORD_COUNTS))
 
     def scores(self, texts: list[bytes]) -> dict[str, list]:
         """log10 probabilities of some texts, and of the baseline by single words."""
-        tokens, before, starts = _tokens(texts)
+        tokens, starts = _tokens(texts)
+        second, last = _previous(tokens)
         *_, n, distinct, pairs = self.model.word_sizes
         counts = self.word_counts(tokens)
-        context = np.where(before == END, self.word_counts(np.array([END]))[:, :1], np.roll(counts, 1, axis=1))
         word = counts[1] - self.word_discounts[np.minimum(counts[1], 3)]
         left = (self.word_discounts[1:] * [*self._classes()]).sum()
         p = (word + left / (distinct + 1)) / pairs if pairs else np.full(len(tokens), 1 / (distinct + 1))
-        joint = self.pair_counts(before, tokens)
-        total = np.maximum(context[0], 1)
-        mass = (self.pair_discounts[1:, None] * context[2:]).sum(axis=0)
-        p = np.where(context[0] > 0, (joint - self.pair_discounts[np.minimum(joint, 3)] + mass * p) / total, p)
+        # The last token of all is an end, as is the one before the first.
+        after = self.contexts(last, tokens)
+        befores = np.maximum(self.pair_counts(last, tokens), after[0] > 0)
+        p = _interpolate(befores, self.pair_discounts, np.roll(counts[2:], 1, axis=1), p)
+        p = _interpolate(self.triple_counts(second, last, tokens), self.triple_discounts, np.roll(after, 1, axis=1), p)
         base = np.log10((counts[0] + ADDED) / (n + ADDED * (distinct + 1)))
         return {
             "n_tokens": np.diff([*starts, len(tokens)]),
@@ -330,14 +477,21 @@ class Mapped:
         return once, twice, distinct - once - twice
 
 
-def _find(keys: np.ndarray, values: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
-    """Values at the sorted ``keys`` equal to ``hashes``, else 0; one value may serve for all."""
-    out = np.zeros((len(values), len(hashes)), np.int64)
-    if len(keys):
-        at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-        hit = keys[at] == hashes
-        for row, v in zip(out, values, strict=True):
-            row[hit] = v[at[hit]] if len(v) == len(keys) else v[0]
+def _find(table: list[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    """Values of hashes in a table, else 0; a table without values has 1 for each of its hashes."""
+    starts, rests, *values = table
+    out = np.zeros((max(len(values), 1), len(hashes)), np.int64)
+    if len(rests):
+        bucket, rest = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), _rest(hashes)
+        low, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+        high = end
+        for _ in range(int((high - low).max()).bit_length()):
+            middle = (low + high) >> 1
+            right = (low < high) & (rests[np.minimum(middle, len(rests) - 1)] < rest)
+            low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
+        hit = (low < end) & (rests[np.minimum(low, len(rests) - 1)] == rest)
+        for row, v in zip(out, values or [None], strict=True):
+            row[hit] = 1 if v is None else v[low[hit]]
     return out
 
 

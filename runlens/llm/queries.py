@@ -61,7 +61,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score all documents by a bigram model of nine tenths of them, chosen by id."""
+    """Score all documents by a trigram model of nine tenths of them, chosen by id."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return language_model.score_texts(_table(spark, folder, "documents"), held_out)
 

@@ -72,33 +72,43 @@ def test_toxicity_on_held_out_texts(spark):
 
 def brute_force(train: list[list], texts: list[list]) -> list[float]:
     """Interpolated modified Kneser-Ney scores of tokens, None being the end of a text."""
-    single, pairs = Counter(), Counter()
+    single, triples, starts = Counter(), Counter(), Counter()
     for t in train:
         single.update(t)
-        pairs.update(zip([None, *t[:-1]], t))
+        starts[None, t[0]] += 1
+        triples.update(zip([None, *t[:-2]], t[:-1], t[1:]))
+    pairs = Counter((v, w) for _, v, w in triples) + starts  # different words before; at the start, occurrences
     before = Counter(w for _, w in pairs)
 
     def cuts(counts):
         return language_model.discounts(*(sum(c == i for c in counts.values()) for i in (1, 2, 3, 4)))
 
-    d_pair, d_word = cuts(pairs), cuts(before)
-    mass = Counter()
-    for (v, _), c in pairs.items():
-        mass[v] += d_pair[min(c, 3)]
+    d_triple, d_pair, d_word = cuts(triples), cuts(pairs), cuts(before)
+    mass, total = Counter(), Counter()
+    for counts, d in ((triples, d_triple), (pairs, d_pair)):
+        for (*context, _), c in counts.items():
+            mass[tuple(context)] += d[min(c, 3)]
+            total[tuple(context)] += c
     left = sum(d_word[min(c, 3)] for c in before.values())
 
-    def p(v, w):
-        lower = (before[w] - d_word[min(before[w], 3)] + left / (len(single) + 1)) / len(pairs)
-        return (pairs[v, w] - d_pair[min(pairs[v, w], 3)] + mass[v] * lower) / single[v] if single[v] else lower
+    def p(*words):
+        *context, w = words
+        if not context:
+            return (before[w] - d_word[min(before[w], 3)] + left / (len(single) + 1)) / len(pairs)
+        counts, d = (triples, d_triple) if len(context) == 2 else (pairs, d_pair)
+        lower, key = p(*words[1:]), tuple(context)
+        return (counts[words] - d[min(counts[words], 3)] + mass[key] * lower) / total[key] if total[key] else lower
 
-    assert abs(sum(p(None, w) for w in single) + p(None, "unseen") - 1) < 1e-9
-    return [sum(math.log10(p(v, w)) for v, w in zip([None, *t[:-1]], t)) for t in texts]
+    for context in [(None,), (None, "the"), ("the", "job"), ("job", "the")]:
+        assert abs(sum(p(*context, w) for w in single) + p(*context, "unseen") - 1) < 1e-9
+    return [math.log10(p(None, t[0])) + sum(math.log10(p(*x)) for x in zip([None, *t[:-2]], t[:-1], t[1:])) for t in texts]
 
 
 def test_language_model_equals_brute_force(spark):
     rng = random.Random(6)
     texts = [" ".join(rng.choice(WORDS) for _ in range(rng.randint(0, 40))).capitalize() for _ in range(200)]
     texts += [None, "  ", "Unseen words here", "the job"]
+    texts += [" ".join(rng.choice([*WORDS, *(f"rare{i}" for i in range(300))]) for _ in range(150)) for _ in range(40)]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate(texts)], "doc_id long, text string, score double").repartition(5)
     got = language_model.score_texts(docs, F.col("doc_id") % 5 == 2).orderBy("doc_id").toPandas()
     tokens = [[*(w.decode() for w in (t or "").encode().lower().split()), None] for t in texts]
@@ -112,3 +122,12 @@ def test_language_model_equals_brute_force(spark):
     untrained = language_model.score_texts(docs, F.lit(True))
     assert untrained.filter("score <> 0 OR n_known > 0").count() == 0
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_language_model_uses_two_words_of_context(spark):
+    # made-up texts: "or" is followed by the word before it, which a single word of context cannot tell
+    names = ["red", "green", "blue", "grey"]
+    texts = [f"{name} or {name}" for name in names for _ in range(50)] + ["red or red", "red or blue"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    same, other = language_model.score_texts(docs, F.col("doc_id") >= 200).filter("held_out").orderBy("doc_id").collect()
+    assert same.perplexity < 1.6 and other.perplexity > 2 * same.perplexity
