@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.llm import bpe_codec, exact_dedup, language_model, near_dedup, packing, secret_scan, token_counts, toxicity, vector_search, warc
+from runlens.llm import bpe_codec, exact_dedup, filter_audit, language_id, language_model, merkle, near_dedup, packing, secret_scan, token_counts, toxicity, vector_search, warc
 from runlens.session import output_root
 
 # Environment variable with the folder of tokenizer files, the same on every machine.
@@ -103,3 +104,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return vector_search.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learnt from three quarters of those whose language is known."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return language_id.identify_languages(_table(spark, folder, "documents"), held_out)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents; a fifth of the texts are presented in lower case and must not pass."""
+    text = F.col("text")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    presented = F.when(tampered, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(text)
+    return merkle.prove_documents(_table(spark, folder, "documents"), presented)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of the filters."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
