@@ -147,7 +147,7 @@ def learn(rows: DataFrame, per_language: int) -> Network | None:
     # Windows of a text begin at multiples of their length, in training as later.
     start = F.floor(F.octet_length("text") / WINDOW / SAMPLE_WINDOWS * F.col("part")) * WINDOW
     sample = (
-        known.join(shares, "lang")
+        known.join(F.broadcast(shares), "lang")  # one row per language, as the network has one output each
         .filter(chosen)
         .select("lang", "text", F.explode(F.sequence(F.lit(0), F.lit(SAMPLE_WINDOWS - 1))).alias("part"))
         .select("lang", F.substring("text", (start + 1).cast("int"), F.lit(WINDOW)).alias("text"))
