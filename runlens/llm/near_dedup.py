@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.texts import WORD_HASHES, cut_lineage, keep_marked, map_texts, mix, utf8, words_of
+from runlens.llm.texts import WORKER_STATE, Scratch, WordHashes, cut_lineage, keep_marked, map_texts, mix, utf8, words_of
 
 # At a similarity of 0.8, all bands miss a pair once in 20,000, at 0.85 once in 2 million.
 BANDS, ROWS = 25, 5
@@ -34,7 +34,7 @@ BITMAP_WORDS = 32  # of 64 bits; longer texts fill them up and are compared in f
 
 def shingles(text: bytes, size: int) -> np.ndarray:
     """Distinct hashed sequences of ``size`` words, in order; the whole text if it has fewer."""
-    h = WORD_HASHES.of(words_of(text))
+    h = WORKER_STATE.get(WordHashes, WordHashes).of(words_of(text))
     if not len(h):
         return h
     size = min(size, len(h))
@@ -44,12 +44,16 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     return np.unique(found)
 
 
-def _permute(x: np.ndarray) -> np.ndarray:
+# Odd factors of the two permutations.
+SHUFFLE, SHIFTED = (0x85EBCA6B, 0xC2B2AE35), (0x9E3779B1, 0x27D4EB2F)
+
+
+def _permute(x: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
     """A fixed permutation of the 32-bit numbers that looks random."""
     x = x ^ (x >> np.uint32(16))
-    x *= np.uint32(0x85EBCA6B)
+    x *= np.uint32(factors[0])
     x ^= x >> np.uint32(13)
-    x *= np.uint32(0xC2B2AE35)
+    x *= np.uint32(factors[1])
     x ^= x >> np.uint32(16)
     return x
 
@@ -57,8 +61,8 @@ def _permute(x: np.ndarray) -> np.ndarray:
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """Coordinates of non-empty sets, one row per set."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    first = _permute((np.concatenate(sets) >> np.uint64(17)).astype(np.uint32))
-    return np.stack([np.minimum.reduceat(_permute(first + np.uint32(k)), starts) for k in range(coordinates)], axis=1)
+    first = _permute((np.concatenate(sets) >> np.uint64(17)).astype(np.uint32), SHUFFLE)
+    return np.stack([np.minimum.reduceat(_permute(first + np.uint32(k), SHIFTED), starts) for k in range(coordinates)], axis=1)
 
 
 def buckets(sets: list[np.ndarray]) -> list[list[int]]:
@@ -74,7 +78,6 @@ def buckets(sets: list[np.ndarray]) -> list[list[int]]:
     return [next(found) if len(s) else [] for s in sets]
 
 
-
 def bitmap(hashes: np.ndarray) -> np.ndarray:
     """Which of the last bits of the hashes occur, as 64-bit words."""
     bits = np.zeros(BITMAP_WORDS * 64, np.uint8)
@@ -88,13 +91,13 @@ def _missing(a: str, b: str) -> Column:
     return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(key, component) of every key in rows of ``a`` and ``b``; a component is its least key.
 
     Every key points to the least it knows of.  In turn, keys tell their larger
     and their smaller neighbours of it, until nothing changes.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+    edges = scratch.store("edges", links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -102,7 +105,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = larger.union(least.filter("m < a").select("a", F.col("m").alias("b"))).filter("a <> b").distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a <> b")
-        new = cut_lineage(smaller.union(least.select("a", F.col("m").alias("b"))).distinct())
+        new = scratch.store("edges", smaller.union(least.select("a", F.col("m").alias("b"))).distinct())
         # Done when no key points to two others and none is pointed to that points on.
         n, keys = new.agg(F.count(F.lit(1)), F.count_distinct("a")).first()
         if n == keys and new.select("b").join(new.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
@@ -111,17 +114,17 @@ def components(links: DataFrame) -> DataFrame:
         edges = new
 
 
-def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+def find_links(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame | None:
     """(key, component) of all keys with a link; None without any.
 
-    ``members``: (bucket, key, size), ``sets``: (key, set, bits).  Keys are linked if
-    their sets share at least ``percent`` of their union.
+    ``members``: (bucket, key, size), ``sets``: (key, set, bits).  Keys are
+    linked if their sets share at least ``percent`` of their union.
     """
     # Copies keep most of an original's band values, so the member with the most
     # company in all its buckets is the likeliest to be similar to all others.
     company = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     company = members.join(company, "bucket").groupBy("key").agg(F.sum("n").alias("company"))
-    members = members.join(company, "key").join(sets.select("key", "bits"), "key")
+    members = members.join(company, "key")
     found: DataFrame | None = None
     links: DataFrame | None = None
     at_once = 1
@@ -131,30 +134,42 @@ def find_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame |
             members = members.drop("component").join(found, "key", "left")
         members = members.withColumn("component", F.coalesce("component", "key") if found is not None else F.col("key"))
         open_buckets = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        members = cut_lineage(members.join(open_buckets.filter("lo < hi").select("bucket"), "bucket", "left_semi"))
+        members = scratch.store("members", members.join(open_buckets.filter("lo < hi").select("bucket"), "bucket", "left_semi"))
         if members.isEmpty():
             return found
         part = F.pmod(F.xxhash64("key", F.lit(at_once)), F.lit(at_once))
-        chosen = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("company", "key", "size", "component", "bits")).alias("p"))
-        chosen = cut_lineage(chosen.select("bucket", F.col("p.key").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component"), F.col("p.bits").alias("other_bits")))
+        chosen = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("company", "key", "size", "component")).alias("p"))
+        chosen = scratch.store("chosen", chosen.select("bucket", F.col("p.key").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component")))
         # What two sets share, times (100 + percent), must reach this for them to be linked.
         needed = (F.col("size") + F.col("other_size")) * percent
         alike = F.least("size", "other_size") * (100 + percent) >= needed
-        alike &= (F.col("size") - _missing("bits", "other_bits")) * (100 + percent) >= needed
-        alike &= (F.col("other_size") - _missing("other_bits", "bits")) * (100 + percent) >= needed
         pairs = members.join(chosen, "bucket").filter((F.col("component") != F.col("other_component")) & alike)
-        pairs = pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
+        # Members of several common buckets are one pair.
+        pairs = pairs.select(
+            F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b"),
+            F.when(F.col("key") > F.col("other"), F.col("size")).otherwise(F.col("other_size")).alias("size_a"),
+            F.when(F.col("key") > F.col("other"), F.col("other_size")).otherwise(F.col("size")).alias("size_b"),
+        ).distinct()
+        needed = (F.col("size_a") + F.col("size_b")) * percent
+        pairs = (
+            pairs.join(sets.select(F.col("key").alias("a"), F.col("bits").alias("bits_a")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("bits").alias("bits_b")), "b")
+            .filter((F.col("size_a") - _missing("bits_a", "bits_b")) * (100 + percent) >= needed)
+            .filter((F.col("size_b") - _missing("bits_b", "bits_a")) * (100 + percent) >= needed)
+            .select("a", "b")
+        )
         shared = F.size(F.array_intersect("set_a", "set_b"))
         new = (
-            pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
+            scratch.store("pairs", pairs)
+            .join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
             .filter(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent)
             .select("a", "b")
         )
-        new = cut_lineage(new)
+        new = scratch.store("new", new)
         if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            found = components(links)
+            links = scratch.store("links", new if links is None else links.union(new))
+            found = components(links, scratch)
         tested = chosen.select("bucket", F.col("other").alias("key"))
         members = members.join(tested, ["bucket", "key"], "left_anti")
         at_once *= 4
@@ -188,10 +203,11 @@ def mark_near_duplicates(
         return work
 
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    signed = cut_lineage(map_texts(rows, "n_shingles long, key long, buckets array<long>", make))
+    scratch = Scratch(docs.sparkSession)
+    signed = scratch.store("signed", map_texts(rows, "n_shingles long, key long, buckets array<long>", make))
     members = signed.select("key", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
-    members = cut_lineage(members.join(shared, "bucket", "left_semi").select("bucket", "key", "size"))
+    members = scratch.store("shared", members.join(shared, "bucket", "left_semi").select("bucket", "key", "size"))
 
     # Sets are made again for one text of each key that shares a bucket.
     texts = signed.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
@@ -208,11 +224,10 @@ def mark_near_duplicates(
 
         return work
 
-    sets = map_texts(needed, "set array<long>, bits array<long>", make_sets)
-    sets = cut_lineage(sets.dropDuplicates(["key"]))
+    sets = scratch.store("sets", map_texts(needed, "set array<long>, bits array<long>", make_sets).dropDuplicates(["key"]))
 
     ids = signed.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("least_id"))
-    linked = find_links(members, sets, percent)
+    linked = find_links(members, sets, percent, scratch)
     if linked is not None:
         ids = ids.join(linked, "key", "left")
         together = ids.filter("component IS NOT NULL").groupBy("component").agg(F.min("least_id").alias("component_id"))

@@ -15,7 +15,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from runlens.llm.bpe import LATIN_END, spaced_words
-from runlens.llm.texts import cut_lineage, map_texts, utf8
+from runlens.llm.texts import WORKER_STATE, cut_lineage, map_texts, utf8
 
 CAPACITY = 2048
 # Larger groups leave fewer gaps; from this size on the gain is below 0.2 %.
@@ -104,9 +103,8 @@ class TokenIds:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in encoded)]
 
 
-@lru_cache(maxsize=2)
 def token_ids(path: str) -> TokenIds:
-    return TokenIds(path)
+    return WORKER_STATE.get((TokenIds, path), lambda: TokenIds(path))
 
 
 def cut(ids: bytes, capacity: int) -> list[dict]:

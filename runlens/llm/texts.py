@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from runlens.session import ensure_checkpoint_dir
+from runlens.session import ensure_checkpoint_dir, output_root
 
 # Rows turned into Python objects at a time, whatever the size of Spark's batches.
 SLICE_ROWS = 128
@@ -41,7 +42,9 @@ def map_texts(
     kinds = {field.name: to_arrow_type(field.dataType) for field in out.fields[len(kept) :]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        WORKER_STATE.asked = False
         work = make()
+        WORKER_STATE.drop_unless_asked()
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
@@ -58,6 +61,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Scratch:
+    """Intermediate tables of one run in the shared output folder, by name.
+
+    A table stays readable until another one is stored under its name, so a loop
+    takes up no more room than its last round.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{output_root(spark)}/scratch/{uuid.uuid4().hex}"
+        self.paths: dict[str, str] = {}
+
+    def store(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the table stored before, and return it as stored."""
+        path = f"{self.folder}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        if name in self.paths:
+            self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this run has stored."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def keep_marked(docs: DataFrame, marked: DataFrame, fingerprint: Column, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` that ``marked`` keeps, with all their columns.
 
@@ -65,10 +95,11 @@ def keep_marked(docs: DataFrame, marked: DataFrame, fingerprint: Column, id_col:
     ``fingerprint`` computes the same from ``docs``.  Of rows that agree in both,
     one stays.
     """
-    kept = marked.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_text")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint.alias("of_text"))
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("of_text") == F.col("kept_text"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "of_text"]).select("row.*")
+    kept = marked.filter("kept").select(F.xxhash64("doc_id", "fingerprint").alias("key"), F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), fingerprint.alias("of_text")).withColumn("key", F.xxhash64("id", "of_text"))
+    # Both steps are keyed by the same hash, so the texts are shuffled once.
+    same = (rows["key"] == kept["key"]) & F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("of_text") == F.col("kept_text"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["key", "id", "of_text"]).select("row.*")
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -94,6 +125,32 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+class WorkerState:
+    """One object that a worker keeps from task to task, such as a tokenizer.
+
+    Workers outlive their stages.  An object goes as soon as a task of another
+    operator starts, so that memory does not add up along a chain of them.
+    """
+
+    def __init__(self) -> None:
+        self.key: Hashable = None
+        self.value: object = None
+        self.asked = False
+
+    def get(self, key: Hashable, make: Callable[[], object]):
+        self.asked = True
+        if self.key != key:
+            self.value = None
+            self.key, self.value = key, make()
+        return self.value
+
+    def drop_unless_asked(self) -> None:
+        if not self.asked and self.key is not None:
+            self.key = self.value = None
+            pa.default_memory_pool().release_unused()
+
+
+WORKER_STATE = WorkerState()
 WORD_HASHES = WordHashes()
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from runlens.llm import exact_dedup, near_dedup
+from runlens.llm.texts import Scratch
 
 SCHEMA = "doc_id long, text string, kept string, digest int"
 
@@ -85,7 +86,7 @@ def test_signature_estimates_similarity():
 
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
-    got = {r.key: r.component for r in near_dedup.components(links).collect()}
+    got = {r.key: r.component for r in near_dedup.components(links, Scratch(spark)).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: 100, 101: 100}
 
 
