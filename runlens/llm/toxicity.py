@@ -1,15 +1,15 @@
 """Toxicity scores by weak supervision.
 
-1. A bounded sample of labelled texts shows which words and word beginnings are
-   typical of toxic texts: the lexicon.
+1. The labelled texts show which words and word beginnings are typical of toxic
+   texts: the lexicon.
 2. The lexicon is dealt to several voters, beside voters for patterns such as
    shouting.  A voter either fires on a text or does not.
 3. A generative label model learns from the votes on all texts, labelled or not,
    how often each voter fires on toxic and on other texts.  Voters that fire
    together more often than that explains are correlated, and count for less.
 4. A logistic regression learns the label model's posterior from the lexicon
-   entries in the sample's texts.  It weighs every entry on its own, which the
-   voters cannot, and gives the scores.
+   entries in a bounded sample of labelled texts.  It weighs every entry on its
+   own, which the voters cannot, and gives the scores.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.llm.texts import SLICE_ROWS, WORD_HASHES, cut_lineage, map_texts, mix, utf8, words_of
+from runlens.llm.texts import SLICE_ROWS, WORKER_STATE, Scratch, WordHashes, cut_lineage, map_texts, mix, utf8, words_of
 
-SAMPLE_ROWS = 10_000  # labelled texts that the lexicon and the classifier learn from
-LEXICON_SIZE = 5_000
+SAMPLE_ROWS = 10_000  # labelled texts that the classifier is fitted to
+LEXICON_SIZE = 5_000  # entries that the classifier has weights for
 LEAST_RATIO = 10.0  # how many times more frequent an entry is in toxic texts
 # Log-likelihood ratio of an entry against chance: about one of 300,000 unrelated entries exceeds it.
 LEAST_EVIDENCE = 22.0
@@ -52,26 +52,27 @@ def entries(text: str) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in BEGINNINGS))
 
 
-def one_of_copies(sample: DataFrame) -> DataFrame:
+def one_of_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Drop most near copies, whose every word would else look typical of their label.
 
     The least hash of a text's three-word sequences is the same for most copies
-    and differs between unrelated texts.
+    and differs between unrelated texts.  ``texts``: ``doc_id``, binary ``text``, ``toxic``.
     """
 
     def least(texts: list[bytes]) -> dict[str, list]:
         found = []
         for text in texts:
-            h = WORD_HASHES.of(words_of(text))
+            h = WORKER_STATE.get(WordHashes, WordHashes).of(words_of(text))
             found.append(int(mix(mix(h[:-2], h[1:-1]), h[2:]).min() >> np.uint64(1)) if len(h) > 2 else zlib.crc32(text))
         return {"copy_of": found}
 
-    twice = sample.withColumn("copied", F.col("text"))
-    return map_texts(twice, "copy_of long", lambda: least, "copied").dropDuplicates(["copy_of"]).drop("copy_of")
+    marked = map_texts(texts.select("doc_id", "text"), "copy_of long", lambda: least)
+    originals = scratch.store("originals", marked.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    return texts.join(originals, "doc_id", "left_semi")
 
 
-def learn_lexicon(sample: DataFrame) -> list[str]:
-    """Entries typical of toxic texts, the most telling first.
+def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
+    """Up to ``size`` entries typical of toxic texts, the most telling first.
 
     ``sample``: binary ``text`` and ``toxic`` (0 or 1).
     """
@@ -107,7 +108,7 @@ def learn_lexicon(sample: DataFrame) -> list[str]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .filter((ratio >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "entry")
-        .limit(LEXICON_SIZE)
+        .limit(size)
     )
     # Of a word and its beginnings only the most telling stays.
     kept: dict[str, None] = {}
@@ -248,15 +249,16 @@ class Classifier:
         return 1 / (1 + F.exp(-total))
 
 
-def train(rows: DataFrame, labels: DataFrame) -> tuple[Classifier, DataFrame]:
+def train(rows: DataFrame, labels: DataFrame, sample_rows: int, lexicon_size: int) -> tuple[Classifier, DataFrame]:
     """Learn from ``rows`` (``doc_id``, binary ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
     Returns the classifier and the hits and votes of all rows.
     """
-    share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
-    known = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    # The sample has a bounded size.
-    lexicon = learn_lexicon(one_of_copies(rows.join(F.broadcast(known), "doc_id").select("text", "toxic")))
+    scratch = Scratch(rows.sparkSession)
+    labels = scratch.store("labels", labels)
+    share = min(1.0, sample_rows / max(1, labels.count()))
+    known = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))  # of a bounded size
+    lexicon = learn_lexicon(one_of_copies(rows.join(labels, "doc_id"), scratch), lexicon_size)
     found = cut_lineage(find_hits(rows, lexicon))
     patterns = found.groupBy("votes").count().collect()
     sample = (
@@ -276,6 +278,10 @@ def train(rows: DataFrame, labels: DataFrame) -> tuple[Classifier, DataFrame]:
         model = fit_label_model(_bits(votes), *np.array(counts, float).T)
         posterior = model.posterior(_bits([row["votes"] for row in sample]))
         weights = fit_classifier([row["hits"] for row in sample], np.array([row["n"] for row in sample]), posterior, len(lexicon))
+        # Entries that the sample lacks passed the same test as the others, so they weigh as usual.
+        seen = np.isin(np.arange(len(weights) - 1), [i for row in sample for i in row["hits"]])
+        if seen.any():
+            weights[:-1][~seen] = np.median(weights[:-1][seen])
     return Classifier(lexicon, [float(w) for w in weights]), found
 
 
@@ -287,13 +293,15 @@ def _labels(labels: DataFrame, held_out: Callable[[Column], Column], id_col: str
 def score_toxicity(
     docs: DataFrame, labels: DataFrame, held_out: Callable[[Column], Column],
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    sample_rows: int = SAMPLE_ROWS, lexicon_size: int = LEXICON_SIZE,
 ) -> DataFrame:
     """Toxicity of every text between 0 and 1, learnt from labels that are not ``held_out``.
 
     ``labels`` has ids and labels (1: toxic, 0: not); ``held_out`` makes a
-    condition of the id column.  About ``SAMPLE_ROWS`` labelled texts at most,
-    chosen by a hash of their ids, are used; the label model counts the votes on
-    all texts.  Scores depend on texts alone.
+    condition of the id column.  The words of all labelled texts are counted for the
+    lexicon, of which the ``lexicon_size`` most telling entries are used.  The classifier
+    is fitted to about ``sample_rows`` labelled texts at most, chosen by a hash of their
+    ids; the label model counts the votes on all texts.  Scores depend on texts alone.
 
     Returns, per row of ``docs``: ``doc_id``, ``held_out``, ``score`` and
     ``predicted`` (1 from a score of ``THRESHOLD``).  Only the id and text
@@ -305,7 +313,7 @@ def score_toxicity(
     typical of toxic texts, all scores are near 0.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
-    classifier, found = train(rows, _labels(labels, held_out, id_col, label_col))
+    classifier, found = train(rows, _labels(labels, held_out, id_col, label_col), sample_rows, lexicon_size)
     score = classifier.score("hits")
     return found.select(
         "doc_id",
@@ -316,13 +324,14 @@ def score_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    sample_rows: int = SAMPLE_ROWS, lexicon_size: int = LEXICON_SIZE,
 ) -> DataFrame:
     """Rows whose text is not predicted to be toxic, with all their columns.
 
     Learns and scores as ``score_toxicity`` does, from all labels.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
-    classifier, _ = train(rows, _labels(labels, lambda _: F.lit(False), id_col, label_col))
+    classifier, _ = train(rows, _labels(labels, lambda _: F.lit(False), id_col, label_col), sample_rows, lexicon_size)
     whole = docs.select(F.struct("*").alias("row"), utf8(text_col).alias("text"))
     return find_hits(whole, classifier.lexicon).filter(classifier.score("hits") < THRESHOLD).select("row.*")

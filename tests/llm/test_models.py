@@ -131,3 +131,15 @@ def test_language_model_uses_two_words_of_context(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     same, other = language_model.score_texts(docs, F.col("doc_id") >= 200).filter("held_out").orderBy("doc_id").collect()
     assert same.perplexity < 1.6 and other.perplexity > 2 * same.perplexity
+
+
+def test_rare_toxic_words_outside_the_classifiers_sample(spark):
+    """Words are counted over all labels, however few texts the classifier is fitted to."""
+    docs = toxic_docs(spark).filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    rare = F.when((F.col("toxic") == 1) & (F.col("doc_id") % 80 == 0), F.concat("text", F.lit(" zworfling"))).otherwise(F.col("text"))
+    docs = docs.withColumn("text", rare)
+    shown = spark.createDataFrame([(10**6, "you zworfling")], "doc_id long, text string")
+    both = docs.select("doc_id", "text").unionByName(shown)
+    scored = toxicity.score_toxicity(both, docs.select("doc_id", "toxic"), lambda i: i < 0, sample_rows=150)
+    plain = scored.filter("doc_id = 1000000").first()
+    assert plain.score > 0.3
