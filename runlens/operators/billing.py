@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.common import active_or_null, is_live
+from runlens.functions.common import active_or_null, is_live, js_trim
 from runlens.operators.ranking import global_rank
 from runlens.operators.runs import RUN_KEY, _ts, distinct_runs
 from runlens.sources.tables import sized_broadcast
@@ -418,21 +418,104 @@ def overage_report(usage: DataFrame, billing: DataFrame, plans: DataFrame) -> Da
     )
     b = billing.select(F.col("id").alias("subscription_id"), "customer_id", "plan_id")
     j = b.join(usage.select("subscription_id", "runs_count"), "subscription_id", "left").join(p, "plan_id", "left")
+    return j.select("subscription_id", "customer_id", "plan_code", *_overage())
+
+
+def _overage() -> list[Column]:
+    """Runs, included and further runs and their charge, from ``runs_count``,
+    ``included_runs`` and ``_price`` per started thousand."""
     runs = F.coalesce(F.col("runs_count"), F.lit(0).cast("long"))
     over = F.when(F.col("included_runs").isNotNull(), F.greatest(runs - F.col("included_runs"), F.lit(0).cast("long")))
     cents = F.when(
         F.col("_price").isNotNull() & F.col("included_runs").isNotNull(),
         F.ceil(over / F.lit(1000)).cast("long") * F.col("_price"),
     )
-    return j.select(
-        "subscription_id",
-        "customer_id",
-        "plan_code",
-        runs.alias("runs_count"),
-        "included_runs",
-        over.cast("long").alias("over_runs"),
-        cents.cast("long").alias("overage_cents"),
+    return [
+        runs.alias("runs_count"), F.col("included_runs"), over.cast("long").alias("over_runs"), cents.cast("long").alias("overage_cents"),
+    ]
+
+
+def _cycles_later(ts: Column, cycles: Column) -> Column:
+    """``ts`` moved by whole billing cycles: calendar years if ``yearly``, else months.
+
+    Day and time stay; a day that the month lacks becomes its last one.  All periods
+    count from the same time, so a short month does not move the later ones.
+    """
+    return ts + F.make_ym_interval(F.lit(0), (cycles * F.when(F.col("yearly"), 12).otherwise(1)).cast("int"))
+
+
+def elapsed_periods(billing: DataFrame, as_of) -> DataFrame:
+    """Live billing rows with a period that ended by ``as_of``.
+
+    Adds ``ends``, the ends of these periods in order (a single one where the
+    subscription is to be cancelled), and ``next_end``, that of the one after them.
+    """
+    end = F.col("current_period_end")
+    yearly = F.lower(js_trim(F.col("billing_cycle"))) == "yearly"
+    live = billing.filter(is_live("status") & (end <= _ts(as_of))).withColumn("yearly", F.coalesce(yearly, F.lit(False)))
+    # No cycle is shorter than 28 days, so this many periods reach beyond ``as_of``.
+    most = F.floor((F.unix_seconds(_ts(as_of)) - F.unix_seconds(end)) / F.when(F.col("yearly"), 365 * 86400).otherwise(28 * 86400)) + 1
+    ends = F.transform(F.sequence(F.lit(0).cast("long"), most), lambda k: _cycles_later(end, k))
+    elapsed = F.filter(ends, lambda e: e <= _ts(as_of))
+    return live.withColumn("ends", F.when(F.coalesce("cancel_at_period_end", F.lit(False)), F.array(end)).otherwise(elapsed)).withColumn(
+        "next_end", _cycles_later(end, F.size("ends"))
+    )
+
+
+def close_billing_periods(billing: DataFrame, plans: DataFrame, ex: DataFrame, as_of) -> DataFrame:
+    """Every elapsed period of live subscriptions with its runs and overage charge.
+
+    ``period_no`` 0 is the stored current period; the next ones follow without a
+    gap.  A subscription that is to be cancelled ends with period 0 (``cancels``).
+
+    A run meets each subscription of its tenant once and finds its period among
+    the ends, however many have elapsed.  Counts are added up per task before
+    their shuffle.
+    """
+    rows = elapsed_periods(billing, as_of).select(
+        F.col("id").alias("subscription_id"), "customer_id", "plan_id", F.col("current_period_start").alias("first_start"), "ends",
+        F.coalesce("cancel_at_period_end", F.lit(False)).alias("cancels"),
+    )
+    first = rows.agg(F.min(F.least("first_start", F.element_at("ends", 1)))).first()[0]
+    runs = distinct_runs(
+        ex.select(*RUN_KEY, "started_at").filter((F.col("started_at") >= F.lit(first)) & (F.col("started_at") < _ts(as_of)))
+    )
+    of_tenant = rows.select("subscription_id", F.col("customer_id").alias("tenant_id"), "first_start", "ends")
+    period = F.size(F.filter("ends", lambda e: e <= F.col("started_at")))
+    counts = (
+        runs.join(of_tenant, "tenant_id")
+        .withColumn("period_no", period)
+        .filter((F.col("period_no") < F.size("ends")) & ((F.col("period_no") > 0) | (F.col("started_at") >= F.col("first_start"))))
+        .groupBy("subscription_id", "period_no")
+        .agg(F.count(F.lit(1)).alias("runs_count"))
     )
+    included = plans.select(
+        F.col("id").alias("plan_id"), F.col("included_runs_per_month").alias("included_runs"), F.col("overage_price_per_1000_runs").alias("_price")
+    )
+    periods = rows.select("*", F.posexplode("ends").alias("period_no", "period_end"))
+    start = F.when(F.col("period_no") == 0, F.col("first_start")).otherwise(F.get("ends", F.col("period_no") - 1))
+    return periods.join(counts, ["subscription_id", "period_no"], "left").join(included, "plan_id", "left").select(
+        "subscription_id", "period_no", "customer_id", start.alias("period_start"), "period_end", "cancels", *_overage()
+    )
+
+
+def renew_subscriptions(billing: DataFrame, as_of) -> DataFrame:
+    """All billing rows after their elapsed periods are closed.
+
+    Rows to be cancelled are so, without their flag; other live ones have their first
+    period that ends after ``as_of``.  Everything else stays, so closing the result
+    again finds nothing.
+    """
+    closed = elapsed_periods(billing, as_of).select("id", "ends", "next_end")
+    ended = F.col("ends").isNotNull() & F.coalesce("cancel_at_period_end", F.lit(False))
+    renewed = F.col("ends").isNotNull() & ~ended
+    changed = {
+        "status": F.when(ended, "cancelled").otherwise(F.col("status")),
+        "cancel_at_period_end": F.when(ended, False).otherwise(F.col("cancel_at_period_end")),
+        "current_period_start": F.when(renewed, F.element_at("ends", -1)).otherwise(F.col("current_period_start")),
+        "current_period_end": F.when(renewed, F.col("next_end")).otherwise(F.col("current_period_end")),
+    }
+    return billing.join(closed, "id", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in billing.columns])
 
 
 def tenant_limits(

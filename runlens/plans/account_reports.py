@@ -9,7 +9,7 @@ from runlens.operators import access as U
 from runlens.operators import billing as B
 from runlens.plans.audit_reports import _trim
 from runlens.plans.common import AS_OF, AS_OF_SQL, open_tables
-from runlens.sources.tables import upsert
+from runlens.sources.tables import read_latest, upsert, write_snapshot, write_version
 
 _LIVE = "status IN ('trialing', 'active', 'past_due')"
 _USED = (
@@ -238,6 +238,55 @@ FROM billing_subscriptions b JOIN rc ON rc.subscription_id = b.id LEFT JOIN plan
 """
 
 
+def close_billing_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Every billing period that ended by the reporting time, with runs and overage.
+
+    The closed periods are upserted into the usage table, and the billing table is
+    written with its subscriptions renewed or cancelled.
+    """
+    t = open_tables(spark, source)
+    closed = write_snapshot(B.close_billing_periods(t.billing_subscriptions, t.plans, t.executions, AS_OF), spark, "closed_periods")
+    keys = ["subscription_id", "period_start", "period_end"]
+    counts = closed.select(*keys, F.lit(0).alias("tasks_count"), "runs_count")
+    # What was metered about workflows while a period ran stays.
+    metered = read_latest(spark, "subscription_usage")
+    if metered is None:
+        usage = counts.withColumn("workflows_count", F.lit(0))
+    else:
+        usage = counts.join(metered.select(*keys, "workflows_count"), keys, "left").fillna(0, ["workflows_count"])
+    upsert(usage.select(*keys, "workflows_count", "tasks_count", "runs_count"), spark, "subscription_usage", keys)
+    write_version(B.renew_subscriptions(t.billing_subscriptions, AS_OF), spark, "billing_after_closing")
+    return closed
+
+
+CLOSE_BILLING_PERIODS_SQL = f"""
+WITH live AS (
+  SELECT *, CASE WHEN lower({_trim('billing_cycle')}) = 'yearly' THEN 12 ELSE 1 END AS months
+  FROM billing_subscriptions WHERE {_LIVE}
+),
+periods AS (
+  SELECT l.*, k::INTEGER AS period_no,
+    CASE WHEN k = 0 THEN current_period_start ELSE current_period_end + to_months((months * (k - 1))::INTEGER) END AS period_start,
+    current_period_end + to_months((months * k)::INTEGER) AS period_end
+  FROM live l, range(0, 600) n(k) WHERE k = 0 OR cancel_at_period_end IS NOT TRUE
+),
+elapsed AS (SELECT * FROM periods WHERE period_end <= {AS_OF_SQL}),
+rc AS (
+  SELECT e.id, e.period_no, count(r.id) AS n
+  FROM elapsed e LEFT JOIN (SELECT DISTINCT tenant_id, id, started_at FROM executions) r
+    ON r.tenant_id = e.customer_id AND r.started_at >= e.period_start AND r.started_at < e.period_end
+  GROUP BY e.id, e.period_no
+)
+SELECT e.id AS subscription_id, e.period_no, e.customer_id, e.period_start, e.period_end,
+  e.cancel_at_period_end IS TRUE AS cancels, rc.n AS runs_count, p.included_runs_per_month AS included_runs,
+  CASE WHEN p.included_runs_per_month IS NOT NULL THEN greatest(rc.n - p.included_runs_per_month, 0) END AS over_runs,
+  CASE WHEN p.included_runs_per_month IS NOT NULL
+       THEN (ceil(greatest(rc.n - p.included_runs_per_month, 0) / 1000.0) * p.overage_price_per_1000_runs)::BIGINT
+  END AS overage_cents
+FROM elapsed e JOIN rc ON rc.id = e.id AND rc.period_no = e.period_no LEFT JOIN plans p ON p.id = e.plan_id
+"""
+
+
 # ------------------------------------------------------------------ access
 
 

@@ -68,3 +68,9 @@ def failure_events(spark: SparkSession, source: str) -> DataFrame:
     )
     append_new(rows.drop("execution_id"), spark, "activity_logs", ["id"])
     return rows.drop("created_at")
+
+
+def node_failure_hotspots(spark: SparkSession, source: str) -> DataFrame:
+    """Which types of workflow nodes fail, and how often for their use."""
+    t = open_tables(spark, source)
+    return FL.node_failure_hotspots(t.executions, t.workflows)

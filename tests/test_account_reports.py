@@ -6,7 +6,7 @@ from tests.oracle import assert_same
 NAMES = [
     "plan_catalog", "public_plan_catalog", "current_subscriptions", "seat_usage", "subscription_report",
     "trials_ending_soon", "subscription_details", "workflow_quota", "tenant_plan_summary", "tenant_limits",
-    "meter_usage", "overage_report", "user_directory", "entitlements", "user_profiles", "credential_inventory",
+    "meter_usage", "overage_report", "close_billing_periods", "user_directory", "entitlements", "user_profiles", "credential_inventory",
 ]
 
 
