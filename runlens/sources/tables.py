@@ -172,8 +172,9 @@ def read_latest(spark: SparkSession, name: str, schema=None) -> DataFrame | None
     return reader.parquet(f"{table_path(spark, name)}/v={versions[-1]}")
 
 
-def write_version(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` as the next version of table ``name`` and return it as stored.
+def write_version(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the next version of table ``name``, in a folder per value of
+    the ``partition_by`` columns if given, and return it as stored.
 
     Versions are never overwritten, so a job may read the current version while
     writing the next one; a failed write leaves no ``_SUCCESS`` marker and is
@@ -181,7 +182,7 @@ def write_version(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """
     versions = _versions(spark, name)
     path = f"{table_path(spark, name)}/v={(versions[-1] + 1) if versions else 1}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
