@@ -181,20 +181,20 @@ INVITES_OUT = (
 
 def _decide_invites(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Decide requests that come ordered by tenant and seq, with the stored invites first."""
-    tenant, invites, taken, pending, joined = None, {}, set(), set(), 0
+    tenant, invites, taken, joined = None, {}, set(), 0
     for batch in batches:
         out = []
         for r in batch.itertuples(index=False):
             if r.tenant_id != tenant:
-                tenant, invites, taken, pending, joined = r.tenant_id, {}, set(), set(), 0
+                tenant, invites, taken, joined = r.tenant_id, {}, set(), 0
             if r.kind == "stored":
                 invites[r.token] = {"email": r.email, "role": r.role, "expires_at": r.expires_at, "used": r.used}
                 continue
             full = r.seats_used + joined >= r.seats_allowed
             invite = {"email": r.email, "role": r.role, "expires_at": r.expires_at, "used": False}
             if r.kind == "invite_create":
-                reason = r.refused
-                if reason is None and (r.email is None or r.email_exists or r.email in taken or r.email in pending):
+                reason = None
+                if r.email is None or r.email_exists or r.email in taken:
                     reason = "duplicate_email"
                 if reason is None and r.role in PLATFORM_ROLES and not r.actor_is_super_admin:
                     reason = "platform_role"
@@ -204,11 +204,10 @@ def _decide_invites(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     reason = "missing_token" if r.token is None else "repeated_token"
                 if reason is None:
                     invites[r.token] = invite
-                    pending.add(r.email)
             else:
                 invite = invites.get(r.token)
                 reason = None
-                if invite is None:
+                if invite is None:  # its issue was refused
                     reason, invite = "unknown_token", {"email": None, "role": None, "expires_at": None}
                 elif invite["used"]:
                     reason = "already_accepted"
@@ -238,15 +237,16 @@ def process_invites(
     """Issue (``invite_create``) and redeem (``invite_accept``) invites in seq order.
 
     Issue: refused for retries, unknown tenants, actors who are neither admins of
-    the tenant nor super admins, addresses of the tenant's users or of an invite
-    issued before, platform roles without a super-admin actor, and full tenants.
-    A pending invite holds no seat.  Lifetime is 1..168 hours (72 by default).
+    the tenant nor super admins, addresses of the tenant's users, platform roles
+    without a super-admin actor, and full tenants.  A pending invite holds neither a
+    seat nor its address, so an address can be invited again.  Lifetime is 1..168 hours (72 by default).
     Redeem: the token must name an invite that was issued, neither redeemed nor
     expired; its address must be free and the tenant must have a seat.
 
-    Every decision counts for the later ones of its tenant.  Tenants are dealt
-    to tasks and read in order, row by row, with only one tenant's invites in
-    memory, so a tenant with very many requests takes long but fits.
+    What the tables alone refuse (retries, unknown tenants and tokens, actors without
+    the right) is settled by joins.  Only the rest depends on earlier decisions of its
+    tenant: tenants are dealt to tasks and read in order, row by row, with only one
+    tenant's invites in memory.
     """
     seats = seat_usage(tenants, users, billing, plans).select("tenant_id", "seats_used", "seats_allowed")
     existing = users.select(F.col("subscription_id").alias("tenant_id"), F.lower(js_trim("email")).alias("email")).distinct()
@@ -276,6 +276,10 @@ def process_invites(
             (~F.coalesce(may_invite, F.lit(False)), "actor_rank"),
         ),
     ).drop("_retry", "_known", "_of", "_rank")
+    refused = creates.filter(F.col("refused").isNotNull()).select(
+        "seq", "kind", "tenant_id", "email", "token", "expires_at", F.col("refused").alias("reason"), "role", "actor_user_id", "requested_at"
+    )
+    creates = creates.filter(F.col("refused").isNull())
     # A token leads to its tenant and address; the earliest invite with it counts.
     owners = stored.select("token", "seq", "tenant_id", "email").unionByName(creates.select("token", "seq", "tenant_id", "email"))
     owners = owners.filter(F.col("token").isNotNull()).groupBy("token").agg(F.min_by(F.struct("tenant_id", "email"), "seq").alias("_o"))
@@ -283,14 +287,19 @@ def process_invites(
         "seq", "kind", _payload("token").alias("token"), js_trim(_payload("name")).alias("name"), "requested_at"
     )
     accepts = accepts.join(owners, "token", "left").select("*", "_o.tenant_id", "_o.email").drop("_o")
+    unknown = accepts.filter(F.col("tenant_id").isNull()).select(
+        "seq", "kind", "token", F.lit("unknown_token").alias("reason"), "name", "requested_at"
+    )
+    settled = refused.unionByName(unknown, allowMissingColumns=True).withColumn("accepted", F.lit(False))
+    accepts = accepts.filter(F.col("tenant_id").isNotNull())
     rows = stored.unionByName(creates, allowMissingColumns=True).unionByName(accepts, allowMissingColumns=True)
     rows = rows.join(existing, ["tenant_id", "email"], "left").join(seats, "tenant_id", "left").fillna(
         {"email_exists": False, "actor_is_super_admin": False, "used": False, "seats_used": 0, "seats_allowed": 0}
     )
-    columns = ["tenant_id", "seq", "kind", "token", "email", "role", "expires_at", "used", "refused", "actor_is_super_admin",
+    columns = ["tenant_id", "seq", "kind", "token", "email", "role", "expires_at", "used", "actor_is_super_admin",
                "email_exists", "seats_used", "seats_allowed", "name", "actor_user_id", "requested_at"]
     in_order = rows.select(*columns).repartition("tenant_id").sortWithinPartitions("tenant_id", "seq")
-    return in_order.mapInPandas(_decide_invites, INVITES_OUT)
+    return in_order.mapInPandas(_decide_invites, INVITES_OUT).unionByName(settled)
 
 
 # ------------------------------------------------------------ plan changes
@@ -441,87 +450,118 @@ TRANSITIONS = {
     "cancelled": (),
 }
 
-LIFECYCLE_OUT = (
-    "seq long, place int, billing_id string, command string, accepted boolean, reason string, status string, "
-    "plan_id string, billing_cycle string, trial_ends_at timestamp, cancel_at_period_end boolean, "
-    "current_period_end timestamp"
-)
+STATUSES = list(TRANSITIONS)
+BLOCK_COMMANDS = 500
+
+
+def _next_statuses() -> Column:
+    """What a command makes of each status: an array of places in ``STATUSES``.
+
+    The last entry is for stored statuses that are none of these, which only an
+    immediate cancellation ends.
+    """
+    cancelled = STATUSES.index("cancelled")
+
+    def moved(to: str) -> Column:
+        places = [STATUSES.index(to) if to == at or to in TRANSITIONS[at] else i for i, at in enumerate(STATUSES)]
+        return F.array(*map(F.lit, [*places, len(STATUSES)]))
 
+    found = F.when((F.col("command") == "cancel") & (F.col("arg") != "true"), F.array(*[F.lit(cancelled)] * (len(STATUSES) + 1)))
+    for to in STATUSES:
+        found = found.when((F.col("command") == "status") & (F.col("arg") == to), moved(to))
+    return found.otherwise(F.array(*map(F.lit, range(len(STATUSES) + 1))))
 
-def _fold_lifecycle(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one subscription's commands in seq order to its state."""
-    rows = rows.sort_values(["seq", "place"])
-    first = rows.iloc[0]
-    state = {
-        "status": first["b_status"],
-        "plan_id": first["b_plan_id"],
-        "billing_cycle": first["b_billing_cycle"],
-        "trial_ends_at": first["b_trial_ends_at"],
-        "cancel_at_period_end": first["b_cancel_at_period_end"],
-        "current_period_end": first["b_current_period_end"],
+
+def _with_statuses(commands: DataFrame, block: int) -> DataFrame:
+    """Add the status before each command (``at``) and after it (``to``), as places in ``STATUSES``.
+
+    A command turns each status into another, and so do any number of them in a
+    row.  Blocks of a subscription's commands are summed up so on their own; going
+    through these sums gives the status that each block begins with, and
+    then each block is worked out on its own again.
+    """
+    ranked = rank_within(commands.withColumn("moves", _next_statuses()), ["target_id"], [F.col("seq"), F.col("place")])
+    ranked = ranked.withColumn("block", F.floor((F.col("rank") - 1) / block).cast("int"))
+    row = F.struct("rank", *[c for c in ranked.columns if c not in ("target_id", "block", "rank")])
+    blocks = ranked.groupBy("target_id", "block").agg(F.array_sort(F.collect_list(row)).alias("rows"))
+
+    def after(moves: Column, at: Column) -> Column:
+        return F.get(moves, at)
+
+    unchanged = F.array(*map(F.lit, range(len(STATUSES) + 1)))
+    sums = F.aggregate("rows", unchanged, lambda so_far, r: F.transform(so_far, lambda at: after(r["moves"], at)))
+
+    def walk(steps: str, start: Column, moves: str) -> Column:
+        """The statuses before each of the steps."""
+        begin = F.struct(start.alias("at"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(
+            steps, begin, lambda s, r: F.struct(after(r[moves], s["at"]).alias("at"), F.array_append(s["seen"], s["at"]).alias("seen"))
+        )["seen"]
+
+    stored = F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, STATUSES)), F.col("b_status")), F.lit(0)) - 1, F.lit(len(STATUSES))).cast("int")
+    first = blocks.withColumn("b_status", F.get("rows", F.lit(0))["b_status"])
+    first = first.select("target_id", F.struct("block", sums.alias("moves")).alias("sum"), stored.alias("stored"))
+    entered = first.groupBy("target_id").agg(F.array_sort(F.collect_list("sum")).alias("sums"), F.first("stored").alias("stored"))
+    entered = entered.select("target_id", F.posexplode(walk("sums", F.col("stored"), "moves")).alias("block", "entered"))
+    each = blocks.join(entered, ["target_id", "block"]).select(
+        "target_id", "block", F.inline(F.arrays_zip("rows", walk("rows", F.col("entered"), "moves").alias("at")))
+    )
+    return each.select("target_id", "block", "rows.*", "at", after(F.col("rows.moves"), F.col("at")).alias("to"))
+
+
+def _fold_lifecycle(commands: DataFrame, block: int) -> DataFrame:
+    """Decide commands in their order; the state after each is what was last set."""
+    names = F.array(*map(F.lit, STATUSES))
+    steps = _with_statuses(commands, block).withColumns(
+        {"was": F.coalesce(F.get(names, F.col("at")), F.col("b_status")), "status": F.coalesce(F.get(names, F.col("to")), F.col("b_status"))}
+    )
+    command, arg, was = F.col("command"), F.col("arg"), F.col("was")
+    ended = F.coalesce(was == "cancelled", F.lit(False))
+    reason = _first_reason(
+        (~command.isin(*COMMANDS), "unknown_command"),
+        ((command == "status") & ~F.coalesce(arg.isin(*STATUSES), F.lit(False)), "invalid_status"),
+        ((command == "status") & ~arg.eqNullSafe(F.col("status")), "invalid_transition"),
+        ((command == "plan_id") & ~F.col("plan_known"), "unknown_plan"),
+        ((command == "plan_id") & ~F.col("plan_active"), "inactive_plan"),
+        ((command == "plan_id") & (F.col("plan_max_users") > 0) & (F.col("users") > F.col("plan_max_users")), "over_limit"),
+        ((command == "billing_cycle") & ~F.coalesce(arg.isin("monthly", "yearly"), F.lit(False)), "invalid_cycle"),
+        ((command == "trial_ends_at") & ~was.eqNullSafe("trialing"), "not_trialing"),
+        ((command == "trial_ends_at") & F.col("arg_ts").isNull(), "invalid_date"),
+        (command.isin("cancel", "resume") & ended, "already_cancelled"),
+    )
+    steps = steps.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    ends_now = ok & ~ended & (F.col("status") == "cancelled")
+    nothing = F.lit(None)
+    # Each field's new value, in a struct so that NULL can be one, where a command sets it.
+    sets = {
+        "plan_id": F.when(ok & (command == "plan_id"), F.struct(arg.alias("v"))),
+        "billing_cycle": F.when(ok & (command == "billing_cycle"), F.struct(arg.alias("v"))),
+        "trial_ends_at": F.when(ok & (command == "trial_ends_at"), F.struct(F.col("arg_ts").alias("v"))).when(
+            ends_now & (command == "cancel") | (was == "trialing") & (F.col("status") != "trialing"), F.struct(nothing.cast("timestamp").alias("v"))
+        ),
+        "cancel_at_period_end": F.when(ends_now | ok & (command == "resume"), F.struct(F.lit(False).alias("v"))).when(
+            ok & (command == "cancel"), F.struct(F.lit(True).alias("v"))
+        ),
+        "current_period_end": F.when(ends_now, F.struct(F.col("requested_at").alias("v"))),
     }
-    exists = bool(first["b_exists"])
-    out = []
-    for _, r in rows.iterrows():
-        cmd, reason = r["command"], None
-        if not exists:
-            reason = "unknown_subscription"
-        elif cmd == "status":
-            new = r["arg"]
-            if new not in TRANSITIONS:
-                reason = "invalid_status"
-            elif new != state["status"] and new not in TRANSITIONS.get(state["status"], ()):
-                reason = "invalid_transition"
-            else:
-                if state["status"] == "trialing" and new != "trialing":
-                    state["trial_ends_at"] = None
-                if new == "cancelled" and state["status"] != "cancelled":
-                    state["cancel_at_period_end"] = False
-                    state["current_period_end"] = r["requested_at"]
-                state["status"] = new
-        elif cmd == "plan_id":
-            if not r["plan_known"]:
-                reason = "unknown_plan"
-            elif not r["plan_active"]:
-                reason = "inactive_plan"
-            elif r["plan_max_users"] and r["plan_max_users"] > 0 and r["users"] > r["plan_max_users"]:
-                reason = "over_limit"
-            else:
-                state["plan_id"] = r["arg"]
-        elif cmd == "billing_cycle":
-            if r["arg"] not in ("monthly", "yearly"):
-                reason = "invalid_cycle"
-            else:
-                state["billing_cycle"] = r["arg"]
-        elif cmd == "trial_ends_at":
-            if state["status"] != "trialing":
-                reason = "not_trialing"
-            elif pd.isna(r["arg_ts"]):
-                reason = "invalid_date"
-            else:
-                state["trial_ends_at"] = r["arg_ts"]
-        elif cmd == "cancel":
-            if state["status"] == "cancelled":
-                reason = "already_cancelled"
-            elif r["arg"] == "true":
-                state["cancel_at_period_end"] = True
-            else:
-                state["status"] = "cancelled"
-                state["trial_ends_at"] = None
-                state["cancel_at_period_end"] = False
-                state["current_period_end"] = r["requested_at"]
-        elif cmd == "resume":
-            if state["status"] == "cancelled":
-                reason = "already_cancelled"
-            else:
-                state["cancel_at_period_end"] = False
-        else:
-            reason = "unknown_command"
-        out.append({"seq": r["seq"], "place": r["place"], "billing_id": r["target_id"], "command": cmd, "accepted": reason is None, "reason": reason, **state})
-    frame = pd.DataFrame(out)
-    for c in ("trial_ends_at", "current_period_end"):
-        frame[c] = pd.to_datetime(frame[c], utc=True)
-    return frame
+    steps = steps.withColumns({f"set_{name}": value for name, value in sets.items()})
+    # What was set last: in the block, else in one before it.
+    of_block = steps.groupBy("target_id", "block").agg(
+        *[F.max_by(f"set_{c}", F.when(F.col(f"set_{c}").isNotNull(), F.col("rank"))).alias(f"last_{c}") for c in sets]
+    )
+    earlier = Window.partitionBy("target_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = of_block.select("target_id", "block", *[F.last(f"last_{c}", ignorenulls=True).over(earlier).alias(f"last_{c}") for c in sets])
+    so_far = Window.partitionBy("target_id", "block").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    steps = steps.withColumns({f"set_{c}": F.last(f"set_{c}", ignorenulls=True).over(so_far) for c in sets}).join(carried, ["target_id", "block"])
+
+    def current(name: str) -> Column:
+        value = F.coalesce(f"set_{name}", f"last_{name}")
+        return F.when(value.isNotNull(), value["v"]).otherwise(F.col(f"b_{name}")).alias(name)
+
+    return steps.select(
+        "seq", "place", F.col("target_id").alias("billing_id"), "command", ok.alias("accepted"), "reason", "status", *map(current, sets)
+    )
 
 
 COMMANDS = ("status", "plan_id", "billing_cycle", "trial_ends_at", "cancel", "resume")
@@ -558,13 +598,18 @@ def _lifecycle_commands(requests: DataFrame, billing: DataFrame) -> DataFrame:
     return aimed.unionByName(spread).unionByName(rest)
 
 
-def apply_lifecycle(requests: DataFrame, billing: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:
+def apply_lifecycle(
+    requests: DataFrame, billing: DataFrame, plans: DataFrame, users: DataFrame, block: int = BLOCK_COMMANDS
+) -> DataFrame:
     """Status, plan, cycle, trial, cancel and resume commands applied in seq
     order under the lifecycle state machine.
 
     Every command of every request has a row with the decision and the
     subscription's state after it.  One for a whole tenant has a row per live
     subscription; one that no subscription can be found for is refused.
+
+    Commands are worked out in blocks of ``block``, so one subscription with very
+    many of them is shared by many tasks.
     """
     commands = _lifecycle_commands(requests, billing)
     refused = commands.filter(F.col("refused").isNotNull())
@@ -592,6 +637,10 @@ def apply_lifecycle(requests: DataFrame, billing: DataFrame, plans: DataFrame, u
             F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"),
         )
     )
-    steps = j.groupBy("target_id").applyInPandas(_fold_lifecycle, LIFECYCLE_OUT)
-    answers = refused.select("seq", "place", "command", F.lit(False).alias("accepted"), F.col("refused").alias("reason"))
+    steps = _fold_lifecycle(j.filter("b_exists").drop("b_exists"), block)
+    unknown = j.filter(~F.col("b_exists")).select(
+        "seq", "place", F.col("target_id").alias("billing_id"), "command", F.lit("unknown_subscription").alias("refused")
+    )
+    refused = refused.select("seq", "place", "command", "refused").unionByName(unknown, allowMissingColumns=True)
+    answers = refused.withColumnRenamed("refused", "reason").withColumn("accepted", F.lit(False))
     return steps.unionByName(answers, allowMissingColumns=True)

@@ -2,11 +2,14 @@
 
 import datetime as dt
 import json
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from runlens.operators import requests as Q
 from runlens.plans import request_jobs as P
+from runlens.sources.schemas import SCHEMAS
 from tests.oracle import duckdb_rows
 
 KNOWN = ("viewer", "member", "cs", "technical", "admin", "owner", "super_admin")
@@ -244,7 +247,7 @@ def test_invites_equal_one_request_at_a_time(spark, request, folder):
         i["token"]: [i["customer_id"], i["email"].strip(_WS).lower(), i["expires_at"], i["accepted_at"] is not None]
         for i in rows(source, "SELECT * FROM user_invites")
     }
-    seen, issued, want = set(), set(), {}
+    seen, want = set(), {}
     asked = rows(source, "SELECT * FROM admin_requests WHERE kind IN ('invite_create', 'invite_accept')")
     for r in sorted(asked, key=lambda r: r["seq"]):
         p, tenant, reason = payload(r), r["tenant_id"], None
@@ -259,7 +262,7 @@ def test_invites_equal_one_request_at_a_time(spark, request, folder):
                 reason = "unknown_tenant"
             elif not sa and (actor is None or actor["subscription_id"] != tenant or RANK[norm_role(actor["role"])] < 2):
                 reason = "actor_rank"
-            elif email is None or (tenant, email) in emails or (tenant, email) in issued:
+            elif email is None or (tenant, email) in emails:
                 reason = "duplicate_email"
             elif role in PLATFORM and not sa:
                 reason = "platform_role"
@@ -276,7 +279,6 @@ def test_invites_equal_one_request_at_a_time(spark, request, folder):
                         hours = 72
                 ends = r["requested_at"] + dt.timedelta(hours=min(168, max(1, hours)))
                 invites[p["token"]] = [tenant, email, ends, False]
-                issued.add((tenant, email))
             seen.add(r["request_id"])
         else:
             invite = invites.get(p.get("token"))
@@ -297,3 +299,148 @@ def test_invites_equal_one_request_at_a_time(spark, request, folder):
         want[r["seq"]] = reason
     got = {r.seq: r.reason for r in P.process_invites(spark, source).collect()}
     assert got == want
+
+
+def test_an_address_can_be_invited_again_and_a_log_split(spark):
+    """One log gives the same decisions at once or in two runs."""
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+
+    def request(seq, kind, day, **fields):
+        return seq, f"r{seq}", kind, "t", "boss", None, json.dumps(fields), at + dt.timedelta(days=day)
+
+    def create(seq, email, token, day):
+        return request(seq, "invite_create", day, email=email, token=token, expires_in_hours=24)
+
+    def accept(seq, token, day):
+        return request(seq, "invite_accept", day, token=token)
+
+    log = [create(1, "a@x.org", "k1", 0), accept(2, "k1", 3), create(3, "A@x.org ", "k2", 3), accept(4, "k2", 3),
+           create(5, "a@x.org", "k3", 4), accept(6, "nowhere", 4), create(7, "b@x.org", "k2", 5)]
+    requests = spark.createDataFrame(
+        log, "seq long, request_id string, kind string, tenant_id string, actor_user_id string, target_id string, "
+             "payload string, requested_at timestamp"
+    )
+    tenants = spark.createDataFrame([("t", 9)], "id string, seat_limit int")
+    billing, plans = (spark.createDataFrame([], SCHEMAS[name]) for name in ("billing_subscriptions", "plans"))
+
+    def run(asked, invites, users):
+        stored = spark.createDataFrame(
+            invites, "token string, customer_id string, email string, role string, expires_at timestamp, accepted_at timestamp"
+        )
+        people = spark.createDataFrame(
+            [("boss", "t", "boss@x.org", "owner", True, False), *users],
+            "id string, subscription_id string, email string, role string, is_active boolean, is_super_admin boolean",
+        )
+        return Q.process_invites(asked, stored, people, tenants, billing, plans).collect()
+
+    whole = {r.seq: r.reason for r in run(requests, [], [])}
+    assert whole == {1: None, 2: "expired", 3: None, 4: None, 5: "duplicate_email", 6: "unknown_token", 7: "repeated_token"}
+    for cut in range(2, 8):
+        first = run(requests.filter(F.col("seq") < cut), [], [])
+        redeemed = {r.token: r.requested_at for r in first if r.accepted and r.kind == "invite_accept"}
+        stored = [
+            (r.token, r.tenant_id, r.email, r.role, r.expires_at, redeemed.get(r.token))
+            for r in first if r.accepted and r.kind == "invite_create"
+        ]
+        users = [(r.token, "t", r.email, "member", True, False) for r in first if r.token in redeemed and r.kind == "invite_accept" and r.accepted]
+        second = run(requests.filter(F.col("seq") >= cut), stored, users)
+        assert {r.seq: r.reason for r in first + second} == whole
+
+
+def lifecycle_model(commands, billing, plans, users_of):
+    """Answers of (seq, subscription, command, value, time), one after the other."""
+    moves = {
+        "trialing": ("active", "suspended", "cancelled"), "active": ("past_due", "suspended", "cancelled"),
+        "past_due": ("active", "suspended", "cancelled"), "suspended": ("active", "cancelled"), "cancelled": (),
+    }
+    state, out = {k: dict(v) for k, v in billing.items()}, {}
+    for seq, target, command, value, at in commands:
+        now, reason = state.get(target), None
+        if now is None:
+            reason = "unknown_subscription"
+        elif command == "status":
+            if value not in moves:
+                reason = "invalid_status"
+            elif value != now["status"] and value not in moves.get(now["status"], ()):
+                reason = "invalid_transition"
+            else:
+                if now["status"] == "trialing" != value:
+                    now["trial"] = None
+                if value == "cancelled" != now["status"]:
+                    now |= {"flag": False, "end": at}
+                now["status"] = value
+        elif command == "plan_id":
+            active, most = plans.get(value, (None, 0))
+            if active is None:
+                reason = "unknown_plan"
+            elif not active:
+                reason = "inactive_plan"
+            elif 0 < most < users_of:
+                reason = "over_limit"
+            else:
+                now["plan"] = value
+        elif command == "billing_cycle":
+            reason = None if value in ("monthly", "yearly") else "invalid_cycle"
+            now["cycle"] = now["cycle"] if reason else value
+        elif command == "trial_ends_at":
+            day = value if value != "soon" else None
+            reason = "not_trialing" if now["status"] != "trialing" else "invalid_date" if day is None else None
+            now["trial"] = now["trial"] if reason else dt.datetime.fromisoformat(day)
+        elif now["status"] == "cancelled":
+            reason = "already_cancelled"
+        elif command == "resume":
+            now["flag"] = False
+        elif value:
+            now["flag"] = True
+        else:
+            now |= {"status": "cancelled", "trial": None, "flag": False, "end": at}
+        out[seq] = (reason, *(now.values() if now else [None] * 6))
+    return out
+
+
+@pytest.mark.parametrize("block", [1, 4, 500])
+def test_lifecycle_equals_one_command_at_a_time(spark, block):
+    """One subscription has most of the commands; small blocks cut them up."""
+    rng = random.Random(block)
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    statuses = ["trialing", "active", "past_due", "suspended", "cancelled"]
+    names = ["busy", "calm", "done", "odd", "bare", "gone"]
+    stored = {
+        name: {"status": s, "plan": "old", "cycle": "monthly", "trial": at, "flag": False, "end": at}
+        for name, s in zip(names, ["trialing", "active", "cancelled", "canceled", "trialing"])
+    }
+    values = {
+        "status": [*statuses[:4] * 3, "cancelled", "paused"], "plan_id": ["ok", "full", "off", "none"], "billing_cycle": ["monthly", "yearly", "daily"],
+        "trial_ends_at": ["2026-05-01T00:00:00+00:00", "soon"], "cancel": [True, True, True, True, False], "resume": [True],
+    }
+    commands = []
+    for seq in range(160):
+        command = rng.choice(list(values))
+        target = rng.choice(["busy"] * 6 + names) if seq % 40 else "busy"
+        commands.append((seq, target, command, rng.choice(values[command]), at + dt.timedelta(hours=seq)))
+
+    def payload_of(command, value):
+        return json.dumps({"cancel": True, "at_period_end": value} if command == "cancel" else {command: value})
+
+    requests = spark.createDataFrame(
+        [(seq, "t", target, payload_of(command, value), when) for seq, target, command, value, when in commands],
+        "seq long, tenant_id string, target_id string, payload string, requested_at timestamp",
+    ).repartition(4)
+    billing = spark.createDataFrame(
+        [(k, "t", v["plan"], v["cycle"], v["status"], v["trial"], at, v["end"], v["flag"]) for k, v in stored.items()],
+        "id string, customer_id string, plan_id string, billing_cycle string, status string, trial_ends_at timestamp, "
+        "current_period_start timestamp, current_period_end timestamp, cancel_at_period_end boolean",
+    )
+    plans = {"ok": (True, 2), "full": (True, 1), "off": (False, 0)}
+    catalog = spark.createDataFrame([(k, *v) for k, v in plans.items()], "id string, is_active boolean, max_users int")
+    users = spark.createDataFrame([("a", "t", True), ("b", "t", None)], "id string, subscription_id string, is_active boolean")
+
+    def utc(v):
+        return v.astimezone(dt.timezone.utc) if isinstance(v, dt.datetime) else v
+
+    steps = Q.apply_lifecycle(requests, billing, catalog, users, block).collect()
+    got = {
+        s.seq: (s.reason, s.status, s.plan_id, s.billing_cycle, utc(s.trial_ends_at), s.cancel_at_period_end, utc(s.current_period_end))
+        for s in steps
+    }
+    assert got == lifecycle_model(commands, stored, plans, 2)
