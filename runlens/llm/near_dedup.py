@@ -143,21 +143,13 @@ def find_links(members: DataFrame, sets: DataFrame, percent: int, scratch: Scrat
         # What two sets share, times (100 + percent), must reach this for them to be linked.
         needed = (F.col("size") + F.col("other_size")) * percent
         alike = F.least("size", "other_size") * (100 + percent) >= needed
-        pairs = members.join(chosen, "bucket").filter((F.col("component") != F.col("other_component")) & alike)
-        # Members of several common buckets are one pair.
-        pairs = pairs.select(
-            F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b"),
-            F.when(F.col("key") > F.col("other"), F.col("size")).otherwise(F.col("other_size")).alias("size_a"),
-            F.when(F.col("key") > F.col("other"), F.col("other_size")).otherwise(F.col("size")).alias("size_b"),
-        ).distinct()
-        needed = (F.col("size_a") + F.col("size_b")) * percent
-        pairs = (
-            pairs.join(sets.select(F.col("key").alias("a"), F.col("bits").alias("bits_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("bits").alias("bits_b")), "b")
-            .filter((F.col("size_a") - _missing("bits_a", "bits_b")) * (100 + percent) >= needed)
-            .filter((F.col("size_b") - _missing("bits_b", "bits_a")) * (100 + percent) >= needed)
-            .select("a", "b")
-        )
+        alike &= (F.col("size") - _missing("bits", "other_bits")) * (100 + percent) >= needed
+        alike &= (F.col("other_size") - _missing("other_bits", "bits")) * (100 + percent) >= needed
+        # Bitmaps come along for the join alone, which then makes no pair that they rule out.
+        bitmaps = sets.select("key", "bits")
+        others = chosen.join(bitmaps.select(F.col("key").alias("other"), F.col("bits").alias("other_bits")), "other")
+        pairs = members.join(bitmaps, "key").join(others, "bucket").filter((F.col("component") != F.col("other_component")) & alike)
+        pairs = pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
         shared = F.size(F.array_intersect("set_a", "set_b"))
         new = (
             scratch.store("pairs", pairs)
