@@ -108,6 +108,40 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], name: str = "
     )
 
 
+def running(df: DataFrame, by: list[str], order: list[str], value: str, name: str, how: str = "sum", before: bool = False) -> DataFrame:
+    """Add ``name`` = the sum or maximum (``how``) of ``value`` over the rows of the
+    same ``by`` group up to each row under ``order`` (total within a group); with
+    ``before`` the row itself does not count.  NULL where there is nothing to add up.
+
+    Rows are sorted over all tasks, so a group of any size spans as many tasks as
+    it needs.  Each task works on its own slice of a group; only a slice that
+    continues a group from earlier partitions needs what came before.  A partition
+    starts with at most one such slice, so that table has no more rows than there
+    are partitions and is broadcast.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    total, merged = {
+        "sum": (F.sum, lambda a, b: F.when(a.isNotNull() | b.isNotNull(), F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))),
+        "max": (F.max, F.greatest),
+    }[how]
+    ordered = df.orderBy(*by, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ordered.groupBy(*by, "_pid").agg(total(value).alias("_slice"))
+        .withColumn("_carried", total("_slice").over(earlier))
+        .filter(F.col("_carried").isNotNull())
+        .select(*[F.col(k).alias(f"_r_{k}") for k in by], F.col("_pid").alias("_r_pid"), "_carried")
+    )
+    same = F.col("_pid") == F.col("_r_pid")
+    for k in by:
+        same = same & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+    slice_rows = Window.partitionBy(*by, "_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    joined = ordered.withColumn("_within", total(value).over(slice_rows)).join(F.broadcast(carried), same, "left")
+    return joined.withColumn(name, merged(F.col("_carried"), F.col("_within"))).drop(
+        "_pid", "_within", "_carried", "_r_pid", *[f"_r_{k}" for k in by]
+    )
+
+
 def exact_percentiles(df: DataFrame, value: str, probs: dict[str, float], by: list[str] | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per ``by`` group, linearly interpolated
     between the values at 1-based positions floor and ceil of 1 + p (n - 1).

@@ -26,8 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.common import bool_true, is_live, js_trim
-from runlens.operators.access import PLATFORM_ROLES, effective_role, normalize_role, role_rank
+from runlens.functions.common import active_or_null, bool_true, is_live, js_trim
+from runlens.operators.access import PLATFORM_ROLES, effective_role, normalize_role, permission_columns, role_rank
 from runlens.operators.billing import active_users_per_tenant, seat_usage
 from runlens.operators.ranking import rank_within
 from runlens.sources.maintenance import add_months_overflow, uuid_from
@@ -348,6 +348,26 @@ def change_plans(requests: DataFrame, plans: DataFrame, users: DataFrame, billin
     )
 
 
+def tenants_on_new_plans(tenants: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The tenants table after plan changes: each tenant's last accepted one puts the
+    plan and its seat limit on the tenant's row and starts a one-month period."""
+    last = decisions.filter("accepted").groupBy(F.col("tenant_id").alias("id")).agg(
+        F.max_by(F.struct("plan_id", "seat_limit", "requested_at"), "seq").alias("_new")
+    )
+    start = F.col("_new.requested_at")
+    return tenants.join(last, "id", "left").select(
+        *[
+            F.coalesce(F.col("_new.plan_id"), F.col("plan_id")).alias("plan_id") if c == "plan_id"
+            else F.coalesce(F.col("_new.seat_limit"), F.col("seat_limit")).alias("seat_limit") if c == "seat_limit"
+            else F.coalesce(start, F.col("current_period_start")).alias(c) if c == "current_period_start"
+            else F.coalesce(add_months_overflow(start, 1), F.col("current_period_end")).alias(c) if c == "current_period_end"
+            else F.coalesce(start, F.col("updated_at")).alias(c) if c == "updated_at"
+            else F.col(c)
+            for c in tenants.columns
+        ]
+    )
+
+
 def self_service_plan_changes(
     requests: DataFrame, tenants: DataFrame, plans: DataFrame, users: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -376,22 +396,49 @@ def self_service_plan_changes(
         "seq", "tenant_id", F.col("_code").alias("plan_code"), reason.isNull().alias("accepted"), reason.alias("reason"),
         F.col("_plan_id").alias("plan_id"), F.coalesce(F.col("_max_users"), F.lit(0)).alias("seat_limit"), "requested_at",
     )
-    last = decisions.filter("accepted").groupBy(F.col("tenant_id").alias("id")).agg(
-        F.max_by(F.struct("plan_id", "seat_limit", "requested_at"), "seq").alias("_new")
+    changed = tenants_on_new_plans(tenants, decisions)
+    return decisions.drop("plan_id", "seat_limit", "requested_at"), changed
+
+
+def change_own_plans(requests: DataFrame, tenants: DataFrame, plans: DataFrame, users: DataFrame) -> DataFrame:
+    """Decide requests of users to move their own tenant to another plan.
+
+    ``requests`` has seq, actor_user_id, plan_id and requested_at.  The tenant is
+    the actor's.  Refused are unknown and inactive actors, roles that may not change
+    plans, plans that are unknown or no longer sold, unknown tenants, and plans with
+    fewer seats than the tenant has users.  An accepted change carries the plan's
+    seats and a period of one month from the request.
+    """
+    role = effective_role(normalize_role("role"), F.col("is_super_admin"))
+    actors = users.select(
+        F.col("id").alias("actor_user_id"), F.col("subscription_id").alias("tenant_id"), active_or_null().alias("_active"),
+        F.lit(True).alias("_actor"), *permission_columns(role, F.col("is_owner")),
+    ).select("actor_user_id", "tenant_id", "_active", "_actor", F.col("subscription_change_plan").alias("_allowed"))
+    known = tenants.select(F.col("id").alias("tenant_id"), F.lit(True).alias("_tenant"))
+    sold = plans.filter(bool_true("is_active")).select(F.col("id").alias("plan_id"), F.col("max_users").alias("_seats"))
+    j = (
+        requests.select("seq", "actor_user_id", "plan_id", "requested_at")
+        .join(actors, "actor_user_id", "left")
+        .join(known, "tenant_id", "left")
+        .join(active_users_per_tenant(users, "_users"), "tenant_id", "left")
+        .join(sold, "plan_id", "left")
     )
-    start = F.col("_new.requested_at")
-    changed = tenants.join(last, "id", "left").select(
-        *[
-            F.coalesce(F.col("_new.plan_id"), F.col("plan_id")).alias("plan_id") if c == "plan_id"
-            else F.coalesce(F.col("_new.seat_limit"), F.col("seat_limit")).alias("seat_limit") if c == "seat_limit"
-            else F.coalesce(start, F.col("current_period_start")).alias(c) if c == "current_period_start"
-            else F.coalesce(add_months_overflow(start, 1), F.col("current_period_end")).alias(c) if c == "current_period_end"
-            else F.coalesce(start, F.col("updated_at")).alias(c) if c == "updated_at"
-            else F.col(c)
-            for c in tenants.columns
-        ]
+    reason = _first_reason(
+        (F.col("_actor").isNull(), "unknown_user"),
+        (~F.col("_active"), "inactive_user"),
+        (~F.coalesce(F.col("_allowed"), F.lit(False)), "not_allowed"),
+        (F.col("_seats").isNull(), "unknown_plan"),
+        (F.col("_tenant").isNull(), "unknown_tenant"),
+        ((F.col("_seats") > 0) & (F.coalesce(F.col("_users"), F.lit(0)) > F.col("_seats")), "over_limit"),
+    )
+    ok = F.col("reason").isNull()
+    return j.withColumn("reason", reason).select(
+        "seq", "actor_user_id", "tenant_id", ok.alias("accepted"), "reason",
+        F.when(ok, F.col("plan_id")).alias("plan_id"),
+        F.when(ok, F.col("_seats")).alias("seat_limit"),
+        F.when(ok, F.col("requested_at")).alias("period_start"),
+        F.when(ok, add_months_overflow(F.col("requested_at"), 1)).alias("period_end"),
     )
-    return decisions.drop("plan_id", "seat_limit", "requested_at"), changed
 
 
 # ------------------------------------------------------ new subscriptions

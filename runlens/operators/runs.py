@@ -22,7 +22,7 @@ from runlens.functions.common import (
     rate_2dp,
     round_half_up_int,
 )
-from runlens.operators.ranking import top_k, top_k_per_group
+from runlens.operators.ranking import running, top_k, top_k_per_group
 
 RUN_KEY = ["tenant_id", "id"]
 
@@ -446,6 +446,64 @@ def approx_duration_percentiles(ex: DataFrame, accuracy: int = 1000) -> DataFram
     )
 
 
+def daily_duration_summaries(ex: DataFrame, size: int = 2000) -> DataFrame:
+    """One row per workflow and UTC start date with finished runs: their number and
+    a quantile sketch of their durations in milliseconds.
+
+    A KLL sketch keeps actual durations, all of them up to about ``size`` runs and
+    a bounded number beyond; 2000 keeps ranks within about a quarter of a percent.
+    Sketches of many days merge without losing that.
+    """
+    d = finished_durations(ex, "workflow_id").filter(F.col("workflow_id").isNotNull())
+    return d.groupBy("workflow_id", F.to_date("started_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"), F.kll_sketch_agg_double("d", size).alias("durations")
+    )
+
+
+def period_duration_percentiles(summaries: DataFrame, size: int = 2000) -> DataFrame:
+    """Median, 95th and 99th percentile duration per workflow and week (from Monday)
+    or month, from the ``daily_duration_summaries`` alone."""
+    periods = F.array(*[
+        F.struct(F.lit(p).alias("period"), F.to_date(F.date_trunc(p, "day")).alias("period_start")) for p in ("week", "month")
+    ])
+    merged = (
+        summaries.select("workflow_id", "day", "runs", "durations", F.inline(periods))
+        .groupBy("workflow_id", "period", "period_start")
+        .agg(F.sum("runs").alias("runs"), F.kll_merge_agg_double("durations", size).alias("_all"))
+    )
+    at = F.kll_sketch_get_quantile_double("_all", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
+    return merged.withColumn("_p", at).select(
+        "workflow_id", "period", "period_start", "runs",
+        F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"), F.col("_p")[2].alias("p99_ms"),
+    )
+
+
+def run_concurrency(ex: DataFrame) -> DataFrame:
+    """Per tenant and UTC date, and per date for all tenants together (NULL tenant):
+    runs started, the most runs in progress at any start, the first time of that
+    peak, and the summed duration of the started runs.
+
+    A run is in progress from its start up to, but not at, its stop.  Starts and
+    stops are added up per instant first and then along time.
+    """
+    runs = distinct_runs(ex.select(*RUN_KEY, "started_at", "stopped_at").filter(F.col("stopped_at") > F.col("started_at")))
+    changes = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change"), duration_micros().alias("us")),
+        F.struct(F.col("stopped_at").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("us")),
+    )
+    sums = [F.sum(c).alias(c) for c in ("started", "change", "us")]
+    tenants = runs.select("tenant_id", F.inline(changes)).groupBy("tenant_id", "at").agg(*sums)
+    platform = tenants.groupBy("at").agg(*sums).withColumn("tenant_id", F.lit(None).cast("string"))
+    levels = running(tenants.unionByName(platform), ["tenant_id"], ["at"], "change", "level")
+    peak = F.min(F.struct((-F.col("level")).alias("below"), F.col("at")))
+    return (
+        levels.filter(F.col("started") > 0)
+        .groupBy("tenant_id", F.to_date("at").alias("day"))
+        .agg(F.sum("started").alias("runs"), peak.alias("_peak"), (F.sum("us") / F.lit(1000.0)).alias("run_ms"))
+        .select("tenant_id", "day", "runs", (-F.col("_peak.below")).alias("peak_runs"), F.col("_peak.at").alias("peak_at"), "run_ms")
+    )
+
+
 def daily_active_workflows(ex: DataFrame) -> DataFrame:
     """Per UTC day: runs and distinct workflows that ran.
 

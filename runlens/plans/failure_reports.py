@@ -53,6 +53,29 @@ SELECT (row_number() OVER (ORDER BY sec, pos))::INTEGER AS ordinal, type, messag
 """
 
 
+def workflow_outages(spark: SparkSession, source: str) -> DataFrame:
+    """Every outage of every workflow, from its first failure to its recovery."""
+    t = open_tables(spark, source)
+    return FL.workflow_outages(t.executions, t.workflows)
+
+
+# The same outages without failed_node and error_type, which come from payloads.
+OUTAGE_TIMES_SQL = """
+WITH r AS (SELECT DISTINCT tenant_id, id, workflow_id, started_at, status = 'success' AS ok FROM executions
+           WHERE workflow_id IS NOT NULL AND started_at IS NOT NULL AND (status = 'success' OR lower(status) IN ('error', 'failed'))),
+s AS (SELECT *, count(*) FILTER (WHERE ok) OVER (PARTITION BY tenant_id, workflow_id ORDER BY started_at, id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - ok::INTEGER AS stretch FROM r),
+o AS (SELECT tenant_id, workflow_id, stretch, min(started_at) FILTER (WHERE NOT ok) AS began_at,
+        max(started_at) FILTER (WHERE NOT ok) AS last_failure_at, count(*) FILTER (WHERE NOT ok) AS failures,
+        max(started_at) FILTER (WHERE ok) AS recovered_at
+      FROM s GROUP BY ALL HAVING failures > 0)
+SELECT o.tenant_id, workflow_id, (row_number() OVER (PARTITION BY o.tenant_id, workflow_id ORDER BY stretch))::INTEGER AS outage_no,
+  w.name AS workflow_name, began_at, last_failure_at, failures, recovered_at,
+  (epoch_us(recovered_at) - epoch_us(began_at)) / 1000.0::DOUBLE AS downtime_ms
+FROM o LEFT JOIN workflows w ON w.id = workflow_id
+"""
+
+
 def error_signatures(spark: SparkSession, source: str) -> DataFrame:
     """Failed runs grouped by failed node, error type and short message."""
     return FL.error_signatures(open_tables(spark, source).executions)

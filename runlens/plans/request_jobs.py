@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runlens.operators import audit as A
 from runlens.operators import requests as Q
+from runlens.plans.account_reports import ENTITLEMENTS_SQL
 from runlens.plans.audit_reports import import_changes
 from runlens.plans.common import open_tables
 from runlens.sources.maintenance import add_months_overflow, uuid_from
@@ -120,6 +121,39 @@ def change_plans(spark: SparkSession, source: str) -> DataFrame:
     return decisions.select("seq", "tenant_id", "accepted", "reason", "from_plan_id", "to_plan_id", "created_row")
 
 
+def self_service_plan_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Users' changes of their own tenant's plan; the tenants table is written with
+    the plan, seats and period of each tenant's last accepted change."""
+    t = open_tables(spark, source)
+    asked = _of(t, "plan_change").withColumn("plan_id", F.get_json_object("payload", "$.plan_id"))
+    decisions = write_snapshot(Q.change_own_plans(asked, t.tenants, t.plans, t.users), spark, "own_plan_change_decisions")
+    changes = decisions.withColumnRenamed("period_start", "requested_at")
+    write_version(Q.tenants_on_new_plans(t.tenants, changes), spark, "tenants_after_own_plan_changes")
+    return decisions
+
+
+SELF_SERVICE_PLAN_CHANGES_SQL = f"""
+WITH may AS ({ENTITLEMENTS_SQL}),
+used AS (SELECT subscription_id AS tenant_id, count(*) FILTER (WHERE is_active IS NOT FALSE) AS n FROM users GROUP BY 1),
+j AS (
+  SELECT r.seq, r.actor_user_id, u.subscription_id AS tenant_id, p.id AS plan_id, p.max_users AS seat_limit, r.requested_at,
+    CASE WHEN u.id IS NULL THEN 'unknown_user' WHEN u.is_active IS FALSE THEN 'inactive_user'
+         WHEN may.subscription_change_plan IS NOT TRUE THEN 'not_allowed' WHEN p.id IS NULL THEN 'unknown_plan'
+         WHEN t.id IS NULL THEN 'unknown_tenant'
+         WHEN p.max_users > 0 AND p.max_users < coalesce(used.n, 0) THEN 'over_limit' END AS reason
+  FROM admin_requests r LEFT JOIN users u ON u.id = r.actor_user_id LEFT JOIN may ON may.id = u.id
+    LEFT JOIN plans p ON p.is_active AND p.id = json_extract_string(r.payload, '$.plan_id')
+    LEFT JOIN tenants t ON t.id = u.subscription_id LEFT JOIN used ON used.tenant_id = u.subscription_id
+  WHERE r.kind = 'plan_change')
+SELECT seq, actor_user_id, tenant_id, reason IS NULL AS accepted, reason,
+  CASE WHEN reason IS NULL THEN plan_id END AS plan_id, CASE WHEN reason IS NULL THEN seat_limit END AS seat_limit,
+  CASE WHEN reason IS NULL THEN requested_at END AS period_start,
+  CASE WHEN reason IS NULL THEN date_trunc('month', requested_at) + INTERVAL 1 MONTH
+       + (requested_at - date_trunc('month', requested_at)) END AS period_end
+FROM j
+"""
+
+
 def open_subscriptions(spark: SparkSession, source: str) -> DataFrame:
     """New billing subscriptions opened from requests, with creation history."""
     t = open_tables(spark, source)

@@ -387,6 +387,30 @@ def approx_duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
     return R.approx_duration_percentiles(open_tables(spark, source).executions)
 
 
+def period_duration_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Run durations of every workflow per week and month.  One summary per workflow
+    and day is stored; the percentiles come from the stored summaries."""
+    t = open_tables(spark, source)
+    return R.period_duration_percentiles(write_snapshot(R.daily_duration_summaries(t.executions), spark, "daily_durations"))
+
+
+def run_concurrency(spark: SparkSession, source: str) -> DataFrame:
+    """Most runs in progress at once per tenant and day, and for all tenants."""
+    return R.run_concurrency(open_tables(spark, source).executions)
+
+
+RUN_CONCURRENCY_SQL = """
+WITH r AS (SELECT DISTINCT tenant_id, id, started_at, stopped_at FROM executions WHERE stopped_at > started_at),
+a AS (SELECT tenant_id, started_at, stopped_at FROM r UNION ALL SELECT NULL, started_at, stopped_at FROM r),
+c AS (SELECT tenant_id, started_at AS moment, 1 AS change, epoch_us(stopped_at) - epoch_us(started_at) AS us FROM a
+      UNION ALL SELECT tenant_id, stopped_at, -1, NULL FROM a),
+l AS (SELECT *, sum(change) OVER (PARTITION BY tenant_id ORDER BY moment) AS level FROM c)
+SELECT tenant_id, moment::DATE AS day, count(*) AS runs, max(level)::BIGINT AS peak_runs,
+  arg_max(moment, (level, -epoch_us(moment))) AS peak_at, sum(us)::DOUBLE / 1000.0::DOUBLE AS run_ms
+FROM l WHERE change = 1 GROUP BY 1, 2
+"""
+
+
 def approx_daily_active_workflows(spark: SparkSession, source: str) -> DataFrame:
     """Runs and distinct workflows per UTC day."""
     return R.daily_active_workflows(open_tables(spark, source).executions)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from runlens.operators import requests as Q
 from runlens.plans import request_jobs as P
 from runlens.sources.schemas import SCHEMAS
-from tests.oracle import duckdb_rows
+from runlens.sources.tables import read_latest, read_table
+from tests.oracle import assert_same, duckdb_rows
 
 KNOWN = ("viewer", "member", "cs", "technical", "admin", "owner", "super_admin")
 LEGACY = {"user": "member", "developer": "member", "engineering": "technical", "ops": "technical",
@@ -444,3 +445,21 @@ def test_lifecycle_equals_one_command_at_a_time(spark, block):
         for s in steps
     }
     assert got == lifecycle_model(commands, stored, plans, 2)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd"])
+def test_self_service_plan_changes(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    decisions = P.self_service_plan_changes(spark, source)
+    assert assert_same(decisions, source, P.SELF_SERVICE_PLAN_CHANGES_SQL)
+    last = {r.tenant_id: r for r in decisions.filter("accepted").orderBy("seq").collect()}
+    before = {r.id: r for r in read_table(spark, source, "tenants").collect()}
+    after = {r.id: r for r in read_latest(spark, "tenants_after_own_plan_changes").collect()}
+    assert after.keys() == before.keys()
+    for tenant, row in after.items():
+        if tenant in last:
+            new = last[tenant]
+            assert (row.plan_id, row.seat_limit) == (new.plan_id, new.seat_limit)
+            assert (row.current_period_start, row.current_period_end) == (new.period_start, new.period_end)
+        else:
+            assert row == before[tenant]

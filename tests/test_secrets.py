@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from runlens.operators.secrets import check_secret_envelopes, decrypt_secrets, encrypt_secrets
+from runlens.operators.secrets import check_secret_envelopes, decrypt_secrets, encrypt_secrets, rotate_secrets_key
 from runlens.plans import account_reports as P
 from tests.oracle import duckdb_rows
 
@@ -69,3 +69,29 @@ def test_round_trip_and_required_fields(spark):
     assert opened["5"].problem == "not_json_secrets"
     wrong = {r.id: r.problem for r in decrypt_secrets(sealed, bytes(32)).collect()}
     assert set(wrong.values()) == {"decrypt_failed"}
+
+
+def test_key_rotation_keeps_every_byte_and_runs_once(spark):
+    new_key = bytes(range(64, 96))  # made-up, like the secrets below
+    secrets = {"1": b'{"apiKey": "k-1"}', "2": b"not json", "3": b"\xff\x00\xfe", "4": "caf\u00e9 ".encode() * 3000}
+    plain = spark.createDataFrame([(i, bytearray(b)) for i, b in secrets.items()], "id string, secret binary")
+    stored = encrypt_secrets(plain, "secret", KEY).drop("secret")
+    other = encrypt_secrets(spark.createDataFrame([("5", "x")], "id string, secret string"), "secret", bytes(32)).drop("secret")
+    current = encrypt_secrets(spark.createDataFrame([("6", "y")], "id string, secret string"), "secret", new_key).drop("secret")
+    odd = spark.createDataFrame([("7", None), ("8", "junk"), ("9", '{"v": 2}')], "id string, encrypted_secrets_json string")
+    before = stored.union(other).union(current).union(odd).checkpoint()
+    after = rotate_secrets_key(before, KEY, new_key).checkpoint()
+    got = {r.id: r for r in after.collect()}
+    assert {i: r.outcome for i, r in got.items()} == dict.fromkeys("1234", "rotated") | {"6": "current"} | dict.fromkeys("5789", "unreadable")
+    old = {r.id: r.encrypted_secrets_json for r in before.collect()}
+    assert all(got[i].encrypted_secrets_json == old[i] for i in "56789")
+    envelopes = {i: json.loads(got[i].encrypted_secrets_json) for i in secrets}
+    assert len({e["iv"] for e in envelopes.values()} | {json.loads(old[i])["iv"] for i in secrets}) == 8
+    assert all(envelope_problem(got[i].encrypted_secrets_json) is None for i in secrets)
+    twice = {r.id: r for r in rotate_secrets_key(after.drop("outcome"), KEY, new_key).collect()}
+    assert "rotated" not in {r.outcome for r in twice.values()}
+    assert {i: r.encrypted_secrets_json for i, r in twice.items()} == {i: r.encrypted_secrets_json for i, r in got.items()}
+    fields = "from_json(encrypted_secrets_json, 'iv string, ct string, tag string')"
+    sealed = after.filter("outcome = 'rotated'").selectExpr("id", f"{fields} AS e", f"unhex('{new_key.hex()}') AS k")
+    opened = sealed.selectExpr("id", "aes_decrypt(unbase64(e.iv) || unbase64(e.ct) || unbase64(e.tag), k, 'GCM') AS secret")
+    assert {r.id: bytes(r.secret) for r in opened.collect()} == secrets
