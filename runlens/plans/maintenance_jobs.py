@@ -216,7 +216,9 @@ def ingest_executions(spark: SparkSession, source: str) -> DataFrame:
     runs, quarantine = M.clean_runs(t.executions)
     name = source_table("runs", source)
     append_new(quarantine, spark, f"{name}_quarantine", ["tenant_id", "id"])
-    append_new(runs, spark, name, ["tenant_id", "id"], partition_by=["run_date"])
+    # A re-delivered run keeps its start, so older dates need no look.
+    dates = t.executions.select(F.to_date("started_at").alias("run_date"))
+    append_new(runs, spark, name, ["tenant_id", "id"], partition_by="run_date", batch=dates)
     return read_written(spark, name, runs.schema)
 
 

@@ -109,8 +109,8 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate keys, NULL required values and dangling references, one row
     per (table, check, column) that finds at least one offending row.
 
-    Each check is an aggregate or an anti join over key columns only; the
-    findings are a union of one-row aggregates.
+    Each check is an aggregate over key columns only, references with an anti
+    join behind it; the findings are a union of one-row aggregates.
     """
     parts = []
     for table, keys in DUPLICATE_KEYS.items():
@@ -132,8 +132,10 @@ def check_integrity(tables: dict[str, DataFrame]) -> DataFrame:
         if child not in tables or parent not in tables:
             continue
         keys = tables[parent].select(F.col(pcol).alias(ccol)).filter(F.col(ccol).isNotNull()).distinct()
-        dangling = tables[child].select(ccol).filter(F.col(ccol).isNotNull()).join(keys, ccol, "left_anti")
-        parts.append(_finding(dangling, child, "orphan", ccol, F.count(F.lit(1))))
+        # Rows are counted per value first, so the join sees each value once.
+        named = tables[child].filter(F.col(ccol).isNotNull()).groupBy(ccol).agg(F.count(F.lit(1)).alias("_n"))
+        dangling = named.join(keys, ccol, "left_anti")
+        parts.append(_finding(dangling, child, "orphan", ccol, F.coalesce(F.sum("_n"), F.lit(0))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -249,22 +251,22 @@ def read_log_files(spark, path: str) -> DataFrame:
 
 def tail_logs(lines: DataFrame, n: int = 500) -> DataFrame:
     """The last ``n`` (clamped to 1..2000) non-empty lines of every log file,
-    numbered 1.. in line order.
+    numbered 1.. in line order.  A repeated line of the same number counts once.
 
-    A group-limited window keeps at most n lines per file per task before the
-    shuffle, so a very large file is cut down where it is read.
+    Copies share a rank, so each task cuts a file down to its last n lines and
+    their copies before anything is shuffled, and copies go after that.
     """
     n = max(1, min(2000, int(n)))
-    kept = lines.filter(js_trim(F.col("text")) != "").distinct()
-    w = Window.partitionBy("file").orderBy(F.desc("line_no"))
-    last = kept.withColumn("_from_end", F.row_number().over(w)).filter(F.col("_from_end") <= n)
-    counts = kept.groupBy("file").agg(F.count(F.lit(1)).alias("_total"))
-    return last.join(counts, "file").select(
-        "file",
-        "line_no",
-        (F.least(F.col("_total"), F.lit(n)) - F.col("_from_end") + 1).cast("int").alias("pos"),
-        "text",
+    w = Window.partitionBy("file").orderBy(F.desc("line_no"), "text")
+    last = (
+        lines.select("file", "line_no", "text")
+        .filter(js_trim(F.col("text")) != "")
+        .withColumn("_from_end", F.dense_rank().over(w))
+        .filter(F.col("_from_end") <= n)
+        .distinct()
     )
+    found = F.max("_from_end").over(Window.partitionBy("file"))
+    return last.select("file", "line_no", (found - F.col("_from_end") + 1).cast("int").alias("pos"), "text")
 
 
 # ------------------------------------------------------------ request log
@@ -494,17 +496,24 @@ def merge_snapshot(stored: DataFrame, new: DataFrame, key: str, take_new: list[s
 
 def clean_runs(executions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(runs, quarantine): one row per run with duration and start date, and
-    the runs without a workflow set aside with reason 'missing_workflow'."""
-    unique = executions.distinct()
+    the runs without a workflow set aside with reason 'missing_workflow'.
+
+    Each of the two reads and compares its own rows only.  Copies meet by the
+    run's key, and a join on that key needs no other shuffle.
+    """
+
+    def unique(rows: DataFrame) -> DataFrame:
+        return rows.repartition("tenant_id", "id").distinct()
+
     dur = F.when(
         F.col("started_at").isNotNull() & F.col("stopped_at").isNotNull(),
         (F.unix_micros("stopped_at") - F.unix_micros("started_at")) / F.lit(1000.0),
     ).otherwise(F.lit(0.0))
-    runs = unique.filter(F.col("workflow_id").isNotNull()).select(
+    runs = unique(executions.filter(F.col("workflow_id").isNotNull())).select(
         "tenant_id", "id", "workflow_id", "status", "mode", "started_at", "stopped_at", "data",
         dur.alias("duration_ms"), F.to_date("started_at").alias("run_date"),
     )
-    quarantine = unique.filter(F.col("workflow_id").isNull()).select(
+    quarantine = unique(executions.filter(F.col("workflow_id").isNull())).select(
         "tenant_id", "id", "status", "mode", "started_at", "stopped_at", "data", F.lit("missing_workflow").alias("reason")
     )
     return runs, quarantine

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.session import table_path
@@ -126,19 +126,32 @@ def read_written(spark: SparkSession, name: str, schema=None) -> DataFrame | Non
     return reader.parquet(path)
 
 
-def append_new(df: DataFrame, spark: SparkSession, name: str, keys: list[str], partition_by=None) -> None:
+def append_new(
+    df: DataFrame, spark: SparkSession, name: str, keys: list[str], partition_by: str | None = None, batch: DataFrame | None = None
+) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in table ``name``.
 
     Re-running with the same input appends nothing, which makes backfills and
     retries idempotent.  The anti join is planned against the files present
     when the job starts, so the rows it appends are not read back by itself.
+
+    ``partition_by`` names a date that a key never changes, such as a run's start
+    date.  The table then has a folder per date, and only the folders of dates in
+    the batch are read.  ``batch`` may give these dates, repeats included, where
+    that is cheaper than asking ``df`` for them.
     """
     existing = read_written(spark, name, df.schema)
+    if existing is not None and partition_by:
+        existing = existing.filter(_on_dates(df if batch is None else batch, partition_by))
     new = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
-    writer = new.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_path(spark, name))
+    new.write.mode("append").partitionBy(*([partition_by] if partition_by else [])).parquet(table_path(spark, name))
+
+
+def _on_dates(batch: DataFrame, column: str) -> Column:
+    """Whether ``column`` is a date of the batch (one row per day comes to the driver)."""
+    days = [row[0] for row in batch.select(column).distinct().collect()]
+    known = F.col(column).isin([day for day in days if day is not None])
+    return known | F.col(column).isNull() if None in days else known
 
 
 def lit_null(dtype: str):

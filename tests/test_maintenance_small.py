@@ -3,8 +3,11 @@
 import datetime as dt
 import os
 import tempfile
+import uuid
 
+from runlens.session import table_path
 from runlens.sources import maintenance as M
+from runlens.sources.tables import append_new
 
 UTC = dt.timezone.utc
 
@@ -68,3 +71,28 @@ def test_missing_columns_report(spark, sf001):
     got = sorted((r.table_name, r.check, r.column_name) for r in M.missing_columns(spark, folder, ["plans"]).collect())
     assert got == [("plans", "missing_column", "description"), ("plans", "missing_column", "max_tasks")]
     assert M.missing_columns(spark, sf001, ["plans", "users"]).count() == 0
+
+
+def test_tail_counts_repeated_lines_once(spark):
+    # made-up log lines; every one is delivered three times
+    rows = [("a.log", i, f"line {i}") for i in range(1, 8)] + [("b.log", 1, "only"), ("b.log", 2, " \t")]
+    lines = spark.createDataFrame(rows * 3, "file string, line_no long, text string").repartition(5)
+    tail = sorted(map(tuple, M.tail_logs(lines, n=3).collect()))
+    assert tail == [("a.log", 5, 1, "line 5"), ("a.log", 6, 2, "line 6"), ("a.log", 7, 3, "line 7"), ("b.log", 1, 1, "only")]
+
+
+def test_append_reads_only_dates_of_the_batch(spark):
+    """A broken file of another date would stop the append if it were read."""
+    days = [dt.date(2026, 2, 1), dt.date(2026, 2, 2), None]
+    first = spark.createDataFrame([(i, days[i % 3], "old") for i in range(9)], "id long, day date, note string")
+    name = f"dated-{uuid.uuid4().hex}"
+    append_new(first, spark, name, ["id"], partition_by="day")
+    other = os.path.join(table_path(spark, name), "day=2026-01-01")
+    os.makedirs(other)
+    with open(os.path.join(other, "part-0.parquet"), "w") as f:
+        f.write("deliberately no Parquet file")
+    again = spark.createDataFrame([(1, days[1], "new"), (2, None, "new"), (11, None, "new"), (10, days[1], "new")], "id long, day date, note string")
+    append_new(again, spark, name, ["id"], partition_by="day")
+    stored = spark.read.schema(first.schema).parquet(table_path(spark, name))
+    kept = stored.filter("day is null or day > '2026-01-31'")
+    assert sorted((r.id, r.note) for r in kept.collect()) == [(i, "old") for i in range(9)] + [(10, "new"), (11, "new")]
