@@ -33,6 +33,36 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_k(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_levels_halve_and_bounds_hold():
+    """Every node covers its rows, and no pair of nodes has a product above its bound."""
+    rng = np.random.default_rng(4)
+    for x in (rng.normal(size=(150, 6)), rng.normal(size=(5, 3))[rng.integers(0, 5, 150)], np.zeros((7, 2)), np.ones((1, 2))):
+        order, gaps = vector_search.spread(x)
+        assert sorted(order) == list(range(len(x))) and (np.diff(gaps[1:]) <= 1e-9).all()
+        tree = vector_search.CoverTree(x[order], gaps)
+        assert tree.widths[-1] == len(x)
+        scores = tree.vectors @ tree.vectors.T
+        for level, (width, at) in enumerate(zip(tree.widths, tree.nodes)):
+            centres, m = tree.vectors[:width], tree.measures[level]
+            limits = vector_search.bound(centres @ centres.T, m[:, :, None], m[:, None, :])
+            assert (scores <= limits[np.ix_(at, at)] + 1e-9).all()
+
+
+def test_clusters_are_passed_over(spark, monkeypatch):
+    """Queries of one cluster meet the data groups of few others."""
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 50)
+    monkeypatch.setattr(vector_search, "QUERIES", 5)
+    seen = []
+    pairs = vector_search.group_pairs
+    monkeypatch.setattr(vector_search, "group_pairs", lambda q, d, cells: seen.append((pairs(q, d, cells).count(), q.count() * d.count())) or pairs(q, d, cells))
+    rng = np.random.default_rng(2)
+    x = np.repeat(np.eye(16) * 3, 50, axis=0) + rng.normal(size=(800, 16)) / 100
+    vectors = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+    assert vector_search.top_k(vectors, F.col("vec_id") % 10 == 0).count() == 400
+    kept, whole = seen[0]
+    assert kept < whole / 4
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     """Payloads larger than a chunk, repeated, short, empty and null ones."""
     long, page = "<p>é\r\n\r\n</p>" * 400, "<html>" + "same " * 40
