@@ -144,7 +144,12 @@ def append_new(
     if existing is not None and partition_by:
         existing = existing.filter(_on_dates(df if batch is None else batch, partition_by))
     new = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
-    new.write.mode("append").partitionBy(*([partition_by] if partition_by else [])).parquet(table_path(spark, name))
+    writer = new.write.mode("append")
+    if partition_by:
+        # A day's rows meet before they are written, else every task adds a file to every
+        # day.  Adaptive execution splits days too large for one task.
+        writer = new.hint("rebalance", F.col(partition_by)).write.mode("append").partitionBy(partition_by)
+    writer.parquet(table_path(spark, name))
 
 
 def _on_dates(batch: DataFrame, column: str) -> Column:
