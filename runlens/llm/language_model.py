@@ -46,6 +46,7 @@ END = np.uint64(1)  # ends every text and precedes its first word
 BYTES_PER_SHARD = 16 << 20  # of text
 LEAST_SHARDS = 48
 TOKENS_AT_ONCE = 2_500_000
+SCORED_AT_ONCE = 3 << 20  # bytes of text; every look-up visits all shards, and their number grows with the corpus
 WORD_BITS = np.uint64((1 << 48) - 1)  # of a word's hash; few enough to send, and of 100 million words only some 20 pairs agree
 SAMPLE_BYTES = 4 << 20  # of text, to find the frequent words
 BUCKET_BITS = 13
@@ -135,9 +136,14 @@ def frequent_words(texts: DataFrame, size: int, shards: int) -> np.ndarray:
     return np.union1d(words[counts * 2 * shards > len(tokens)], np.array([END]))
 
 
+def _among(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Which words are among the frequent ones, which are in order and never none."""
+    return frequent[np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)] == words
+
+
 def _places(middle: np.ndarray, pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Hashes that deal triples by their middle word, or by a pair where it is frequent."""
-    return np.where(np.isin(middle, frequent), pairs, _spread(middle))
+    return np.where(_among(middle, frequent), pairs, _spread(middle))
 
 
 def count_triples(texts: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
@@ -159,7 +165,7 @@ def count_triples(texts: DataFrame, shards: int, frequent: np.ndarray) -> DataFr
         u, v, w = u[at], v[at], tokens[at]
         triple = np.stack([x[at] for x in (*_previous(numbers, np.searchsorted(words, END)), numbers)])
         del numbers
-        split = np.isin(v, frequent)
+        split = _among(v, frequent)
         contexts, pairs = np.flatnonzero(split & (v != END)), np.flatnonzero(split)
         whole = np.flatnonzero(~split)
         at = np.concatenate([whole, contexts, pairs])
@@ -228,7 +234,7 @@ def _map(folder: str, stored: str) -> list[np.ndarray]:
     arrays, offset = [], 0
     for kind, length in (x.split(":") for x in layout):
         n = int(length)
-        arrays.append(np.memmap(file, kind, "r", offset, (n,)) if n else np.zeros(0, kind))
+        arrays.append(np.memmap(file, kind, "r", offset, (n,)).view(np.ndarray) if n else np.zeros(0, kind))
         offset += n * np.dtype(kind).itemsize
     return arrays
 
@@ -519,7 +525,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/language-model-{uuid.uuid4().hex}"
     model = train(rows.filter(~F.col("held_out")).select("text"), folder)
     schema = "n_tokens long, n_known long, base_score double, score double"
-    scored = cut_lineage(map_texts(rows, schema, lambda: mapped(model).scores))
+    scored = cut_lineage(map_texts(rows, schema, lambda: mapped(model).scores, bytes_at_once=SCORED_AT_ONCE))
     fs, path = pa.fs.FileSystem.from_uri(folder)
     if fs.get_file_info(path).type == pa.fs.FileType.Directory:
         fs.delete_dir(path)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,26 @@ def utf8(column: str | Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
+def slices(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch, of ``SLICE_ROWS`` rows or of more with up to ``size`` bytes of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = before = 0
+    while start < batch.num_rows:
+        end = min(batch.num_rows, max(start + SLICE_ROWS, int(np.searchsorted(ends, before + size, "right"))))
+        yield batch.slice(start, end - start)
+        start, before = end, ends[end - 1]
+
+
 def map_texts(
-    df: DataFrame, schema: str, make: Callable[[], Callable[[list[bytes]], dict[str, list]]], text: str = "text"
+    df: DataFrame, schema: str, make: Callable[[], Callable[[list[bytes]], dict[str, list]]], text: str = "text",
+    bytes_at_once: int = 0,
 ) -> DataFrame:
     """Add columns computed from the binary column ``text``, which is dropped.
 
     ``make`` runs once per task and returns a function from a list of texts to
     the new columns' values, declared in ``schema``.  All other columns of
-    ``df`` are carried through.
+    ``df`` are carried through.  The function gets ``SLICE_ROWS`` texts at a time,
+    or more as long as they have no more than ``bytes_at_once`` in all.
     """
     kept = [field for field in df.schema if field.name != text]
     out = df.sparkSession.createDataFrame([], schema).schema
@@ -46,8 +59,7 @@ def map_texts(
         work = make()
         WORKER_STATE.drop_unless_asked()
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
+            for rows in slices(batch, text, bytes_at_once):
                 new = work(rows.column(text).to_pylist())
                 added = {n: pa.array(new[n], kind) for n, kind in kinds.items()}
                 yield pa.RecordBatch.from_pydict({n: rows.column(n) for n in names} | added)

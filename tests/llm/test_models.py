@@ -6,9 +6,11 @@ import string
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from runlens.llm import language_model, secret_scan, toxicity
+from runlens.llm.texts import map_texts, slices
 
 WORDS = ["the", "workflow", "failed", "again", "because", "token", "server", "restarted", "nightly", "job"]
 
@@ -124,6 +126,20 @@ def test_language_model_equals_brute_force(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_scoring_takes_many_short_texts_at_once(spark, monkeypatch):
+    """Each look-up visits all files of the model, so few of them must do for many texts."""
+    batch = pa.RecordBatch.from_pydict({"text": [b"the job"] * 3000 + [b"x" * 3000, None] * 200})
+    parts = list(slices(batch, "text", 30_000))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert [p.num_rows for p in parts] == [3006, 128, 128, 128, 10]
+    assert [p.num_rows for p in slices(batch, "text", 0)] == [128] * 26 + [72]
+    assert not list(slices(batch.slice(0, 0), "text", 1))
+    sizes = []
+    monkeypatch.setattr(language_model, "map_texts", lambda *args, bytes_at_once=0, **kw: sizes.append(bytes_at_once) or map_texts(*args, **kw))
+    language_model.score_texts(spark.createDataFrame([(1, "the job")], "doc_id long, text string"), F.lit(False))
+    assert sizes[0] >= 1 << 20
+
+
 def test_language_model_uses_two_words_of_context(spark):
     # made-up texts: "or" is followed by the word before it, which a single word of context cannot tell
     names = ["red", "green", "blue", "grey"]
