@@ -12,6 +12,8 @@ have: byte-pair tokens are right wherever every two neighbours are.
 
 from __future__ import annotations
 
+import os
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -25,6 +27,8 @@ LEAF = 256  # symbols encoded at once
 WINDOW = 4  # tokens on each side of a cut in the first window
 LONG_BYTES = 1 << 18  # texts from this size on are spread over tasks
 PIECE_CHARS = 1 << 15
+# Letters below U+0250 that have one lower-case letter, and ASCII signs after them.
+LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-/:-@\[-`{-~]*)")
 
 WHOLE, OPEN, LAST = 0, 1, 2  # kinds of piece: whole words; part of a word; its last part
 
@@ -37,7 +41,11 @@ class Encoder:
     def __init__(self, table: MergeTable):
         self.table = table
         self.names = {i: name for name, i in (table.vocab | table.special).items()}
+        self.written = {str(i): name for i, name in self.names.items()}
         self.words: dict[str, str] = {}
+        self.parts: dict[str, str] = {}
+        # In such words letters and signs never merge, and case makes no difference.
+        self.splits = all(self.library(["Wörd.,", "AB'"])[i] == " ".join(self.library(p)) for i, p in enumerate((["wörd", ".,"], ["ab", "'"])))
         self.bases: dict[int, list[int]] = {}
 
     def base(self, token: int) -> list[int]:
@@ -80,6 +88,23 @@ class Encoder:
                     ids += self.encode(self.table.symbols(piece))
         return " ".join(map(str, ids))
 
+    def library(self, words: list[str]) -> list[str]:
+        """Ids of short words, joined by spaces, by the tokenizer's library."""
+        return [" ".join(map(str, e.ids)) for e in self.table.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def short(self, words: list[str]) -> list[str]:
+        """Ids of short words.  Their letters and the signs after them are remembered apart, as most of them recur."""
+        if not self.splits:
+            return self.library(words)
+        found = map(LETTERS_AND_SIGNS.fullmatch, words)
+        cut = [(m[1].lower(), m[2]) if m else (w, "") for w, m in zip(words, found, strict=True)]
+        if len(self.parts) >= self.LIMIT:
+            self.parts.clear()
+        known = self.parts
+        new = list({part for parts in cut for part in parts if part not in known})
+        known.update(zip(new, self.library(new), strict=True))
+        return [f"{known[letters]} {known[signs]}" if signs else known[letters] for letters, signs in cut]
+
     def texts(self, texts: list[str]) -> list[str]:
         """Ids of each text, joined by spaces.  Spaces and line ends only part words."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
@@ -88,8 +113,7 @@ class Encoder:
         known = self.words
         new = list({w for words in split for w in words if w not in known})
         short = [w for w in new if len(w) <= LEAF]
-        encoded = self.table.tokenizer.encode_batch_fast(short, add_special_tokens=False)
-        known.update(zip(short, (" ".join(map(str, e.ids)) for e in encoded), strict=True))
+        known.update(zip(short, self.short(short), strict=True))
         long = {w: self.word(w) for w in new if len(w) > LEAF}
         known.update(long)
         found = [" ".join(filter(None, map(known.__getitem__, words))) for words in split]
@@ -100,7 +124,7 @@ class Encoder:
     def decode(self, ids: str) -> str:
         """The text of ids, as the tokenizer file's decoder gives it."""
         decoder = self.table.tokenizer.decoder
-        tokens = map(self.names.__getitem__, map(int, ids.split()))
+        tokens = map(self.written.__getitem__, ids.split())
         return " ".join(tokens) if decoder is None else decoder.decode(list(tokens))
 
     def cut(self, text: str) -> list[tuple[int, str]]:
@@ -158,6 +182,7 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks keep all cores busy
     return Encoder(merge_table(path))
 
 

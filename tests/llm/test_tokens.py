@@ -66,6 +66,15 @@ def test_joins_of_cut_words_equal_whole_words():
             assert encoder.join(left, encoder.encode(encoder.table.symbols(word[cut:]))) == whole
 
 
+def test_letters_are_encoded_once_in_any_case_and_with_any_signs():
+    encoder = bpe_codec.Encoder(bpe_codec.merge_table(WORD_BPE))
+    library, asked = encoder.library, []
+    encoder.library = lambda words: asked.extend(words) or library(words)
+    text = "Wörter wörter, WÖRTER. (wörter) don't"
+    assert encoder.texts([text, text]) == [" ".join(map(str, Tokenizer.from_file(WORD_BPE).encode(text).ids))] * 2
+    assert sorted(filter(None, asked)) == ["(wörter)", ",", ".", "don't", "wörter"]
+
+
 def test_packed_pieces_restore_every_document(docs):
     library = Tokenizer.from_file(BYTE_BPE)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
