@@ -48,7 +48,7 @@ def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
 class TokenIds:
     """Token ids of texts as bytes (little-endian, 32 bits each), by word."""
 
-    LIMIT = 800_000
+    LIMIT = 300_000  # words remembered, about 80 MB; rarer ones are as quickly encoded again
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)

@@ -91,6 +91,14 @@ def test_packed_pieces_restore_every_document(docs):
     assert full.ngroups <= 1.2 * got.length.sum() / 64 + 1
 
 
+def test_words_remembered_for_packing_stay_few():
+    """Workers keep them beside Spark's own memory, however many different words there are."""
+    ids = packing.TokenIds(BYTE_BPE)
+    for start in range(0, 600_000, 20_000):
+        ids.of_texts([" ".join(f"w{i}" for i in range(start, start + 20_000))])
+        assert len(ids.words) <= 320_000
+
+
 def test_sum_of_squares_rule():
     """Every placement leaves the least sum of squares that any choice would."""
     rng = np.random.default_rng(2)
