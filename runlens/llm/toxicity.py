@@ -21,9 +21,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from runlens.llm.texts import SLICE_ROWS, WORKER_STATE, Scratch, WordHashes, cut_lineage, map_texts, mix, utf8, words_of
 
@@ -34,11 +36,12 @@ LEAST_RATIO = 10.0  # how many times more frequent an entry is in toxic texts
 LEAST_EVIDENCE = 22.0
 BEGINNINGS = (4, 5, 6, 7)  # letters of a word beginning
 LEXICON_VOTERS = 8
-PATTERNS = (
-    re.compile(r"\b[A-Z]{2,}\b\W{0,3}!!"),  # shouting
+SHOUTING = re.compile(r"\b[A-Z]{2,}\b\W{0,3}!!")
+WORD_PATTERNS = (
     re.compile(r"(\w)\1{3}"),  # drawn-out words
     re.compile(r"\w[*#@$]{2,}\w?"),  # words with letters struck out
 )
+VOTERS = LEXICON_VOTERS + 1 + len(WORD_PATTERNS)
 FLUSH = 300_000
 ROUNDS = 50
 THRESHOLD = 0.3
@@ -52,11 +55,17 @@ def entries(text: str) -> set[str]:
     return words.union(*({w[:n] + "-" for w in words if len(w) > n} for n in BEGINNINGS))
 
 
-def one_of_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Drop most near copies, whose every word would else look typical of their label.
+@F.pandas_udf(BinaryType())
+def compress(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress(text, 1))
+
+
+def one_of_copies(rows: DataFrame, labels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Labels without those of most near copies, whose every word would else look typical of their label.
 
     The least hash of a text's three-word sequences is the same for most copies
-    and differs between unrelated texts.  ``texts``: ``doc_id``, binary ``text``, ``toxic``.
+    and differs between unrelated texts.  ``rows``: ``doc_id``, binary ``text``;
+    ``labels``: ``doc_id``, ``toxic``.
     """
 
     def least(texts: list[bytes]) -> dict[str, list]:
@@ -66,15 +75,21 @@ def one_of_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
             found.append(int(mix(mix(h[:-2], h[1:-1]), h[2:]).min() >> np.uint64(1)) if len(h) > 2 else zlib.crc32(text))
         return {"copy_of": found}
 
-    marked = map_texts(texts.select("doc_id", "text"), "copy_of long", lambda: least)
-    originals = scratch.store("originals", marked.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
-    return texts.join(originals, "doc_id", "left_semi")
+    marked = map_texts(rows, "copy_of long", lambda: least).join(labels, "doc_id")
+    originals = marked.groupBy("copy_of").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    return scratch.store("originals", labels.join(originals, "doc_id", "left_semi"))
+
+
+def labelled_texts(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with their label: ``text``, compressed for the way to it, and ``toxic``."""
+    # Merged even if the labels are few, so that disk use grows evenly with the texts and does not jump.
+    return rows.select("doc_id", compress("text").alias("text")).join(labels.hint("merge"), "doc_id").select("text", "toxic")
 
 
 def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
     """Up to ``size`` entries typical of toxic texts, the most telling first.
 
-    ``sample``: binary ``text`` and ``toxic`` (0 or 1).
+    ``sample``: compressed ``text`` and ``toxic`` (0 or 1).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +105,7 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
                 for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
-                    counts[toxic].update(entries(text.decode("utf-8", "replace")))
+                    counts[toxic].update(entries(zlib.decompress(text).decode("utf-8", "replace")))
                 if len(counts[0]) + len(counts[1]) > FLUSH:
                     yield rows()
                     counts = (Counter(), Counter())
@@ -121,33 +136,38 @@ def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:
     return list(kept)
 
 
+class WordHits(dict):
+    """Numbers of the lexicon entries in a word, then of the patterns that it matches; remembered for some words."""
+
+    def __init__(self, lexicon: list[str]):
+        super().__init__()
+        self.number = {entry: i for i, entry in enumerate(lexicon)}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) > FLUSH:
+            self.clear()
+        found = [self.number[e] for e in entries(word) if e in self.number]
+        found += [len(self.number) + i for i, pattern in enumerate(WORD_PATTERNS) if pattern.search(word)]
+        value = self[word] = tuple(found)
+        return value
+
+
 def find_hits(rows: DataFrame, lexicon: list[str]) -> DataFrame:
     """Replace ``text`` by ``hits`` (numbers of its lexicon entries) and ``votes`` (a bit per voter)."""
 
     def make():
-        number = {entry: i for i, entry in enumerate(lexicon)}
+        known = WordHits(lexicon)
         voters = [1 << (zlib.crc32(entry.encode()) % LEXICON_VOTERS) for entry in lexicon]
-        known: dict[str, tuple[int, ...]] = {}
-
-        def of_word(word: str) -> tuple[int, ...]:
-            if len(known) > FLUSH:
-                known.clear()
-            found = known[word] = tuple(number[e] for e in entries(word) if e in number)
-            return found
+        voters += [1 << (LEXICON_VOTERS + 1 + i) for i in range(len(WORD_PATTERNS))]
 
         def work(texts: list[bytes]) -> dict[str, list]:
             hits, votes = [], []
             for text in (t.decode("utf-8", "replace") for t in texts):
-                found: set[int] = set()
-                for word in set(text.split()):
-                    found.update(known[word] if word in known else of_word(word))
-                vote = 0
+                found = sorted(set().union(*map(known.__getitem__, set(text.split()))))
+                vote = (1 << LEXICON_VOTERS) if "!!" in text and SHOUTING.search(text) else 0
                 for i in found:
                     vote |= voters[i]
-                for i, pattern in enumerate(PATTERNS):
-                    if pattern.search(text):
-                        vote |= 1 << (LEXICON_VOTERS + i)
-                hits.append(sorted(found))
+                hits.append([i for i in found if i < len(lexicon)])
                 votes.append(vote)
             return {"hits": hits, "votes": votes}
 
@@ -232,7 +252,7 @@ def fit_classifier(hits: list[list[int]], counts: np.ndarray, labels: np.ndarray
 
 
 def _bits(votes: list[int]) -> np.ndarray:
-    return (np.array(votes, np.int64)[:, None] >> np.arange(LEXICON_VOTERS + len(PATTERNS))) & 1
+    return (np.array(votes, np.int64)[:, None] >> np.arange(VOTERS)) & 1
 
 
 @dataclass
@@ -258,7 +278,7 @@ def train(rows: DataFrame, labels: DataFrame, sample_rows: int, lexicon_size: in
     labels = scratch.store("labels", labels)
     share = min(1.0, sample_rows / max(1, labels.count()))
     known = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))  # of a bounded size
-    lexicon = learn_lexicon(one_of_copies(rows.join(labels, "doc_id"), scratch), lexicon_size)
+    lexicon = learn_lexicon(labelled_texts(rows, one_of_copies(rows, labels, scratch)), lexicon_size)
     found = cut_lineage(find_hits(rows, lexicon))
     patterns = found.groupBy("votes").count().collect()
     sample = (

@@ -3,6 +3,7 @@
 import math
 import random
 import string
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -149,6 +150,22 @@ def test_language_model_uses_two_words_of_context(spark):
     assert same.perplexity < 1.6 and other.perplexity > 2 * same.perplexity
 
 
+def test_labelled_texts_travel_compressed(spark):
+    docs = toxic_docs(spark).filter("doc_id < 1500")
+    rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    moved = toxicity.labelled_texts(rows, docs.select("doc_id", "toxic"))
+    got, texts = moved.collect(), docs.collect()
+    assert sorted((zlib.decompress(r.text).decode(), r.toxic) for r in got) == sorted((r.text, r.toxic) for r in texts)
+    assert sum(len(r.text) for r in got) < 0.7 * sum(len(r.text) for r in texts)
+
+
+def test_votes_of_patterns(spark):
+    texts = ["STOP it !!", "STOP !!", "nooooo way", "what a f**l", "plain words !!", "** no"]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "doc_id long, text binary")
+    votes = {r.doc_id: r.votes >> toxicity.LEXICON_VOTERS for r in toxicity.find_hits(rows, ["vile"]).collect()}
+    assert votes == {0: 0, 1: 1, 2: 2, 3: 4, 4: 0, 5: 0}
+
+
 def test_rare_toxic_words_outside_the_classifiers_sample(spark):
     """Words are counted over all labels, however few texts the classifier is fitted to."""
     docs = toxic_docs(spark).filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
