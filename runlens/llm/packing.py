@@ -12,6 +12,7 @@ size, and every group is packed by one task, longest pieces first.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,10 @@ CAPACITY = 2048
 # Larger groups leave fewer gaps; from this size on the gain is below 0.2 %.
 PIECES_PER_GROUP = 10_000
 GROUP = 1 << 32  # above any sequence number within a group
+# How a byte-level tokenizer splits texts before it merges.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+NOT_LATIN = re.compile(f"[{LATIN_END}-\U0010ffff]")
+LONG = 500_000  # characters
 PIECES = "array<struct<piece int, start long, length long, ids_crc32 long>>"
 
 
@@ -46,7 +51,11 @@ def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
 
 
 class TokenIds:
-    """Token ids of texts as bytes (little-endian, 32 bits each), by word."""
+    """Token ids of texts as bytes (little-endian, 32 bits each).
+
+    Latin texts are encoded whole by the faster of two libraries.  They may differ
+    in what they take for a letter elsewhere, so other texts are encoded by word.
+    """
 
     LIMIT = 300_000  # words remembered, about 80 MB; rarer ones are as quickly encoded again
 
@@ -54,13 +63,23 @@ class TokenIds:
         self.tokenizer = Tokenizer.from_file(path)
         ranks = byte_ranks(self.tokenizer)
         # The same merges in a library that is several times faster on long texts.
-        self.merges = tiktoken.Encoding("merges", pat_str=r" ?\p{L}+|.", mergeable_ranks=ranks, special_tokens={})
+        self.merges = tiktoken.Encoding("merges", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
     def of_texts(self, texts: list[str]) -> list[bytes]:
+        found = [np.array(self.merges.encode_ordinary(t), "<u4").tobytes() if self._is_plain(t) else None for t in texts]
+        others = iter(self._by_word([t for t, ids in zip(texts, found, strict=True) if ids is None]))
+        return [next(others) if ids is None else ids for ids in found]
+
+    def _is_plain(self, text: str) -> bool:
+        latin = text.isascii() or not NOT_LATIN.search(text)
+        return latin and len(text) <= LONG and not any(token in text for token in self.special)
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
         if len(self.words) >= self.LIMIT:
             self.words.clear()
         split = [spaced_words(t) for t in texts]

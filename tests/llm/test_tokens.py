@@ -91,6 +91,22 @@ def test_packed_pieces_restore_every_document(docs):
     assert full.ngroups <= 1.2 * got.length.sum() / 64 + 1
 
 
+def test_latin_texts_are_encoded_whole():
+    """Their ids are the tokenizer's, and no word of them has to be remembered."""
+    ids, tokenizer = packing.TokenIds(BYTE_BPE), Tokenizer.from_file(BYTE_BPE)
+    rng = random.Random(5)
+    parts = ["a", "Éß", "one", " ", "  ", "\n", "\x1c", "\x85", "\xa0", "'s", "'S", "12", "²", "ª", "_", "!", "...", "\r\n", "\x00"]
+    latin = ["".join(rng.choices(parts, k=rng.randint(0, 15))) for _ in range(2000)]
+    others = [f"{text} {more}" for text, more in zip(latin, ["слово", "<|endoftext|>", "词 词", "x" * 600_000], strict=False)]
+
+    def expected(texts):
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    assert ids.of_texts(latin) == expected(latin)
+    assert not ids.words
+    assert ids.of_texts(others + latin[:9]) == expected(others + latin[:9])
+
+
 def test_words_remembered_for_packing_stay_few():
     """Workers keep them beside Spark's own memory, however many different words there are."""
     ids = packing.TokenIds(BYTE_BPE)
@@ -99,6 +115,15 @@ def test_words_remembered_for_packing_stay_few():
         assert len(ids.words) <= 320_000
 
 
+def test_remembered_words_of_other_alphabets_stay_few():
+    ids = packing.TokenIds(BYTE_BPE)
+    most = 0
+    for start in range(0, 600_000, 20_000):
+        ids.of_texts([" ".join(f"ж{i}" for i in range(start, start + 20_000))])
+        most = max(most, len(ids.words))
+    assert 20_000 <= most <= 320_000
+
+
 def test_sum_of_squares_rule():
     """Every placement leaves the least sum of squares that any choice would."""
     rng = np.random.default_rng(2)
