@@ -13,16 +13,17 @@ Verification.  Texts with equal sets are one from the start.  In every bucket
 one member, the likeliest original, is compared with all others, on full sets.  Links
 are drawn together into components; a bucket whose members are all in one is
 done.  The others go on without their tested members, with four times as many
-compared at once, until no untested pair across components is left.  So a group
-of thousands of copies costs about one comparison per copy and bucket, not one
-per pair, and no link between different components is missed.
+compared at once, until no bucket is large.  Then all pairs left across components
+are compared.  So a group of thousands of copies costs about one comparison per copy
+and bucket, not one per pair, and no link between different components is missed.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.llm.texts import WORKER_STATE, Scratch, WordHashes, cut_lineage, keep_marked, map_texts, mix, utf8, words_of
@@ -30,6 +31,8 @@ from runlens.llm.texts import WORKER_STATE, Scratch, WordHashes, cut_lineage, ke
 # At a similarity of 0.8, all bands miss a pair once in 20,000, at 0.85 once in 2 million.
 BANDS, ROWS = 25, 5
 BITMAP_WORDS = 32  # of 64 bits; longer texts fill them up and are compared in full
+PAIRWISE = 4000  # members left in a bucket, up to which all are compared with each other at once
+BLOCK = 512  # members whose bitmaps are compared in one piece with those of another block
 
 
 def shingles(text: bytes, size: int) -> np.ndarray:
@@ -85,10 +88,9 @@ def bitmap(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
-def _missing(a: str, b: str) -> Column:
-    """Bits of bitmap ``a`` that ``b`` lacks: so many shingles at least are not shared."""
-    counts = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
-    return F.aggregate(counts, F.lit(0), lambda total, n: total + n)
+def _common(a: str, b: str) -> Column:
+    """Bits that two bitmaps share."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda total, n: total + n)
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -97,7 +99,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Every key points to the least it knows of.  In turn, keys tell their larger
     and their smaller neighbours of it, until nothing changes.
     """
-    edges = scratch.store("edges", links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -114,56 +116,100 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         edges = new
 
 
+def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) that share at least ``percent`` of their union."""
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return (
+        pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
+        .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
+        .filter(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent)
+        .select("a", "b")
+    )
+
+
+def all_pairs(members: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components in each bucket that their bitmaps do not rule out.
+
+    ``members``: (bucket, key, size, component, n), with the number of members in the
+    bucket.  Buckets are split into blocks, and every two blocks meet in a group.
+    """
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        blocks = [part for _, part in pdf.groupby("block")]
+        x, y = blocks[0], blocks[-1]
+        if len(blocks) == 1 and pdf["low"].iloc[0] != pdf["high"].iloc[0]:
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)  # the other block is empty
+        common = np.zeros((len(x), len(y)), np.int64)
+        for p, q in zip(*(np.stack(side["bits"]).view(np.uint64).T for side in (x, y)), strict=True):
+            common += np.bitwise_count(p[:, None] & q)
+
+        def sides(column: str) -> tuple[np.ndarray, np.ndarray]:
+            return x[column].to_numpy()[:, None], y[column].to_numpy()[None]
+
+        (size, other_size), (ones, other_ones), (key, other) = sides("size"), sides("ones"), sides("key")
+        shared = common + np.minimum(size - ones, other_size - other_ones)
+        alike = np.minimum(shared, np.minimum(size, other_size)) * (100 + percent) >= (size + other_size) * percent
+        alike &= np.not_equal(*sides("component"))
+        if len(blocks) == 1:
+            alike &= key > other
+        i, j = np.nonzero(alike)
+        a, b = key[i, 0], other[0, j]
+        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    rows = members.join(bitmaps, "key").withColumn("block", F.pmod(F.xxhash64("key"), blocks).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = rows.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    rows = rows.select("bucket", "low", "high", "block", "key", F.col("size").cast("long").alias("size"), "component", "bits", "ones")
+    return rows.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+
+
 def find_links(members: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame | None:
     """(key, component) of all keys with a link; None without any.
 
-    ``members``: (bucket, key, size), ``sets``: (key, set, bits).  Keys are
-    linked if their sets share at least ``percent`` of their union.
+    ``members``: (bucket, key, size, company) of buckets with several keys, ``sets``:
+    (key, set, bits, ones).  Keys are linked if their sets share at least ``percent``
+    of their union.  Of a bucket, members with the most ``company`` are tested first.
     """
-    # Copies keep most of an original's band values, so the member with the most
-    # company in all its buckets is the likeliest to be similar to all others.
-    company = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    company = members.join(company, "bucket").groupBy("key").agg(F.sum("n").alias("company"))
-    members = members.join(company, "key")
     found: DataFrame | None = None
-    links: DataFrame | None = None
+    bitmaps = sets.select("key", "bits", "ones")
+
+    def add_links(pairs: DataFrame) -> DataFrame | None:
+        new = scratch.store("new", verify(scratch.store("pairs", pairs), sets, percent))
+        if new.isEmpty():
+            return found
+        return components(new if found is None else new.union(found), scratch)
+
+    members = members.withColumn("component", F.col("key"))
     at_once = 1
     while True:
-        # A bucket with members of one component only is done.
-        if found is not None:
-            members = members.drop("component").join(found, "key", "left")
-        members = members.withColumn("component", F.coalesce("component", "key") if found is not None else F.col("key"))
-        open_buckets = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        members = scratch.store("members", members.join(open_buckets.filter("lo < hi").select("bucket"), "bucket", "left_semi"))
-        if members.isEmpty():
-            return found
         part = F.pmod(F.xxhash64("key", F.lit(at_once)), F.lit(at_once))
         chosen = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("company", "key", "size", "component")).alias("p"))
         chosen = scratch.store("chosen", chosen.select("bucket", F.col("p.key").alias("other"), F.col("p.size").alias("other_size"), F.col("p.component").alias("other_component")))
         # What two sets share, times (100 + percent), must reach this for them to be linked.
         needed = (F.col("size") + F.col("other_size")) * percent
         alike = F.least("size", "other_size") * (100 + percent) >= needed
-        alike &= (F.col("size") - _missing("bits", "other_bits")) * (100 + percent) >= needed
-        alike &= (F.col("other_size") - _missing("other_bits", "bits")) * (100 + percent) >= needed
+        # Bits that one set has and the other lacks stand for as many shingles at least.
+        shared = _common("bits", "other_bits") + F.least(F.col("size") - F.col("ones"), F.col("other_size") - F.col("other_ones"))
+        alike &= shared * (100 + percent) >= needed
         # Bitmaps come along for the join alone, which then makes no pair that they rule out.
-        bitmaps = sets.select("key", "bits")
-        others = chosen.join(bitmaps.select(F.col("key").alias("other"), F.col("bits").alias("other_bits")), "other")
+        others = chosen.join(bitmaps.select(F.col("key").alias("other"), F.col("bits").alias("other_bits"), F.col("ones").alias("other_ones")), "other")
         pairs = members.join(bitmaps, "key").join(others, "bucket").filter((F.col("component") != F.col("other_component")) & alike)
-        pairs = pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct()
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        new = (
-            scratch.store("pairs", pairs)
-            .join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b")
-            .filter(shared * 100 >= (F.size("set_a") + F.size("set_b") - shared) * percent)
-            .select("a", "b")
-        )
-        new = scratch.store("new", new)
-        if not new.isEmpty():
-            links = scratch.store("links", new if links is None else links.union(new))
-            found = components(links, scratch)
+        found = add_links(pairs.select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b")).distinct())
+
         tested = chosen.select("bucket", F.col("other").alias("key"))
-        members = members.join(tested, ["bucket", "key"], "left_anti")
+        members = members.select("bucket", "key", "size", "company").join(tested, ["bucket", "key"], "left_anti")
+        if found is not None:
+            members = members.join(found, "key", "left")
+        members = members.withColumn("component", F.coalesce("component", "key") if found is not None else F.col("key"))
+        # A bucket with members of one component only is done.
+        left = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count(F.lit(1)).alias("n"))
+        members = scratch.store("members", members.join(left.filter("lo < hi").select("bucket", "n"), "bucket"))
+        largest = members.agg(F.max("n")).first()[0]
+        if largest is None:
+            return found
+        if largest <= PAIRWISE:
+            return add_links(all_pairs(members, bitmaps, percent))
         at_once *= 4
 
 
@@ -198,8 +244,11 @@ def mark_near_duplicates(
     scratch = Scratch(docs.sparkSession)
     signed = scratch.store("signed", map_texts(rows, "n_shingles long, key long, buckets array<long>", make))
     members = signed.select("key", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).filter("lo < hi")
-    members = scratch.store("shared", members.join(shared, "bucket", "left_semi").select("bucket", "key", "size"))
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Copies keep most of an original's band values, so the member with the most
+    # company in all its buckets is the likeliest to be similar to all others.
+    company = F.sum("n").over(Window.partitionBy("key")).alias("company")
+    members = scratch.store("shared", members.join(shared, "bucket").select("bucket", "key", "size", company))
 
     # Sets are made again for one text of each key that shares a bucket.
     texts = signed.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(
@@ -212,11 +261,12 @@ def mark_near_duplicates(
     def make_sets():
         def work(texts: list[bytes]) -> dict[str, list]:
             found = [shingles(t, size) for t in texts]
-            return {"set": [s.astype(np.int64) for s in found], "bits": [bitmap(s) for s in found]}
+            bits = [bitmap(s) for s in found]
+            return {"set": [s.astype(np.int64) for s in found], "bits": bits, "ones": [int(np.bitwise_count(b.view(np.uint64)).sum()) for b in bits]}
 
         return work
 
-    sets = scratch.store("sets", map_texts(needed, "set array<long>, bits array<long>", make_sets).dropDuplicates(["key"]))
+    sets = scratch.store("sets", map_texts(needed, "set array<long>, bits array<long>, ones int", make_sets).dropDuplicates(["key"]))
 
     ids = signed.filter("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("least_id"))
     linked = find_links(members, sets, percent, scratch)

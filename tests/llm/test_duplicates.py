@@ -76,6 +76,28 @@ def test_near_duplicates(docs, size, percent):
     assert kept.columns == docs.columns and kept.count() <= len(set(component)) + 2
 
 
+@pytest.mark.parametrize("pairwise, block", [(4000, 512), (4000, 20), (30, 7)])
+def test_near_copies_that_are_not_similar_enough(spark, monkeypatch, pairwise, block):
+    """Many texts share buckets but no link; the few links among them are found without many rounds."""
+    monkeypatch.setattr(near_dedup, "PAIRWISE", pairwise)
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(150):
+        text = list(base)
+        for k, at in enumerate(rng.sample(range(1, 66), 8)):
+            text[3 * at] = f"own{i}x{k}"  # made-up words, each of which changes three shingles
+        texts.append(text)
+    texts += [[*text, "more"] for text in texts[:40]]
+    docs = spark.createDataFrame([(i, " ".join(t), "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    stored, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda self, name, df: stored.append(name) or store(self, name, df))
+    got = {r.doc_id: r.component_id for r in near_dedup.mark_near_duplicates(docs, 3, 85).collect()}
+    assert got == {i: i - 150 if i >= 150 else i for i in range(190)}
+    assert stored.count("members") == 1 or pairwise < 150
+
+
 def test_signature_estimates_similarity():
     rng = np.random.default_rng(4)
     a = np.unique(rng.integers(0, 2**63, 2000, np.uint64))
