run_concurrency: follow runs within slices of time

Symptom: run_concurrency moved far more data between tasks than it reads, and this grew with every run.
Evidence: On 1.2 million runs (33 MB) Spark's event log shows 317 MB of shuffle written and 499 MB read. Every start and stop was shuffled per tenant, again for the platform, sorted over all tasks, and shuffled again for the running sum.
Fix: Runs are shuffled once by tenant and day, where copies collapse and levels are counted, and in narrow form by hour for the platform. Only one row per tenant's day and platform hour goes through the running sum.
Effect: at 1 GB of input CPU 751 -> 554 s, shuffle 3.29 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 805 -> 906 MB; at 6 GB of input CPU 3274 -> 1956 s, shuffle 20.54 -> 4.35 GB, spill 0.68 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 16 -> 30 s, peak JVM execution memory of a task 1309 -> 1342 MB; with hot keys, at 1 GB of input CPU 722 -> 577 s, shuffle 3.28 -> 0.71 GB, spill 0.01 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 805 -> 906 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.common import (
@@ -23,6 +23,7 @@ from runlens.functions.common import (
     round_half_up_int,
 )
 from runlens.operators.ranking import running, top_k, top_k_per_group
+from runlens.session import ensure_checkpoint_dir
 
 RUN_KEY = ["tenant_id", "id"]
 
@@ -478,27 +479,60 @@ def period_duration_percentiles(summaries: DataFrame, size: int = 2000) -> DataF
     )
 
 
+def _slice_levels(runs: DataFrame, keys: list[str], unit: str) -> DataFrame:
+    """What happens within each ``slice`` of time of each ``keys`` group.
+
+    ``runs`` has every run once in each slice (a ``unit`` such as a day) that it
+    starts or stops in.  ``change``: by how much the runs in progress grow over the
+    slice.  ``peak``: the highest level at a start, negated and without the runs in
+    progress before the slice, with the first time of it; NULL without starts.
+    """
+    changes = F.array(
+        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change"), duration_micros().alias("us")),
+        F.struct(F.col("stopped_at").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("us")),
+    )
+    here = F.filter(changes, lambda c: F.date_trunc(unit, c["at"]) == F.col("slice"))
+    # Ordered by time alone, so that all changes of an instant count in its level.
+    level = F.sum("change").over(Window.partitionBy(*keys, "slice").orderBy("at"))
+    return (
+        runs.select(*keys, "slice", F.inline_outer(here))
+        .withColumn("level", level)
+        .groupBy(*keys, "slice")
+        .agg(
+            *[F.sum(c).alias(c) for c in ("started", "change", "us")],
+            F.min(F.when(F.col("started") > 0, F.struct((-F.col("level")).alias("below"), F.col("at")))).alias("peak"),
+        )
+    )
+
+
 def run_concurrency(ex: DataFrame) -> DataFrame:
     """Per tenant and UTC date, and per date for all tenants together (NULL tenant):
     runs started, the most runs in progress at any start, the first time of that
     peak, and the summed duration of the started runs.
 
     A run is in progress from its start up to, but not at, its stop.  Starts and
-    stops are added up per instant first and then along time.
+    stops are followed within slices of time, a day for a tenant and an hour for
+    all tenants.  Only the change over each slice is then added up along time,
+    for the runs in progress when the next one begins.
     """
-    runs = distinct_runs(ex.select(*RUN_KEY, "started_at", "stopped_at").filter(F.col("stopped_at") > F.col("started_at")))
-    changes = F.array(
-        F.struct(F.col("started_at").alias("at"), F.lit(1).alias("started"), F.lit(1).alias("change"), duration_micros().alias("us")),
-        F.struct(F.col("stopped_at").alias("at"), F.lit(0).alias("started"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("us")),
-    )
-    sums = [F.sum(c).alias(c) for c in ("started", "change", "us")]
-    tenants = runs.select("tenant_id", F.inline(changes)).groupBy("tenant_id", "at").agg(*sums)
-    platform = tenants.groupBy("at").agg(*sums).withColumn("tenant_id", F.lit(None).cast("string"))
-    levels = running(tenants.unionByName(platform), ["tenant_id"], ["at"], "change", "level")
-    peak = F.min(F.struct((-F.col("level")).alias("below"), F.col("at")))
+    ensure_checkpoint_dir(ex.sparkSession)
+    ends = F.array("started_at", "stopped_at")
+    days = F.array_distinct(F.transform(ends, lambda at: F.date_trunc("day", at)))
+    finished = ex.select(*RUN_KEY, "started_at", "stopped_at").filter(F.col("stopped_at") > F.col("started_at"))
+    # Copies of a run share its dates, so they collapse where the tenant's day is worked on.
+    runs = distinct_runs(finished.withColumn("slice", F.explode(days)).repartition("tenant_id", "slice"))
+    tenants = _slice_levels(runs, ["tenant_id"], "day")
+    # No list of hours is empty.  "Outer" saves a filter for that, with which the runs would be shuffled once more.
+    on_day = F.filter(ends, lambda at: F.date_trunc("day", at) == F.col("slice"))
+    hours = F.array_distinct(F.transform(on_day, lambda at: F.date_trunc("hour", at)))
+    by_hour = runs.select("started_at", "stopped_at", F.explode_outer(hours).alias("slice")).repartition("slice")
+    platform = _slice_levels(by_hour, [], "hour").withColumn("tenant_id", F.lit(None).cast("string"))
+    # Stored, as sorting reads its input twice.
+    slices = running(tenants.unionByName(platform).checkpoint(), ["tenant_id"], ["slice"], "change", "before", before=True)
+    peak = F.min(F.struct((F.col("peak.below") - F.coalesce("before", F.lit(0))).alias("below"), F.col("peak.at").alias("at")))
     return (
-        levels.filter(F.col("started") > 0)
-        .groupBy("tenant_id", F.to_date("at").alias("day"))
+        slices.filter(F.col("started") > 0)
+        .groupBy("tenant_id", F.to_date("slice").alias("day"))
         .agg(F.sum("started").alias("runs"), peak.alias("_peak"), (F.sum("us") / F.lit(1000.0)).alias("run_ms"))
         .select("tenant_id", "day", "runs", (-F.col("_peak.below")).alias("peak_runs"), F.col("_peak.at").alias("peak_at"), "run_ms")
     )

@@ -31,6 +31,38 @@ def test_concurrency_matches_sql(spark, request, folder):
     assert assert_same(run_reports.run_concurrency(spark, source), source, run_reports.RUN_CONCURRENCY_SQL)
 
 
+def test_concurrency_of_long_tied_and_repeated_runs(spark):
+    def at(hours):
+        return dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hours)
+
+    spans = [
+        ("a", 0, 24), ("a", 24, 25), ("a", 23.5, 80), ("a", 24, 24.5), ("a", 30, 30.25), ("a", 30.25, 31), ("b", 5, 2000),
+        ("b", 71.9, 72), ("b", 72, 72.1), ("b", 72, 72), ("b", 73, 70), ("b", None, 73), ("b", 73, None), ("c", 24.2, 24.3),
+    ]
+    rows = [(i // 2, t, None if a is None else at(a), None if b is None else at(b)) for i, (t, a, b) in enumerate(spans) for _ in range(1 + i % 2)]
+    runs = spark.createDataFrame(rows, "id long, tenant_id string, started_at timestamp, stopped_at timestamp").repartition(5)
+    expected = {}
+    for tenant in ("a", "b", "c", None):
+        mine = [(a, b) for t, a, b in spans if tenant in (t, None) and a is not None and b is not None and a < b]
+        for day in {a // 24 for a, _ in mine}:
+            started = [(a, b) for a, b in mine if a // 24 == day]
+            below, first = min((-sum(c <= a < d for c, d in mine), a) for a, _ in started)
+            ms = sum((at(b) - at(a)).total_seconds() for a, b in started) * 1000
+            expected[tenant, at(day * 24).date()] = (len(started), -below, at(first).replace(tzinfo=None), ms)
+    found = R.run_concurrency(runs).selectExpr("*", "date_format(peak_at, 'yyyy-MM-dd HH:mm:ss') AS peak").collect()
+    got = {(r.tenant_id, r.day): (r.runs, r.peak_runs, dt.datetime.fromisoformat(r.peak), pytest.approx(r.run_ms)) for r in found}
+    assert len(found) == len(got) and got == expected
+    assert R.run_concurrency(runs.limit(0)).count() == 0
+
+
+def test_concurrency_adds_up_slices_of_time_not_runs(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(R, "running", lambda df, *args, **kwargs: (sizes.append(df.count()), running(df, *args, **kwargs))[1])
+    runs = spark.range(5_000).selectExpr("id", "'t' AS tenant_id", "timestamp_seconds(1769904000 + id) AS started_at", "timestamp_seconds(1769904009 + id) AS stopped_at")
+    assert sorted((r.tenant_id or "", r.runs, r.peak_runs) for r in R.run_concurrency(runs).collect()) == [("", 5_000, 9), ("t", 5_000, 9)]
+    assert sizes == [3]  # a day of the tenant and two hours of the platform
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_outages_match_sql_and_diagnosis(spark, request, folder):
     source = request.getfixturevalue(folder)
