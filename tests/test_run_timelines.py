@@ -92,6 +92,25 @@ def test_outages_of_tied_and_ignored_runs(spark):
     assert FL.workflow_outages(runs.limit(0), workflows).count() == 0
 
 
+def test_outages_across_weeks_need_few_successes(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(FL, "running", lambda df, *args, **kwargs: (sizes.append(df.count()), running(df, *args, **kwargs))[1])
+    begin = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    failing = {0, 400, 401, *range(700, 1100), 1500, 1502, 1999}
+    rows = [
+        (i, tenant, "w", "error" if i in failing else "success", begin + dt.timedelta(minutes=20 * i), None)
+        for i in range(2000) for tenant in ("t", None) for _ in range(1 + (i % 100 == 0))
+    ]
+    runs = spark.createDataFrame(rows, "id long, tenant_id string, workflow_id string, status string, started_at timestamp, data string").repartition(6)
+    workflows = spark.createDataFrame([("w", "Nightly")], "id string, name string")
+    got = [(o.tenant_id, o.outage_no, o.failures, o.downtime_ms, o.workflow_name) for o in FL.workflow_outages(runs, workflows).collect()]
+    lasting = [(1, 1), (2, 2), (400, 400), (1, 1), (1, 1), (1, None)]  # failures, and intervals of 20 minutes until a success
+    assert sorted(got, key=str) == sorted(
+        ((t, n, fails, gap and gap * 1_200_000.0, "Nightly") for t in ("t", None) for n, (fails, gap) in enumerate(lasting, 1)), key=str
+    )
+    assert 2 * len(failing) < sizes[0] <= 2 * (len(failing) + len(lasting) + 5)  # 5: a success at the start of each week
+
+
 PERIODS_SQL = """
 WITH f AS (SELECT DISTINCT tenant_id, id, workflow_id, started_at, (epoch_us(stopped_at) - epoch_us(started_at)) / 1000.0::DOUBLE AS d
            FROM executions WHERE workflow_id IS NOT NULL AND started_at IS NOT NULL AND stopped_at IS NOT NULL)
