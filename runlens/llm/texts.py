@@ -17,6 +17,8 @@ from runlens.session import ensure_checkpoint_dir, output_root
 
 # Rows turned into Python objects at a time, whatever the size of Spark's batches.
 SLICE_ROWS = 128
+# Bits that tell ids apart before a join.
+ID_BITS = 2**26
 
 
 def utf8(column: str | Column) -> Column:
@@ -100,6 +102,24 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def likely_in(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """Rows whose ``column`` is in that of ``ids``, and some others.
+
+    Goes before a join with ``ids``, so that it need not shuffle most rows that it drops.
+    Every id sets one of ``ID_BITS`` bits, which take 8 MB however many ids there are.
+    Of other rows one in 20 stays with 3 million ids, half with 46 million.
+    """
+    if rows.schema[column].dataType != ids.schema[column].dataType:
+        return rows  # equal ids of different types have different hashes
+    bit = F.pmod(F.xxhash64(column), F.lit(ID_BITS))
+    found = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+    bits = found.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    place = F.bitmap_bit_position(bit).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, place % 8) == 1
+    return rows.join(F.broadcast(bits), (F.bitmap_bucket_number(bit) == F.col("bucket")) & is_set).select(*rows.columns)
+
+
 def keep_marked(docs: DataFrame, marked: DataFrame, fingerprint: Column, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` that ``marked`` keeps, with all their columns.
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from runlens.llm.texts import SLICE_ROWS, WORKER_STATE, Scratch, WordHashes, cut_lineage, map_texts, mix, utf8, words_of
+from runlens.llm.texts import SLICE_ROWS, WORKER_STATE, Scratch, WordHashes, cut_lineage, likely_in, map_texts, mix, utf8, words_of
 
 SAMPLE_ROWS = 10_000  # labelled texts that the classifier is fitted to
 LEXICON_SIZE = 5_000  # entries that the classifier has weights for
@@ -83,7 +83,8 @@ def one_of_copies(rows: DataFrame, labels: DataFrame, scratch: Scratch) -> DataF
 def labelled_texts(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with their label: ``text``, compressed for the way to it, and ``toxic``."""
     # Merged even if the labels are few, so that disk use grows evenly with the texts and does not jump.
-    return rows.select("doc_id", compress("text").alias("text")).join(labels.hint("merge"), "doc_id").select("text", "toxic")
+    wanted = likely_in(rows, labels).select("doc_id", compress("text").alias("text"))
+    return wanted.join(labels.hint("merge"), "doc_id").select("text", "toxic")
 
 
 def learn_lexicon(sample: DataFrame, size: int = LEXICON_SIZE) -> list[str]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from runlens.llm import language_model, secret_scan, toxicity
-from runlens.llm.texts import map_texts, slices
+from runlens.llm.texts import likely_in, map_texts, slices
 
 WORDS = ["the", "workflow", "failed", "again", "because", "token", "server", "restarted", "nightly", "job"]
 
@@ -150,6 +150,22 @@ def test_language_model_uses_two_words_of_context(spark):
     assert same.perplexity < 1.6 and other.perplexity > 2 * same.perplexity
 
 
+def test_few_texts_without_label_reach_the_join(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS doc_id", "encode('text ' || id, 'UTF-8') AS text")
+    labels = spark.range(0, 40_000, 10).selectExpr("id AS doc_id", "cast(id % 20 = 0 AS int) AS toxic")
+    wanted = likely_in(rows, labels)
+    assert wanted.schema == rows.schema
+    assert wanted.join(labels, "doc_id").count() == 2_000 and wanted.count() < 2_020
+    assert likely_in(rows.union(rows), labels.union(labels)).count() == 2 * wanted.count()
+    assert likely_in(rows, labels.limit(0)).count() == 0
+    assert likely_in(rows, labels.withColumn("doc_id", F.col("doc_id").cast("int"))).count() == 20_000
+    labelled = toxicity.labelled_texts(rows, labels)
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    # The marks are read first, then texts are compressed, and what is left is shuffled.
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")
+    assert labelled.count() == 2_000
+
+
 def test_labelled_texts_travel_compressed(spark):
     docs = toxic_docs(spark).filter("doc_id < 1500")
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
